@@ -1,0 +1,201 @@
+"""Approximate nearest-neighbour search with an inverted-file (IVF) index.
+
+The stored vectors are partitioned into ``lists`` by a coarse k-means
+quantizer.  A query scores only the lists whose centroids are nearest to it:
+at least ``probes`` lists, and more until the probed lists hold at least
+``min_candidates`` rows, so every query still gets ``k`` rows when the index
+has them.  Within the probed lists the distances are exact, so results are
+real rows at their true distance; only recall is traded for work.
+
+A list larger than ``block_rows`` is split into sub-blocks, so one crowded
+list never lands in a single task; a query that probes it meets every
+sub-block.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, functions as F, types as T
+
+from vectorlane.operators.kmeans import _nearest, kmeans
+from vectorlane.operators.knn import _arrow_schema, _PartialTopK, _QuerySet, _vectors, nearest_neighbours
+
+DEFAULT_BLOCK_ROWS = 20_000
+
+
+def build_ivf(index: DataFrame, key: str, vector: str, lists: int | None = None, train_steps: int = 5) -> tuple[DataFrame, np.ndarray, dict[int, int]]:
+    """Assign every non-NULL vector to its nearest coarse centroid.
+
+    Returns the index rows with a ``_list`` column, the centroids and the
+    size of each list.
+    """
+    from vectorlane.session import materialize
+
+    rows = index.where(F.col(vector).isNotNull())
+    n = rows.count()
+    lists = lists or max(1, int(round(math.sqrt(n))))
+    _, centroids = kmeans(rows.select(key, vector), key, vector, k=lists, max_steps=train_steps)
+    if len(centroids) == 0:
+        return rows.withColumn("_list", F.lit(0)), centroids, {}
+    spark = index.sparkSession
+    shared = spark.sparkContext.broadcast(centroids)
+    schema = T.StructType([*rows.schema.fields, T.StructField("_list", T.IntegerType())])
+    arrow_schema = _arrow_schema(schema)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        C = shared.value
+        for batch in batches:
+            positions, X = _vectors(batch.column(vector), C.shape[1])
+            if len(positions) == 0:
+                continue
+            lists_of, _ = _nearest(X, C)
+            picked = batch.take(pa.array(positions))
+            yield pa.RecordBatch.from_arrays(
+                [*picked.columns, pa.array(lists_of.astype(np.int32))], schema=arrow_schema
+            )
+
+    assigned = materialize(rows.mapInArrow(assign, schema))
+    sizes = {r["_list"]: r["count"] for r in assigned.groupBy("_list").count().collect()}
+    return assigned, centroids, sizes
+
+
+def _probe_order(C: np.ndarray, q: np.ndarray) -> np.ndarray:
+    diff = C - q
+    d = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1])
+    return np.lexsort((np.arange(len(C)), d))
+
+
+def calibrate_probes(
+    assigned: DataFrame, centroids: np.ndarray, queries: DataFrame, k: int, key: str, vector: str,
+    target_recall: float, sample: int,
+) -> int:
+    """Smallest number of probed lists reaching ``target_recall`` on a sample of queries.
+
+    The sample (the queries with the smallest keys) is answered exactly over
+    the whole index; each true neighbour's list is known, so the recall of
+    every probe count follows without further jobs.
+    """
+    n_lists = len(centroids)
+    if n_lists <= 1:
+        return 1
+    probe_queries = queries.orderBy("_qkey").limit(sample)
+    exact = nearest_neighbours(
+        assigned, probe_queries, k=k, index_key=key, index_vector=vector, index_columns=("_list",),
+        query_key="_qkey", query_vector="_qvec", query_key_alias="_qkey", skip_null_vectors=True,
+    ).collect()
+    if not exact:
+        return 1
+    truth: dict = {}
+    for r in exact:
+        truth.setdefault(r["_qkey"], []).append(r["_list"])
+    vectors = {r["_qkey"]: np.asarray(r["_qvec"], dtype=np.float64) for r in probe_queries.collect()}
+    ranks = {q: np.argsort(_probe_order(centroids, vectors[q])) for q in truth}
+    total = sum(len(v) for v in truth.values())
+    for p in range(1, n_lists + 1):
+        found = sum(int(ranks[q][l] < p) for q, ls in truth.items() for l in ls)
+        if found >= target_recall * total:
+            return p
+    return n_lists
+
+
+def approx_nearest_neighbours(
+    index: DataFrame,
+    queries: DataFrame,
+    *,
+    k: int = 10,
+    index_key: str,
+    index_vector: str,
+    query_key: str,
+    query_vector: str,
+    index_columns: tuple[str, ...] = (),
+    query_key_alias: str | None = None,
+    lists: int | None = None,
+    probes: int | None = None,
+    min_candidates: int | None = None,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    target_recall: float = 0.95,
+    calibration_queries: int = 32,
+) -> DataFrame:
+    """The ``k`` rows nearest to each query among the rows of its probed lists.
+
+    Without ``probes``, the number of lists to probe is calibrated: a few
+    queries are answered exactly, and the smallest probe count whose lists
+    hold at least ``target_recall`` of their true neighbours is used for all.
+    Output columns match :func:`vectorlane.operators.knn.nearest_neighbours`.
+    """
+    from vectorlane.session import ship_library
+
+    spark = index.sparkSession
+    ship_library(spark)
+    qname = query_key_alias or query_key
+    extra = [c for c in index_columns if c not in (index_key, index_vector)]
+    assigned, centroids, sizes = build_ivf(index.select(index_key, *extra, index_vector), index_key, index_vector, lists)
+    n_lists = len(centroids)
+    min_candidates = min_candidates or 4 * k
+    qdf = queries.select(F.col(query_key).alias("_qkey"), F.col(query_vector).alias("_qvec")).where(F.col("_qvec").isNotNull())
+    if probes is None:
+        probes = calibrate_probes(assigned, centroids, qdf, k, index_key, index_vector, target_recall, calibration_queries)
+    subblocks = {l: max(1, math.ceil(s / block_rows)) for l, s in sizes.items()}
+    size_arr = np.zeros(max(n_lists, 1), dtype=np.int64)
+    for l, s in sizes.items():
+        size_arr[l] = s
+    shared = spark.sparkContext.broadcast((centroids, size_arr, subblocks))
+
+    probe_schema = T.StructType(
+        [qdf.schema["_qkey"], qdf.schema["_qvec"], T.StructField("_list", T.IntegerType()), T.StructField("_sub", T.IntegerType())]
+    )
+    arrow_probe = _arrow_schema(probe_schema)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        C, lsize, subs = shared.value
+        for batch in batches:
+            positions, Q = _vectors(batch.column("_qvec"), C.shape[1] if len(C) else None)
+            rows_out, lists_out, subs_out = [], [], []
+            for qi, q in zip(positions.tolist(), Q):
+                order = _probe_order(C, q)
+                total = 0
+                for rank, l in enumerate(order.tolist()):
+                    if rank >= probes and total >= min_candidates:
+                        break
+                    total += int(lsize[l])
+                    for s in range(subs.get(l, 1)):
+                        rows_out.append(qi)
+                        lists_out.append(l)
+                        subs_out.append(s)
+            if rows_out:
+                picked = batch.take(pa.array(rows_out))
+                yield pa.RecordBatch.from_arrays(
+                    [picked.column("_qkey"), picked.column("_qvec"), pa.array(lists_out, pa.int32()), pa.array(subs_out, pa.int32())],
+                    schema=arrow_probe,
+                )
+
+    probed = qdf.mapInArrow(probe, probe_schema)
+    sub_expr = F.lit(0)
+    if any(v > 1 for v in subblocks.values()):
+        mapping = F.create_map(*[x for l, s in subblocks.items() for x in (F.lit(l), F.lit(s))])
+        sub_expr = F.pmod(F.xxhash64(index_key), F.element_at(mapping, F.col("_list"))).cast("int")
+    blocks = assigned.withColumn("_sub", sub_expr)
+
+    out_fields = [T.StructField(qname, qdf.schema["_qkey"].dataType), T.StructField("_k", T.LongType())]
+    out_fields += [assigned.schema[c] for c in [index_key, *extra]]
+    out_fields.append(T.StructField("dst", T.DoubleType()))
+    out_schema = T.StructType(out_fields)
+    arrow_out = _arrow_schema(out_schema)
+
+    def score(index_part: pa.Table, query_part: pa.Table) -> pa.Table:
+        if index_part.num_rows == 0 or query_part.num_rows == 0:
+            return arrow_out.empty_table()
+        qs = _QuerySet(query_part, "_qkey", "_qvec", None, k, False)
+        acc = _PartialTopK(qs, index_key)
+        for b in index_part.to_batches():
+            acc.add(b, index_vector)
+        return pa.Table.from_batches(list(acc.result(arrow_out, qname, "_qkey")), schema=arrow_out)
+
+    partial = blocks.groupBy("_list", "_sub").cogroup(probed.groupBy("_list", "_sub")).applyInArrow(score, out_schema)
+    order = Window.partitionBy(qname).orderBy(F.asc_nulls_last("dst"), F.asc(index_key))
+    ranked = partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(k))
+    return ranked.select(qname, "rank", index_key, *extra, "dst")
