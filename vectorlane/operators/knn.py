@@ -62,9 +62,12 @@ def _sort_key(value):
 
 
 class _QuerySet:
-    """The query side held by one task: keys, vectors, per-query k and exclusions."""
+    """The query side held by one task: keys, vectors, per-query k, spaces and exclusions."""
 
-    def __init__(self, table: pa.Table, key: str, vector: str, k_col: str | None, k: int, exclude_same_key: bool):
+    def __init__(
+        self, table: pa.Table, key: str, vector: str, k_col: str | None, k: int, exclude_same_key: bool,
+        space: str | None = None,
+    ):
         self.table = table
         self.keys = table.column(key).to_pylist()
         positions, self.matrix = _vectors(table.column(vector), None)
@@ -77,20 +80,39 @@ class _QuerySet:
         else:
             self.k = np.asarray(table.column(k_col).to_numpy(zero_copy_only=False), dtype=np.int64)
         self.exclude_same_key = exclude_same_key
+        self.groups: dict = {}
+        if space is None:
+            self.groups[None] = np.arange(table.num_rows)
+        else:
+            for i, g in enumerate(table.column(space).to_pylist()):
+                self.groups.setdefault(g, []).append(i)
+            self.groups = {g: np.asarray(v, dtype=np.int64) for g, v in self.groups.items()}
 
 
 class _PartialTopK:
     """Best rows per query over the index batches of one task."""
 
-    def __init__(self, queries: _QuerySet, key: str):
+    def __init__(self, queries: _QuerySet, key: str, space: str | None = None):
         self.q = queries
         self.key = key
+        self.space = space
         self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]] = []
 
     def add(self, batch: pa.RecordBatch, vector: str) -> None:
-        q = self.q
-        if batch.num_rows == 0 or len(q.keys) == 0:
+        if batch.num_rows == 0 or len(self.q.keys) == 0:
             return
+        if self.space is None:
+            self._score(batch, vector, self.q.groups[None])
+            return
+        spaces = batch.column(self.space).to_pylist()
+        for g in set(spaces):
+            if g is None or g not in self.q.groups:
+                continue
+            mask = pa.array([s == g for s in spaces])
+            self._score(batch.filter(mask), vector, self.q.groups[g])
+
+    def _score(self, batch: pa.RecordBatch, vector: str, query_rows: np.ndarray) -> None:
+        q = self.q
         keys = batch.column(self.key).to_pylist()
         positions, X = _vectors(batch.column(vector), q.dim or None)
         null_rows = sorted(set(range(batch.num_rows)) - set(positions.tolist()), key=lambda r: _sort_key(keys[r]))
@@ -99,17 +121,17 @@ class _PartialTopK:
         gamma = 2.0 * (X.shape[1] + 8) * 2.0**-52
         pos_keys = [keys[p] for p in positions]
         out_q, out_row, out_dst = [], [], []
-        for start in range(0, len(q.keys), _QUERY_CHUNK):
-            stop = min(start + _QUERY_CHUNK, len(q.keys))
+        for start in range(0, len(query_rows), _QUERY_CHUNK):
+            chunk = query_rows[start : start + _QUERY_CHUNK]
             if len(positions):
-                approx = q.norm2[start:stop, None] + xx[None, :] - 2.0 * (q.matrix[start:stop] @ X.T)
-            for i in range(start, stop):
+                approx = q.norm2[chunk, None] + xx[None, :] - 2.0 * (q.matrix[chunk] @ X.T)
+            for pos, i in enumerate(chunk.tolist()):
                 kq = int(q.k[i])
                 if kq <= 0:
                     continue
                 chosen: list[tuple[int, float]] = []
                 if len(positions):
-                    a = approx[i - start]
+                    a = approx[pos]
                     if q.exclude_same_key:
                         same = np.fromiter((pk == q.keys[i] for pk in pos_keys), dtype=bool, count=len(pos_keys))
                         if same.any():
@@ -197,6 +219,7 @@ def nearest_neighbours(
     keep_vector: bool = False,
     exclude_same_key: bool = False,
     skip_null_vectors: bool = False,
+    space: str | None = None,
     max_query_rows: int = DEFAULT_MAX_QUERY_ROWS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
@@ -208,24 +231,31 @@ def nearest_neighbours(
     (0 gives no rows).  A query with fewer candidates than ``k`` gets them all.
     With ``exclude_same_key`` an index row never answers the query of the same
     key.  NULL index vectors rank last unless ``skip_null_vectors`` drops them.
+
+    With ``space``, a column present on both sides, a query is scored only
+    against index rows of the same space, so one pass over several stacked
+    indexes answers every query against its own index; results are ranked
+    per query and space, and the space column is returned.
     """
     from vectorlane.session import ship_library
 
     ship_library(index.sparkSession)
     qname = query_key_alias or query_key
     extra = [c for c in index_columns if c not in (index_key, index_vector)]
-    idx_cols = [index_key, *extra] + [index_vector]
+    idx_cols = [index_key, *extra] + ([space] if space else []) + [index_vector]
     idx = index.select(*idx_cols)
     if skip_null_vectors:
         idx = idx.where(F.col(index_vector).isNotNull())
     q_cols = [F.col(query_key).alias("_qkey"), F.col(query_vector).alias("_qvec")]
     if k_column is not None:
         q_cols.append(F.coalesce(F.col(k_column).cast("bigint"), F.lit(int(k))).alias("_qk"))
+    if space:
+        q_cols.append(F.col(space))
     qdf = queries.select(*q_cols).where(F.col("_qvec").isNotNull())
 
     qkey_type = qdf.schema["_qkey"].dataType
     out_fields = [T.StructField(qname, qkey_type), T.StructField("_k", T.LongType())]
-    out_fields += [idx.schema[c] for c in [index_key, *extra]]
+    out_fields += [idx.schema[c] for c in [index_key, *extra] + ([space] if space else [])]
     out_fields.append(T.StructField("dst", T.DoubleType()))
     if keep_vector:
         out_fields.append(idx.schema[index_vector])
@@ -238,28 +268,33 @@ def nearest_neighbours(
         shared = index.sparkSession.sparkContext.broadcast(collected)
 
         def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            qs = _QuerySet(shared.value, "_qkey", "_qvec", k_col, k, exclude_same_key)
-            acc = _PartialTopK(qs, index_key)
+            qs = _QuerySet(shared.value, "_qkey", "_qvec", k_col, k, exclude_same_key, space)
+            acc = _PartialTopK(qs, index_key, space)
             for b in batches:
                 acc.add(b, index_vector)
             yield from acc.result(arrow_out, qname, "_qkey")
 
         partial = idx.mapInArrow(score_partition, out_schema)
     else:
-        partial = _blocked(idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows)
+        partial = _blocked(
+            idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space
+        )
 
-    order = Window.partitionBy(qname).orderBy(F.asc_nulls_last("dst"), F.asc(index_key))
+    order = Window.partitionBy(qname, *([space] if space else [])).orderBy(F.asc_nulls_last("dst"), F.asc(index_key))
     ranked = partial.withColumn("rank", F.row_number().over(order))
     if k_column is None:
         ranked = ranked.where(F.col("rank") <= int(k))
     else:
         ranked = ranked.where(F.col("rank") <= F.col("_k"))
-    cols = [qname, "rank", index_key, *extra, "dst"] + ([index_vector] if keep_vector else [])
+    cols = [qname, *([space] if space else []), "rank", index_key, *extra, "dst"] + ([index_vector] if keep_vector else [])
     return ranked.select(*cols)
 
 
-def _blocked(idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows):
+def _blocked(idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space):
     """Block nested-loop scoring for query sets too large to broadcast."""
+    from vectorlane.session import materialize
+
+    qdf = materialize(qdf)
     n_index = idx.count()
     n_query = qdf.count()
     ib = max(1, math.ceil(n_index / block_rows))
@@ -274,8 +309,8 @@ def _blocked(idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_
     def score_block(index_part: pa.Table, query_part: pa.Table) -> Iterator[pa.RecordBatch]:
         if index_part.num_rows == 0 or query_part.num_rows == 0:
             return
-        qs = _QuerySet(query_part, "_qkey", "_qvec", k_col, k, exclude_same_key)
-        acc = _PartialTopK(qs, index_key)
+        qs = _QuerySet(query_part, "_qkey", "_qvec", k_col, k, exclude_same_key, space)
+        acc = _PartialTopK(qs, index_key, space)
         for b in index_part.to_batches():
             acc.add(b, index_vector)
         yield from acc.result(arrow_out, qname, "_qkey")

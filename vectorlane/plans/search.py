@@ -37,14 +37,23 @@ def distinct_requests(prompts: DataFrame) -> DataFrame:
     return prompts.where(F.col("prompt").isNotNull()).dropDuplicates(["query_id"])
 
 
-def embed_prompt_texts(requests: DataFrame, embedder, k_column: str | None = None, default_k: int = DEFAULT_K) -> DataFrame:
-    """Each distinct prompt text with its vector and the largest k any request asks of it."""
+def embed_prompt_texts(requests: DataFrame, embedder, k_column: str | None = None, default_k: int = DEFAULT_K,
+                       space: str | None = None) -> DataFrame:
+    """Each distinct prompt text (per ``space``) with its vector and the largest k any request asks of it.
+
+    Every distinct text is embedded once, even when several spaces ask for it.
+    The result is meant to be read once, by the search that broadcasts it.
+    """
+    keys = ["prompt", *([space] if space else [])]
     if k_column is None:
-        texts = requests.select("prompt").distinct().withColumn("_kmax", F.lit(default_k).cast("bigint"))
+        texts = requests.select(*keys).distinct().withColumn("_kmax", F.lit(default_k).cast("bigint"))
     else:
         k_value = F.coalesce(F.col(k_column).cast("bigint"), F.lit(default_k).cast("bigint"))
-        texts = requests.groupBy("prompt").agg(F.max(k_value).alias("_kmax"))
-    return materialize(embed_column(texts, "prompt", "_qvec", embedder))
+        texts = requests.groupBy(*keys).agg(F.max(k_value).alias("_kmax"))
+    if space is None:
+        return embed_column(texts, "prompt", "_qvec", embedder)
+    vectors = embed_column(requests.select("prompt").distinct(), "prompt", "_qvec", embedder)
+    return texts.join(vectors, "prompt")
 
 
 def answer_requests(
@@ -59,13 +68,16 @@ def answer_requests(
     k_column: str | None = None,
     skip_null_vectors: bool = False,
     keep_vector: bool = False,
+    space: str | None = None,
 ) -> DataFrame:
-    """The nearest index rows for every request, ranked per ``query_id``.
+    """The nearest index rows for every request, ranked per ``query_id`` (and ``space``).
 
     Ranks are computed once per distinct prompt text and shared by all the
     requests that repeat it; ``k_column`` gives each request its own limit.
+    With ``space``, each request is answered from the index rows of its own
+    space only, all spaces in one pass.
     """
-    texts = embed_prompt_texts(requests, embedder, k_column, k)
+    texts = embed_prompt_texts(requests, embedder, k_column, k, space)
     hits = nearest_neighbours(
         index,
         texts,
@@ -79,17 +91,38 @@ def answer_requests(
         query_key_alias="_prompt",
         skip_null_vectors=skip_null_vectors,
         keep_vector=keep_vector,
+        space=space,
     )
-    req_cols = [F.col("query_id"), F.col("prompt")]
+    req_cols = [F.col("query_id"), F.col("prompt")] + ([F.col(space)] if space else [])
     if k_column is not None:
         req_cols.append(F.coalesce(F.col(k_column).cast("bigint"), F.lit(k).cast("bigint")).alias("_klimit"))
     reqs = requests.select(*req_cols)
-    joined = reqs.join(hits, reqs["prompt"] == hits["_prompt"]).drop("_prompt", "prompt")
+    cond = reqs["prompt"] == hits["_prompt"]
+    if space:
+        cond = cond & (reqs[space] == hits[space])
+    joined = reqs.join(hits, cond).drop("_prompt", "prompt")
+    if space:
+        joined = joined.drop(hits[space])
     if k_column is not None:
         joined = joined.where(F.col("rank") <= F.col("_klimit")).drop("_klimit")
     return joined
 
 
+def stacked_indexes(spark: SparkSession, data_dir: str, names: dict[str, str]) -> DataFrame:
+    """Several indexes as one table ``(_space, key, label, vector)``; ``names`` maps space to index."""
+    out = None
+    for space, name in names.items():
+        key, label, vector = INDEX_LAYOUT[name]
+        part = read_table(spark, data_dir, name, sorted({key, label, vector})).select(
+            F.lit(space).alias("_space"),
+            F.col(key).cast("string").alias("key"),
+            F.col(label).cast("string").alias("label"),
+            F.col(vector).alias("vector"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_requests(read_table(spark, data_dir, "search_prompts", ["query_id", "prompt", "target", "k"]))
 
@@ -99,30 +132,23 @@ def search_table(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame
 
     ``rmes`` searches the article index (label ``pageid``), ``mtg`` the card
     index by short-prompt vector (label ``name``); any other target, NULL
-    included, searches the definition index (label ``word``).
+    included, searches the definition index (label ``word``).  The three
+    indexes are scanned together in one pass.
     """
     embedder = embedder or default_embedder()
+    route = F.col("target")
     requests = _prompts(spark, data_dir).withColumn(
-        "_route",
-        F.when(F.col("target") == "rmes", F.lit("article_emb"))
-        .when(F.col("target") == "mtg", F.lit("card_emb"))
+        "_space",
+        F.when(route == "rmes", F.lit("article_emb"))
+        .when(route == "mtg", F.lit("card_emb"))
         .otherwise(F.lit(FALLBACK_INDEX)),
     )
-    parts = []
-    for name in ("article_emb", "card_emb", FALLBACK_INDEX):
-        key, label, vector = INDEX_LAYOUT[name]
-        index = read_table(spark, data_dir, name, sorted({key, label, vector}))
-        hits = answer_requests(
-            requests.where(F.col("_route") == name),
-            index,
-            embedder,
-            k=DEFAULT_K,
-            index_key=key,
-            index_vector=vector,
-            index_columns=(label,),
-        )
-        parts.append(hits.select("query_id", "rank", F.col(label).alias("label"), "dst"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    index = stacked_indexes(spark, data_dir, {n: n for n in ("article_emb", "card_emb", FALLBACK_INDEX)})
+    hits = answer_requests(
+        requests, index, embedder, k=DEFAULT_K, index_key="key", index_vector="vector", index_columns=("label",),
+        space="_space",
+    )
+    return hits.select("query_id", "rank", "label", "dst")
 
 
 def search_words(spark: SparkSession, data_dir: str, embedder=None, k: int = DEFAULT_K) -> DataFrame:
@@ -138,33 +164,13 @@ def search_words(spark: SparkSession, data_dir: str, embedder=None, k: int = DEF
 def search_every_index(spark: SparkSession, data_dir: str, embedder=None, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` nearest rows of each of the four indexes for every request, tagged by index."""
     embedder = embedder or default_embedder()
-    requests = _prompts(spark, data_dir)
-    texts = embed_prompt_texts(requests, embedder, None, k)
-    reqs = requests.select("query_id", "prompt")
-    out = None
-    for name, (key, label, vector) in INDEX_LAYOUT.items():
-        index = read_table(spark, data_dir, name, sorted({key, label, vector}))
-        hits = nearest_neighbours(
-            index,
-            texts,
-            k=k,
-            index_key=key,
-            index_vector=vector,
-            index_columns=(label,),
-            query_key="prompt",
-            query_vector="_qvec",
-            query_key_alias="_prompt",
-        ).select(
-            "_prompt",
-            F.lit(name).alias("index_name"),
-            "rank",
-            F.col(key).alias("key"),
-            F.col(label).alias("label"),
-            "dst",
-        )
-        out = hits if out is None else out.unionByName(hits)
-    joined = reqs.join(out, reqs["prompt"] == out["_prompt"])
-    return joined.select("query_id", "index_name", "rank", "key", "label", "dst")
+    names = list(INDEX_LAYOUT)
+    requests = _prompts(spark, data_dir).withColumn("_space", F.explode(F.array(*[F.lit(n) for n in names])))
+    index = stacked_indexes(spark, data_dir, {n: n for n in names})
+    hits = answer_requests(
+        requests, index, embedder, k=k, index_key="key", index_vector="vector", index_columns=("label",), space="_space"
+    )
+    return hits.select("query_id", F.col("_space").alias("index_name"), "rank", "key", "label", "dst")
 
 
 def card_candidates(card_emb: DataFrame, cards: DataFrame, vector: str) -> DataFrame:
@@ -265,21 +271,24 @@ def search_two_hop(spark: SparkSession, data_dir: str, embedder=None, k: int = 1
     """Nearest article per request, then the words and definitions nearest to that article's vector.
 
     The second hop starts from the stored article vector, not from the prompt,
-    and is computed once per distinct article however many requests reach it.
+    and is computed once per distinct article however many requests reach it;
+    both word indexes are scanned in one pass.
     """
-    hop1 = nearest_article_per_prompt(spark, data_dir, embedder)
-    hop1 = materialize(hop1)
-    seeds = hop1.select("pageid", "embedding").dropDuplicates(["pageid"])
-    parts = []
-    for target, name in (("word", "word_emb"), ("definition", "definition_emb")):
-        words = read_table(spark, data_dir, name, ["word", "language", "embedding"])
-        hits = nearest_per_vector(
-            seeds, words, k=k, query_key="pageid", key_alias="_seed", index_key="word", index_columns=("language",)
-        )
-        parts.append(hits.withColumn("target", F.lit(target)))
-    second = parts[0].unionByName(parts[1])
+    hop1 = materialize(nearest_article_per_prompt(spark, data_dir, embedder))
+    targets = {"word": "word_emb", "definition": "definition_emb"}
+    seeds = hop1.select("pageid", "embedding").dropDuplicates(["pageid"]).withColumn(
+        "_space", F.explode(F.array(*[F.lit(t) for t in targets]))
+    )
+    words = None
+    for target, name in targets.items():
+        part = read_table(spark, data_dir, name, ["word", "language", "embedding"]).withColumn("_space", F.lit(target))
+        words = part if words is None else words.unionByName(part)
+    second = nearest_neighbours(
+        words, seeds, k=k, index_key="word", index_vector="embedding", index_columns=("language",),
+        query_key="pageid", query_vector="embedding", query_key_alias="_seed", space="_space",
+    )
     joined = hop1.select("query_id", "pageid").join(second, F.col("pageid") == F.col("_seed"))
-    return joined.select("query_id", "pageid", "target", "rank", "word", "language", "dst")
+    return joined.select("query_id", "pageid", F.col("_space").alias("target"), "rank", "word", "language", "dst")
 
 
 def nearest_definition_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
