@@ -243,3 +243,50 @@ def pending_card_names(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = filter_usable_text(read_table(spark, data_dir, "cards", ["name", "language", "text"]))
     per_name = usable.groupBy("name").agg(F.count(F.lit(1)).alias("printings"))
     return anti_join_pending(per_name, read_table(spark, data_dir, "card_emb", ["name"]), "name", null_safe=True)
+
+
+# Reference SQL (DuckDB dialect) for the read-only planning queries above.
+
+PENDING_CARD_NAMES_SQL = """
+SELECT name, count(*) AS printings FROM cards c
+WHERE language = 'English' AND text IS NOT NULL AND length(text) > 0
+  AND NOT EXISTS (SELECT 1 FROM card_emb e WHERE e.name IS NOT DISTINCT FROM c.name)
+GROUP BY name
+"""
+
+COUNT_PENDING_PER_INDEX_SQL = """
+SELECT 'definition_emb' AS index_name, count(DISTINCT word) AS pending FROM en_dictionary d
+WHERE pos = 'n.' AND word IS NOT NULL AND NOT EXISTS (SELECT 1 FROM definition_emb e WHERE e.word = d.word)
+UNION ALL
+SELECT 'word_emb', count(DISTINCT lemme) FROM fr_lexicon l
+WHERE cgram = 'NOM' AND nombre = 's' AND NOT EXISTS (SELECT 1 FROM word_emb e WHERE e.word = l.lemme)
+UNION ALL
+SELECT 'article_emb', count(DISTINCT id) FROM articles a
+WHERE content IS NOT NULL AND NOT EXISTS (SELECT 1 FROM article_emb e WHERE e.pageid = a.id)
+UNION ALL
+SELECT 'card_emb', count(*) FROM (
+    SELECT DISTINCT name FROM cards c
+    WHERE language = 'English' AND text IS NOT NULL AND length(text) > 0
+      AND NOT EXISTS (SELECT 1 FROM card_emb e WHERE e.name IS NOT DISTINCT FROM c.name)
+)
+"""
+
+RENDER_CARD_PROMPTS_SQL = """
+WITH reps AS (
+    SELECT * FROM (
+        SELECT name, lower(uuid) AS uuid, type, manaCost, manaValue, text,
+               row_number() OVER (PARTITION BY name ORDER BY length(text) DESC, lower(uuid)) AS rn
+        FROM cards WHERE language = 'English' AND text IS NOT NULL AND length(text) > 0
+    ) WHERE rn = 1
+), pending AS (
+    SELECT * FROM reps r WHERE NOT EXISTS (SELECT 1 FROM card_emb e WHERE e.name IS NOT DISTINCT FROM r.name)
+)
+SELECT uuid, name,
+    '[' || coalesce(name, 'None') || '] ' || coalesce(text, 'None') AS base_prompt,
+    chr(10) || repeat(' ', 16) || 'The tabletop card game Magic: The Gathering by Wizards of the Coast has a card with the name "'
+        || coalesce(name, 'None') || '".' || chr(10)
+        || repeat(' ', 16) || 'This card has type "' || coalesce(type, 'None') || '" and costs ' || coalesce(manaCost, 'None')
+        || ' to play (total mana cost: ' || coalesce(CAST(manaValue AS VARCHAR), 'None') || ').' || chr(10)
+        || repeat(' ', 16) || 'It has the following description: ' || coalesce(text, 'None') AS full_prompt
+FROM pending
+"""

@@ -32,3 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article corpus as ``(id, content)``, every row kept, nothing else read."""
     return read_table(spark, data_dir, "articles", ["id", "content"])
+
+
+# Reference SQL (DuckDB dialect) for the article read: every row, two columns.
+READ_ARTICLES_SQL = "SELECT id, content FROM articles"
