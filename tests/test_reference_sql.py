@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from vectorlane.plans import indexing, reports
+from vectorlane.plans import indexing, reports, search, similarity, sql_search
 from vectorlane.sources.parquet import READ_ARTICLES_SQL, read_articles
 
 TABLES = ["en_dictionary", "fr_lexicon", "articles", "cards", "card_emb", "word_emb", "definition_emb", "article_emb", "search_prompts"]
@@ -26,6 +26,21 @@ CASES = {
     "pending_card_names": (indexing.pending_card_names, indexing.PENDING_CARD_NAMES_SQL),
     "count_pending_per_index": (indexing.count_pending, indexing.COUNT_PENDING_PER_INDEX_SQL),
     "render_card_prompts": (indexing.render_card_prompts, indexing.RENDER_CARD_PROMPTS_SQL),
+    "search_table": (search.search_table, search.SEARCH_TABLE_SQL),
+    "search_every_index": (search.search_every_index, search.SEARCH_EVERY_INDEX_SQL),
+    "search_words": (search.search_words, search.SEARCH_WORDS_SQL),
+    "search_cards_base": (search.search_cards_base, search.SEARCH_CARDS_BASE_SQL),
+    "search_cards_full": (search.search_cards_full, search.SEARCH_CARDS_FULL_SQL),
+    "nearest_article_per_prompt": (search.nearest_article_per_prompt, search.NEAREST_ARTICLE_PER_PROMPT_SQL),
+    "search_two_hop": (search.search_two_hop, search.SEARCH_TWO_HOP_SQL),
+    "embed_prompts": (search.embed_prompts, search.EMBED_PROMPTS_SQL),
+    "label_article_results": (search.label_article_results, search.LABEL_ARTICLE_RESULTS_SQL),
+    "words_near_each_article": (search.words_near_each_article, search.WORDS_NEAR_EACH_ARTICLE_SQL),
+    "definitions_near_each_article": (search.definitions_near_each_article, search.DEFINITIONS_NEAR_EACH_ARTICLE_SQL),
+    "nearest_definition_per_word": (search.nearest_definition_per_word, search.NEAREST_DEFINITION_PER_WORD_SQL),
+    "related_definitions": (search.related_definitions, search.RELATED_DEFINITIONS_SQL),
+    "similar_card_pairs": (similarity.similar_card_pairs, similarity.SIMILAR_CARD_PAIRS_SQL),
+    "sql_embed_search": (sql_search.sql_embed_search, search.SEARCH_CARDS_BASE_SQL),
 }
 
 
@@ -58,3 +73,27 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     got = rows_of(job(spark, folder).collect())
     expected = rows_of(duckdb_rows(folder, sql))
     assert got == expected
+
+
+LOADS = {
+    "index_definitions": ("definition_emb", indexing.index_definitions, indexing.INDEX_DEFINITIONS_SQL),
+    "index_words": ("word_emb", indexing.index_words, indexing.INDEX_WORDS_SQL),
+    "index_articles": ("article_emb", indexing.index_articles, indexing.INDEX_ARTICLES_SQL),
+    "index_cards": ("card_emb", indexing.index_cards, indexing.INDEX_CARDS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOADS))
+def test_loads_match_reference_sql(spark, data_root, workdir, name):
+    folder = os.path.join(data_root, "sf0.01")
+    table, job, sql = LOADS[name]
+    path = os.path.join(workdir, table)
+    spark.read.parquet(os.path.join(folder, table + ".parquet")).write.parquet(path)
+    got = rows_of(job(spark, folder, path).collect())
+    assert got == rows_of(duckdb_rows(folder, sql))
+
+
+def test_reload_matches_reference_sql(spark, data_root, workdir):
+    folder = os.path.join(data_root, "sf0.01")
+    got = rows_of(indexing.reload_all_indexes(spark, folder, workdir).collect())
+    assert got == rows_of(duckdb_rows(folder, indexing.RELOAD_ALL_INDEXES_SQL))

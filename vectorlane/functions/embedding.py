@@ -274,3 +274,29 @@ def embed_distinct(df: DataFrame, text_col: str, out_col: str, embedder) -> Data
     texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
     vectors = materialize(embed_column(texts, "_text", out_col, embedder))
     return df.join(vectors, df[text_col] == vectors["_text"], "left").drop("_text")
+
+
+def hashing_embedding_sql(texts_sql: str, name: str = "emb", dim: int = 1024) -> str:
+    """DuckDB common table expressions computing the hashing embedding of a set of texts.
+
+    ``texts_sql`` selects one text column; the last expression, ``name``, holds
+    ``(txt, vec)`` for every distinct non-NULL text, with the same float32
+    values as :class:`HashingTrigramEmbedder`.  Used as reference SQL in tests.
+    """
+    return f"""{name}_texts AS (SELECT DISTINCT txt FROM ({texts_sql}) AS s(txt) WHERE txt IS NOT NULL),
+{name}_tokens AS (SELECT txt, unnest(regexp_extract_all(txt, '[A-Za-z0-9]+')) AS tok FROM {name}_texts),
+{name}_grams AS (
+    SELECT txt, unnest(list_transform(range(1, length(tok) + 1), lambda i: substr('#' || lower(tok) || '#', i, 3))) AS g
+    FROM {name}_tokens),
+{name}_hashes AS (SELECT txt, CAST('0x' || substr(md5(g), 1, 8) AS BIGINT) AS h FROM {name}_grams),
+{name}_counts AS (
+    SELECT txt, h % {dim} AS c, sum(CASE WHEN (h // {dim}) % 2 = 0 THEN 1 ELSE -1 END) AS v
+    FROM {name}_hashes GROUP BY txt, h % {dim}),
+{name}_norms AS (SELECT txt, sqrt(sum(CAST(v AS DOUBLE) * CAST(v AS DOUBLE))) AS n FROM {name}_counts GROUP BY txt),
+{name}_dense AS (
+    SELECT t.txt, d.c,
+        CAST(CASE WHEN coalesce(nr.n, 0) > 0 THEN CAST(coalesce(ct.v, 0) AS DOUBLE) / nr.n ELSE 0 END AS FLOAT) AS x
+    FROM {name}_texts t CROSS JOIN range({dim}) AS d(c)
+    LEFT JOIN {name}_counts ct ON ct.txt = t.txt AND ct.c = d.c
+    LEFT JOIN {name}_norms nr ON nr.txt = t.txt),
+{name} AS (SELECT txt, list(x ORDER BY c) AS vec FROM {name}_dense GROUP BY txt)"""

@@ -70,3 +70,9 @@ def _check_dim(v: Column, dim: int | None) -> Column:
 def vector_to_text(c: Column | str) -> Column:
     """Render a vector as ``[x1,x2,...]``; each float is written so it reads back exactly."""
     return F.to_json(_col(c))
+
+
+def l2_distance_sql(a: str, b: str) -> str:
+    """DuckDB expression for the same distance, summed left to right; used as reference SQL in tests."""
+    sq = f"(CAST(({a})[i] AS DOUBLE) - CAST(({b})[i] AS DOUBLE)) * (CAST(({a})[i] AS DOUBLE) - CAST(({b})[i] AS DOUBLE))"
+    return f"sqrt(list_reduce(list_transform(range(1, len({a}) + 1), lambda i: {sq}), lambda x, y: x + y))"

@@ -290,3 +290,104 @@ SELECT uuid, name,
         || repeat(' ', 16) || 'It has the following description: ' || coalesce(text, 'None') AS full_prompt
 FROM pending
 """
+
+
+def _embedded(prompts_sql: str, body: str, name: str = "emb") -> str:
+    from vectorlane.functions.embedding import hashing_embedding_sql
+
+    return hashing_embedding_sql(prompts_sql, name) + body
+
+
+_NEW_DEFINITIONS_SQL = """new_definitions AS (
+    SELECT word, word || ': ' || coalesce(definition, '') AS prompt FROM (
+        SELECT word, definition, row_number() OVER (PARTITION BY word ORDER BY line_no) AS rn
+        FROM en_dictionary WHERE pos = 'n.' AND word IS NOT NULL
+    ) f WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM {stored} d WHERE d.word = f.word))"""
+
+_NEW_WORDS_SQL = """new_words AS (
+    SELECT word, word AS prompt FROM (
+        SELECT lemme AS word, row_number() OVER (PARTITION BY lemme ORDER BY row_no) AS rn
+        FROM fr_lexicon WHERE cgram = 'NOM' AND nombre = 's'
+    ) f WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM {stored} d WHERE d.word = f.word))"""
+
+_NEW_ARTICLES_SQL = """new_articles AS (
+    SELECT pageid, content AS prompt FROM (
+        SELECT id AS pageid, content, row_number() OVER (PARTITION BY id ORDER BY row_no) AS rn
+        FROM articles WHERE content IS NOT NULL
+    ) f WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM {stored} d WHERE d.pageid = f.pageid))"""
+
+_NEW_CARDS_SQL = """new_cards AS (
+    SELECT uuid, name,
+        '[' || coalesce(name, 'None') || '] ' || coalesce(text, 'None') AS base_prompt,
+        chr(10) || repeat(' ', 16) || 'The tabletop card game Magic: The Gathering by Wizards of the Coast has a card with the name "'
+            || coalesce(name, 'None') || '".' || chr(10)
+            || repeat(' ', 16) || 'This card has type "' || coalesce(type, 'None') || '" and costs ' || coalesce(manaCost, 'None')
+            || ' to play (total mana cost: ' || coalesce(CAST(manaValue AS VARCHAR), 'None') || ').' || chr(10)
+            || repeat(' ', 16) || 'It has the following description: ' || coalesce(text, 'None') AS full_prompt
+    FROM (
+        SELECT name, lower(uuid) AS uuid, type, manaCost, manaValue, text,
+               row_number() OVER (PARTITION BY name ORDER BY length(text) DESC, lower(uuid)) AS rn
+        FROM cards WHERE language = 'English' AND text IS NOT NULL AND length(text) > 0
+    ) r WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM {stored} e WHERE e.name IS NOT DISTINCT FROM r.name))"""
+
+_CARD_PROMPTS = "SELECT base_prompt FROM new_cards UNION ALL SELECT full_prompt FROM new_cards"
+
+INDEX_DEFINITIONS_SQL = "WITH " + _NEW_DEFINITIONS_SQL.format(stored="definition_emb") + ",\n" + _embedded(
+    "SELECT prompt FROM new_definitions",
+    """
+SELECT word, language, embedding FROM definition_emb
+UNION ALL SELECT n.word, 'en', e.vec FROM new_definitions n JOIN emb e ON e.txt = n.prompt""",
+)
+
+INDEX_WORDS_SQL = "WITH " + _NEW_WORDS_SQL.format(stored="word_emb") + ",\n" + _embedded(
+    "SELECT prompt FROM new_words",
+    """
+SELECT word, language, embedding FROM word_emb
+UNION ALL SELECT n.word, 'fr', e.vec FROM new_words n JOIN emb e ON e.txt = n.prompt""",
+)
+
+INDEX_ARTICLES_SQL = "WITH " + _NEW_ARTICLES_SQL.format(stored="article_emb") + ",\n" + _embedded(
+    "SELECT prompt FROM new_articles",
+    """
+SELECT pageid, embedding FROM article_emb
+UNION ALL SELECT n.pageid, e.vec FROM new_articles n JOIN emb e ON e.txt = n.prompt""",
+)
+
+INDEX_CARDS_SQL = "WITH " + _NEW_CARDS_SQL.format(stored="card_emb") + ",\n" + _embedded(
+    _CARD_PROMPTS,
+    """
+SELECT uuid, name, base_embedding, full_embedding FROM card_emb
+UNION ALL SELECT n.uuid, n.name, b.vec, f.vec FROM new_cards n
+    JOIN emb b ON b.txt = n.base_prompt JOIN emb f ON f.txt = n.full_prompt""",
+)
+
+_EMPTY = {
+    "definition_emb": "(SELECT NULL::VARCHAR AS word WHERE false)",
+    "word_emb": "(SELECT NULL::VARCHAR AS word WHERE false)",
+    "article_emb": "(SELECT NULL::VARCHAR AS pageid WHERE false)",
+    "card_emb": "(SELECT NULL::VARCHAR AS name WHERE false)",
+}
+
+RELOAD_ALL_INDEXES_SQL = (
+    "WITH "
+    + ",\n".join(
+        [
+            _NEW_DEFINITIONS_SQL.format(stored=_EMPTY["definition_emb"]),
+            _NEW_WORDS_SQL.format(stored=_EMPTY["word_emb"]),
+            _NEW_ARTICLES_SQL.format(stored=_EMPTY["article_emb"]),
+            _NEW_CARDS_SQL.format(stored=_EMPTY["card_emb"]),
+        ]
+    )
+    + ",\n"
+    + _embedded(
+        "SELECT prompt FROM new_definitions UNION ALL SELECT prompt FROM new_words"
+        " UNION ALL SELECT prompt FROM new_articles UNION ALL " + _CARD_PROMPTS,
+        """
+SELECT 'definition_emb' AS table_name, n.word AS key, 'embedding' AS vector_name, e.vec AS vector
+    FROM new_definitions n JOIN emb e ON e.txt = n.prompt
+UNION ALL SELECT 'word_emb', n.word, 'embedding', e.vec FROM new_words n JOIN emb e ON e.txt = n.prompt
+UNION ALL SELECT 'article_emb', n.pageid, 'embedding', e.vec FROM new_articles n JOIN emb e ON e.txt = n.prompt
+UNION ALL SELECT 'card_emb', n.uuid, 'base_embedding', e.vec FROM new_cards n JOIN emb e ON e.txt = n.base_prompt
+UNION ALL SELECT 'card_emb', n.uuid, 'full_embedding', e.vec FROM new_cards n JOIN emb e ON e.txt = n.full_prompt""",
+    )
+)

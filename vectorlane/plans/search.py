@@ -344,3 +344,145 @@ def label_article_results(spark: SparkSession, data_dir: str, embedder=None, pre
     index = read_table(spark, data_dir, "article_emb", ["pageid", "embedding"])
     hits = answer_requests(requests, index, embedder, k=DEFAULT_K, index_key="pageid", index_vector="embedding")
     return label_results(hits, prefix).select("query_id", "rank", "pageid", "link", "label", "dst")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what each search returns, with the hashing embedder written in SQL.  The
+# tests compare the jobs above with them.
+
+_REQUESTS_SQL = (
+    "req AS (SELECT DISTINCT ON (query_id) query_id, prompt, target, k FROM search_prompts"
+    " WHERE prompt IS NOT NULL ORDER BY query_id)"
+)
+
+
+def _with_prompts(body: str, extra_ctes: str = "") -> str:
+    from vectorlane.functions.embedding import hashing_embedding_sql
+
+    ctes = [_REQUESTS_SQL, hashing_embedding_sql("SELECT prompt FROM req", "emb")]
+    if extra_ctes:
+        ctes.append(extra_ctes)
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+def _l2(a: str, b: str) -> str:
+    from vectorlane.functions.vectors import l2_distance_sql
+
+    return l2_distance_sql(a, b)
+
+
+_STACKED_SQL = """idx AS (
+    SELECT 'article_emb' AS space, pageid AS key, pageid AS label, embedding AS vec FROM article_emb
+    UNION ALL SELECT 'card_emb', uuid, name, base_embedding FROM card_emb
+    UNION ALL SELECT 'word_emb', word, word, embedding FROM word_emb
+    UNION ALL SELECT 'definition_emb', word, word, embedding FROM definition_emb)"""
+
+SEARCH_TABLE_SQL = _with_prompts(
+    f"""SELECT query_id, CAST(rank AS INTEGER) AS rank, label, dst FROM (
+    SELECT r.query_id, i.label, {_l2('i.vec', 'e.vec')} AS dst,
+        row_number() OVER (PARTITION BY r.query_id ORDER BY {_l2('i.vec', 'e.vec')} ASC NULLS LAST, i.key ASC NULLS FIRST) AS rank
+    FROM req r JOIN emb e ON e.txt = r.prompt
+    JOIN idx i ON i.space = CASE WHEN r.target = 'rmes' THEN 'article_emb' WHEN r.target = 'mtg' THEN 'card_emb'
+                                 ELSE 'definition_emb' END
+) WHERE rank <= 5""",
+    _STACKED_SQL,
+)
+
+SEARCH_EVERY_INDEX_SQL = _with_prompts(
+    f"""SELECT query_id, index_name, CAST(rank AS INTEGER) AS rank, key, label, dst FROM (
+    SELECT r.query_id, i.space AS index_name, i.key, i.label, {_l2('i.vec', 'e.vec')} AS dst,
+        row_number() OVER (PARTITION BY r.query_id, i.space
+                           ORDER BY {_l2('i.vec', 'e.vec')} ASC NULLS LAST, i.key ASC NULLS FIRST) AS rank
+    FROM req r JOIN emb e ON e.txt = r.prompt CROSS JOIN idx i
+) WHERE rank <= 5""",
+    _STACKED_SQL,
+)
+
+SEARCH_WORDS_SQL = _with_prompts(
+    f"""SELECT query_id, CAST(rank AS INTEGER) AS rank, word, language, dst FROM (
+    SELECT r.query_id, w.word, w.language, {_l2('w.embedding', 'e.vec')} AS dst,
+        row_number() OVER (PARTITION BY r.query_id
+                           ORDER BY {_l2('w.embedding', 'e.vec')} ASC NULLS LAST, w.word ASC NULLS FIRST) AS rank
+    FROM req r JOIN emb e ON e.txt = r.prompt CROSS JOIN word_emb w
+) WHERE rank <= 5"""
+)
+
+
+def _card_search_sql(vector: str) -> str:
+    return _with_prompts(
+        f"""SELECT query_id, CAST(rank AS INTEGER) AS rank, uuid, name, text, dst FROM (
+    SELECT r.query_id, coalesce(r.k, 5) AS k, c.uuid, c.name, c.text, {_l2('c.vec', 'e.vec')} AS dst,
+        row_number() OVER (PARTITION BY r.query_id ORDER BY {_l2('c.vec', 'e.vec')} ASC NULLS LAST, c.uuid ASC NULLS FIRST) AS rank
+    FROM req r JOIN emb e ON e.txt = r.prompt CROSS JOIN cand c
+) WHERE rank <= k""",
+        f"""cand AS (
+    SELECT e.uuid, c.name, c.text, e.{vector} AS vec FROM card_emb e
+    JOIN (SELECT DISTINCT lower(uuid) AS uuid, name, text FROM cards) c ON c.uuid = e.uuid)""",
+    )
+
+
+SEARCH_CARDS_BASE_SQL = _card_search_sql("base_embedding")
+SEARCH_CARDS_FULL_SQL = _card_search_sql("full_embedding")
+
+_NEAREST_ARTICLE_SQL = f"""hop1 AS (
+    SELECT query_id, pageid, embedding FROM (
+        SELECT r.query_id, a.pageid, a.embedding,
+            row_number() OVER (PARTITION BY r.query_id ORDER BY {_l2('a.embedding', 'e.vec')} ASC, a.pageid ASC NULLS FIRST) AS rn
+        FROM req r JOIN emb e ON e.txt = r.prompt CROSS JOIN article_emb a WHERE a.embedding IS NOT NULL
+    ) WHERE rn = 1)"""
+
+NEAREST_ARTICLE_PER_PROMPT_SQL = _with_prompts("SELECT query_id, pageid, embedding FROM hop1", _NEAREST_ARTICLE_SQL)
+
+SEARCH_TWO_HOP_SQL = _with_prompts(
+    f"""SELECT query_id, pageid, target, CAST(rank AS INTEGER) AS rank, word, language, dst FROM (
+    SELECT h.query_id, h.pageid, w.target, w.word, w.language, {_l2('w.embedding', 'h.embedding')} AS dst,
+        row_number() OVER (PARTITION BY h.query_id, w.target
+                           ORDER BY {_l2('w.embedding', 'h.embedding')} ASC NULLS LAST, w.word ASC NULLS FIRST) AS rank
+    FROM hop1 h CROSS JOIN (
+        SELECT 'word' AS target, word, language, embedding FROM word_emb
+        UNION ALL SELECT 'definition', word, language, embedding FROM definition_emb) w
+) WHERE rank <= 10""",
+    _NEAREST_ARTICLE_SQL,
+)
+
+EMBED_PROMPTS_SQL = _with_prompts("SELECT r.query_id, e.vec AS embedding FROM req r JOIN emb e ON e.txt = r.prompt")
+
+_ARTICLE_TOP5 = f"""SELECT r.query_id, a.pageid, {_l2('a.embedding', 'e.vec')} AS dst,
+        row_number() OVER (PARTITION BY r.query_id ORDER BY {_l2('a.embedding', 'e.vec')} ASC NULLS LAST, a.pageid ASC NULLS FIRST) AS rank
+    FROM req r JOIN emb e ON e.txt = r.prompt CROSS JOIN article_emb a"""
+
+ARTICLE_SEARCH_SQL = _with_prompts(
+    f"SELECT query_id, CAST(rank AS INTEGER) AS rank, pageid, dst FROM ({_ARTICLE_TOP5}) WHERE rank <= 5"
+)
+
+LABEL_ARTICLE_RESULTS_SQL = _with_prompts(
+    f"""SELECT query_id, CAST(rank AS INTEGER) AS rank, pageid, '{ARTICLE_LINK_PREFIX}' || pageid AS link,
+    CASE WHEN dst IS NOT NULL THEN '(' || printf('%.3f', dst) || ') ' || pageid END AS label, dst
+FROM ({_ARTICLE_TOP5} WHERE r.target = 'rmes') WHERE rank <= 5"""
+)
+
+
+def _near_each_article_sql(table: str) -> str:
+    return f"""SELECT pageid, CAST(rank AS INTEGER) AS rank, word, language, dst FROM (
+    SELECT a.pageid, w.word, w.language, {_l2('w.embedding', 'a.embedding')} AS dst,
+        row_number() OVER (PARTITION BY a.pageid
+                           ORDER BY {_l2('w.embedding', 'a.embedding')} ASC NULLS LAST, w.word ASC NULLS FIRST) AS rank
+    FROM article_emb a CROSS JOIN {table} w WHERE a.embedding IS NOT NULL
+) WHERE rank <= 10"""
+
+
+WORDS_NEAR_EACH_ARTICLE_SQL = _near_each_article_sql("word_emb")
+DEFINITIONS_NEAR_EACH_ARTICLE_SQL = _near_each_article_sql("definition_emb")
+
+NEAREST_DEFINITION_PER_WORD_SQL = f"""SELECT fr_word, en_word, dst FROM (
+    SELECT f.word AS fr_word, d.word AS en_word, {_l2('d.embedding', 'f.embedding')} AS dst,
+        row_number() OVER (PARTITION BY f.word ORDER BY {_l2('d.embedding', 'f.embedding')} ASC, d.word ASC NULLS FIRST) AS rn
+    FROM word_emb f CROSS JOIN definition_emb d WHERE f.embedding IS NOT NULL AND d.embedding IS NOT NULL
+) WHERE rn = 1"""
+
+RELATED_DEFINITIONS_SQL = f"""SELECT word, CAST(rank AS INTEGER) AS rank, related, dst FROM (
+    SELECT a.word, b.word AS related, {_l2('b.embedding', 'a.embedding')} AS dst,
+        row_number() OVER (PARTITION BY a.word ORDER BY {_l2('b.embedding', 'a.embedding')} ASC, b.word ASC NULLS FIRST) AS rank
+    FROM definition_emb a JOIN definition_emb b ON a.word <> b.word
+    WHERE a.embedding IS NOT NULL AND b.embedding IS NOT NULL
+) WHERE rank <= 5"""

@@ -85,3 +85,16 @@ def approx_search_cards(spark: SparkSession, data_dir: str, embedder=None, k: in
     )
     reqs = requests.select("query_id", "prompt")
     return reqs.join(hits, reqs["prompt"] == hits["_prompt"]).select("query_id", "rank", "uuid", "name", "dst")
+
+
+# Reference SQL (DuckDB dialect) for the exact near-duplicate pairs.
+SIMILAR_CARD_PAIRS_SQL = """
+SELECT a.uuid AS uuid_a, b.uuid AS uuid_b, a.name AS name_a, b.name AS name_b, dst FROM (
+    SELECT a.uuid AS ua, b.uuid AS ub, sqrt(list_reduce(list_transform(range(1, len(a.base_embedding) + 1),
+        lambda i: (CAST(a.base_embedding[i] AS DOUBLE) - CAST(b.base_embedding[i] AS DOUBLE))
+                * (CAST(a.base_embedding[i] AS DOUBLE) - CAST(b.base_embedding[i] AS DOUBLE))), lambda x, y: x + y)) AS dst
+    FROM card_emb a JOIN card_emb b ON a.uuid < b.uuid
+    WHERE a.base_embedding IS NOT NULL AND b.base_embedding IS NOT NULL
+) p JOIN card_emb a ON a.uuid = p.ua JOIN card_emb b ON b.uuid = p.ub
+WHERE dst <= 0.1
+"""
