@@ -46,6 +46,9 @@ def test_exact_and_lsh_pairs(spark):
     approx = {(r.key_a, r.key_b) for r in similar_pairs_lsh(df, "uuid", "v", 0.1).collect()}
     assert approx <= set(expected)
     assert len(approx) >= 0.9 * len(expected)
+    crowded = {(r.key_a, r.key_b) for r in similar_pairs_lsh(df, "uuid", "v", 0.1, bits=2, block_rows=3).collect()}
+    assert crowded <= set(expected)
+    assert len(crowded) >= 0.9 * len(expected)
 
 
 def test_components_follow_chains(spark):

@@ -42,11 +42,12 @@ def kmeans(
     ``(c+1)``-th smallest key.  Stops when no assignment changes or after
     ``max_steps`` steps; an empty cluster keeps its centroid.
     """
-    from vectorlane.session import materialize, ship_library
+    from vectorlane.session import ship_library
 
     spark = points.sparkSession
     ship_library(spark)
-    data = materialize(points.where(F.col(vector).isNotNull()).select(key, vector))
+    # Each step re-reads the points; a scan is as cheap to repeat as a checkpoint.
+    data = points.where(F.col(vector).isNotNull()).select(key, vector)
     if initial is None:
         seeds = data.orderBy(key).limit(k).collect()
         if not seeds:

@@ -139,12 +139,15 @@ def similar_pairs_exact(
 
 
 def similar_pairs_lsh(
-    df: DataFrame, key: str, vector: str, threshold: float, bands: int = 12, bits: int = 14, seed: int = 7
+    df: DataFrame, key: str, vector: str, threshold: float, bands: int = 12, bits: int = 14, seed: int = 7,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Pairs within ``threshold`` found through random-hyperplane hashing; never a false pair.
 
     ``bands`` signatures of ``bits`` signs each; rows sharing any signature are
     compared exactly.  More bands raise recall, more bits shrink the buckets.
+    Only rows that share a bucket have their vectors shuffled, and a bucket
+    holding more than ``block_rows`` rows goes through the blocked exact join.
     """
     from vectorlane.session import materialize, ship_library
 
@@ -182,8 +185,13 @@ def similar_pairs_lsh(
                 schema=arrow_sig,
             )
 
-    sigs = reps.mapInArrow(signatures, sig_schema)
-    bucketed = sigs.join(reps, key)
+    sigs = materialize(reps.mapInArrow(signatures, sig_schema))
+    # Only rows that share a bucket with another row need their vectors moved.
+    sizes = sigs.groupBy("_band", "_sig").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    shared_rows = sigs.join(sizes, ["_band", "_sig"])
+    small = shared_rows.where(F.col("_n") <= block_rows).drop("_n")
+    crowded = shared_rows.where(F.col("_n") > block_rows).select(key).distinct()
+    bucketed = small.join(reps, key)
     arrow_out = _arrow_schema(_PAIR_SCHEMA)
     t = float(threshold)
 
@@ -195,5 +203,9 @@ def similar_pairs_lsh(
         a, b, d = _pairs_within(k, xv, k, xv, t, True)
         return pa.table({"key_a": pa.array(a, pa.string()), "key_b": pa.array(b, pa.string()), "dst": pa.array(d, pa.float64())})
 
-    pairs = bucketed.groupBy("_band", "_sig").applyInArrow(score, _PAIR_SCHEMA).dropDuplicates(["key_a", "key_b"])
-    return _expand(pairs, members)
+    pairs = bucketed.groupBy("_band", "_sig").applyInArrow(score, _PAIR_SCHEMA)
+    # Buckets too crowded for one task are compared with the blocked exact join instead.
+    crowded_rows = reps.join(crowded, key, "left_semi")
+    if crowded_rows.limit(1).count():
+        pairs = pairs.unionByName(similar_pairs_exact(crowded_rows, key, vector, threshold, block_rows, collapse_copies=False))
+    return _expand(pairs.dropDuplicates(["key_a", "key_b"]), members)
