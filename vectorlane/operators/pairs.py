@@ -205,7 +205,7 @@ def similar_pairs_lsh(
 
     pairs = bucketed.groupBy("_band", "_sig").applyInArrow(score, _PAIR_SCHEMA)
     # Buckets too crowded for one task are compared with the blocked exact join instead.
-    crowded_rows = reps.join(crowded, key, "left_semi")
+    crowded_rows = materialize(reps.join(crowded, key, "left_semi"))
     if crowded_rows.limit(1).count():
         pairs = pairs.unionByName(similar_pairs_exact(crowded_rows, key, vector, threshold, block_rows, collapse_copies=False))
     return _expand(pairs.dropDuplicates(["key_a", "key_b"]), members)
