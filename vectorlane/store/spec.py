@@ -109,25 +109,29 @@ def violations(df: DataFrame, spec: IndexSpec) -> DataFrame:
 
 
 def check_rows(df: DataFrame, spec: IndexSpec, strict_key: bool = False, stored: DataFrame | None = None) -> None:
-    """Raise before writing if any row breaks the spec.
+    """Raise before writing if any row breaks the spec; all rules are checked in one job.
 
     With ``strict_key`` (a primary key), a NULL key, a key repeated among the
     rows or a key already in ``stored`` also fails the write.
     """
-    bad = violations(df, spec).limit(5).collect()
-    if bad:
-        raise ValueError(f"{spec.name}: rows break the declared rules: {[tuple(r) for r in bad]}")
+    problems = violations(df, spec)
     if strict_key:
         key = spec.key
-        if df.where(F.col(key).isNull()).limit(1).count():
-            raise ValueError(f"{spec.name}: NULL {key}")
-        repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
-        if repeated:
-            raise ValueError(f"{spec.name}: repeated {key}: {[r[key] for r in repeated]}")
+        nulls = df.where(F.col(key).isNull()).select(
+            F.lit("null_key").alias("problem"), F.lit(key).alias("column"), F.lit(None).cast("string").alias("value")
+        )
+        repeated = df.groupBy(key).count().where(F.col("count") > 1).select(
+            F.lit("repeated_key").alias("problem"), F.lit(key).alias("column"), F.col(key).cast("string").alias("value")
+        )
+        problems = problems.unionByName(nulls).unionByName(repeated)
         if stored is not None:
-            clash = df.select(key).join(stored.select(key), key, "left_semi").limit(5).collect()
-            if clash:
-                raise ValueError(f"{spec.name}: {key} already stored: {[r[key] for r in clash]}")
+            clash = df.select(key).join(stored.select(key), key, "left_semi").select(
+                F.lit("stored_key").alias("problem"), F.lit(key).alias("column"), F.col(key).cast("string").alias("value")
+            )
+            problems = problems.unionByName(clash)
+    bad = problems.limit(5).collect()
+    if bad:
+        raise ValueError(f"{spec.name}: rows break the declared rules: {[tuple(r) for r in bad]}")
 
 
 def read_index(spark: SparkSession, path: str, spec: IndexSpec) -> DataFrame:
