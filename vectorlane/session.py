@@ -53,19 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="vectorlane-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vectorlane-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
