@@ -261,21 +261,6 @@ def embed_columns(df: DataFrame, columns: dict[str, str], embedder) -> DataFrame
     return df.select("*", *[fn(F.col(src)).alias(dst) for dst, src in columns.items()])
 
 
-def embed_distinct(df: DataFrame, text_col: str, out_col: str, embedder) -> DataFrame:
-    """Embed each distinct text of ``text_col`` once and attach the vector to every row.
-
-    Repeated texts (a popular prompt, a copied line) are embedded a single
-    time: the distinct texts are embedded, checkpointed and joined back.  The
-    join is on the text itself; adaptive execution splits a text that a large
-    share of rows repeats.
-    """
-    from vectorlane.session import materialize
-
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    vectors = materialize(embed_column(texts, "_text", out_col, embedder))
-    return df.join(vectors, df[text_col] == vectors["_text"], "left").drop("_text")
-
-
 def hashing_embedding_sql(texts_sql: str, name: str = "emb", dim: int = 1024) -> str:
     """DuckDB common table expressions computing the hashing embedding of a set of texts.
 

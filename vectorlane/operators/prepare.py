@@ -92,9 +92,3 @@ def first_lemmas(lexicon: DataFrame) -> DataFrame:
     """Every singular-noun lemma once, from its first row in file order."""
     nouns = filter_lemmas(lexicon).withColumnRenamed("lemme", "word")
     return first_per_key(nouns, "word", "row_no", ["row_no"])
-
-
-def first_articles(articles: DataFrame) -> DataFrame:
-    """Per article id, the content of its first row with content, whatever its revision time."""
-    present = articles.where(F.col("content").isNotNull())
-    return first_per_key(present, "id", "row_no", ["content", "row_no"])

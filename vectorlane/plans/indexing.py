@@ -29,6 +29,7 @@ from vectorlane.operators.prepare import (
     filter_pos,
     filter_usable_text,
     first_per_key,
+    tag_language,
 )
 from vectorlane.session import fresh_dir
 from vectorlane.sources.parquet import read_table
@@ -97,8 +98,8 @@ def load_definitions(
     """Append one vector per new English noun, from ``word: first definition``."""
     embedder = embedder or default_embedder()
     new = pending_definitions(dictionary, _stored(spark, index_path, DEFINITION_EMB))
-    rows = embed_columns(new, {"embedding": "prompt"}, embedder).select(
-        F.col("stored_word").alias("word"), F.lit("en").alias("language"), "embedding"
+    rows = tag_language(embed_columns(new, {"embedding": "prompt"}, embedder), "en").select(
+        F.col("stored_word").alias("word"), "language", "embedding"
     )
     return commit_rows(rows, index_path, DEFINITION_EMB, chunk_rows=chunk_rows, on_chunk_committed=on_chunk_committed)
 
@@ -107,8 +108,8 @@ def load_words(spark: SparkSession, lexicon: DataFrame, index_path: str, embedde
     """Append one vector per new French singular-noun lemma."""
     embedder = embedder or default_embedder()
     new = pending_words(lexicon, _stored(spark, index_path, WORD_EMB))
-    rows = embed_columns(new, {"embedding": "prompt"}, embedder).select(
-        F.col("stored_word").alias("word"), F.lit("fr").alias("language"), "embedding"
+    rows = tag_language(embed_columns(new, {"embedding": "prompt"}, embedder), "fr").select(
+        F.col("stored_word").alias("word"), "language", "embedding"
     )
     return commit_rows(rows, index_path, WORD_EMB)
 

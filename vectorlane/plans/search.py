@@ -136,14 +136,11 @@ def search_table(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame
     indexes are scanned together in one pass.
     """
     embedder = embedder or default_embedder()
-    route = F.col("target")
-    requests = _prompts(spark, data_dir).withColumn(
-        "_space",
-        F.when(route == "rmes", F.lit("article_emb"))
-        .when(route == "mtg", F.lit("card_emb"))
-        .otherwise(F.lit(FALLBACK_INDEX)),
-    )
-    index = stacked_indexes(spark, data_dir, {n: n for n in ("article_emb", "card_emb", FALLBACK_INDEX)})
+    route = F.lit(FALLBACK_INDEX)
+    for target, name in TARGET_INDEX.items():
+        route = F.when(F.col("target") == target, F.lit(name)).otherwise(route)
+    requests = _prompts(spark, data_dir).withColumn("_space", route)
+    index = stacked_indexes(spark, data_dir, {n: n for n in (*TARGET_INDEX.values(), FALLBACK_INDEX)})
     hits = answer_requests(
         requests, index, embedder, k=DEFAULT_K, index_key="key", index_vector="vector", index_columns=("label",),
         space="_space",
