@@ -9,7 +9,9 @@ the final ranking.  Only ``k`` rows per query per partition cross the shuffle.
 Query vectors reach the partitions in one of two ways:
 
 * up to ``max_query_rows`` queries are collected once and broadcast to every
-  index partition (their size is checked before collecting);
+  index partition (their size is checked before collecting); scan partitions
+  are folded into a few tasks per core, so the merge shuffle carries
+  ``k x queries x tasks`` rows however many files the index has;
 * beyond that, queries and index are split into blocks and each pair of
   blocks meets in one co-grouped task, so no task ever holds more than one
   block of each side.
@@ -222,6 +224,7 @@ def nearest_neighbours(
     space: str | None = None,
     max_query_rows: int = DEFAULT_MAX_QUERY_ROWS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    tasks_per_core: int = 4,
 ) -> DataFrame:
     """The ``k`` index rows nearest to each query vector, with their rank and distance.
 
@@ -265,7 +268,12 @@ def nearest_neighbours(
 
     collected = qdf.limit(max_query_rows + 1).toArrow()
     if collected.num_rows <= max_query_rows:
-        shared = index.sparkSession.sparkContext.broadcast(collected)
+        sc = index.sparkSession.sparkContext
+        shared = sc.broadcast(collected)
+        # Every scoring task emits k rows per query, so the merge shuffle grows
+        # with the number of tasks.  Fold small scan partitions together (a
+        # narrow coalesce, no shuffle) while keeping every core busy.
+        idx = idx.coalesce(max(1, tasks_per_core * sc.defaultParallelism))
 
         def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             qs = _QuerySet(shared.value, "_qkey", "_qvec", k_col, k, exclude_same_key, space)
