@@ -9,7 +9,7 @@ them all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from vectorlane.functions.embedding import default_embedder, embed_column
 from vectorlane.operators.knn import nearest_neighbours
@@ -483,3 +483,60 @@ RELATED_DEFINITIONS_SQL = f"""SELECT word, CAST(rank AS INTEGER) AS rank, relate
     FROM definition_emb a JOIN definition_emb b ON a.word <> b.word
     WHERE a.embedding IS NOT NULL AND b.embedding IS NOT NULL
 ) WHERE rank <= 5"""
+
+
+def prompt_popularity(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The ``top`` prompt texts asked by the most distinct requests, a ranking used to pre-embed hot prompts.
+
+    Repeated deliveries of a request count once; ties go to the smaller text.
+    """
+    requests = distinct_requests(read_table(spark, data_dir, "search_prompts", ["query_id", "prompt", "asked_at"]))
+    counts = requests.groupBy("prompt").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked")
+    )
+    order = Window.orderBy(F.desc("requests"), F.asc("prompt"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("rank", "prompt", "requests", "first_asked", "last_asked")
+
+
+def card_ranking_agreement(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:
+    """Per request, how far the short-prompt and long-prompt card rankings agree.
+
+    Both searches return the request's k nearest printings; ``shared`` counts
+    the printings both return and ``jaccard`` is shared over their union.  It
+    tells which prompt template separates cards better for real requests.
+    """
+    base = search_cards_base(spark, data_dir, embedder).select("query_id", "uuid").withColumn("_b", F.lit(1))
+    full = search_cards_full(spark, data_dir, embedder).select("query_id", "uuid").withColumn("_f", F.lit(1))
+    both = base.join(full, ["query_id", "uuid"], "full_outer")
+    return both.groupBy("query_id").agg(
+        F.count("_b").alias("base_rows"),
+        F.count("_f").alias("full_rows"),
+        F.count(F.when(F.col("_b").isNotNull() & F.col("_f").isNotNull(), 1)).alias("shared"),
+    ).withColumn("jaccard", F.col("shared") / (F.col("base_rows") + F.col("full_rows") - F.col("shared")))
+
+
+PROMPT_POPULARITY_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, prompt, requests, first_asked, last_asked FROM (
+    SELECT prompt, count(*) AS requests, min(asked_at) AS first_asked, max(asked_at) AS last_asked,
+        row_number() OVER (ORDER BY count(*) DESC, prompt ASC) AS rank
+    FROM (SELECT DISTINCT ON (query_id) query_id, prompt, asked_at FROM search_prompts WHERE prompt IS NOT NULL ORDER BY query_id)
+    GROUP BY prompt
+) WHERE rank <= 20
+"""
+
+CARD_RANKING_AGREEMENT_SQL = (
+    "WITH base AS ("
+    + SEARCH_CARDS_BASE_SQL
+    + "), full_ AS ("
+    + SEARCH_CARDS_FULL_SQL
+    + """)
+SELECT query_id, count(b_uuid) AS base_rows, count(f_uuid) AS full_rows,
+    count(*) FILTER (WHERE b_uuid IS NOT NULL AND f_uuid IS NOT NULL) AS shared,
+    count(*) FILTER (WHERE b_uuid IS NOT NULL AND f_uuid IS NOT NULL)
+        / CAST(count(b_uuid) + count(f_uuid) - count(*) FILTER (WHERE b_uuid IS NOT NULL AND f_uuid IS NOT NULL) AS DOUBLE) AS jaccard
+FROM (SELECT coalesce(b.query_id, f.query_id) AS query_id, b.uuid AS b_uuid, f.uuid AS f_uuid
+      FROM base b FULL OUTER JOIN full_ f ON b.query_id = f.query_id AND b.uuid = f.uuid)
+GROUP BY query_id
+"""
+)
