@@ -307,8 +307,9 @@ def _blocked(idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_
     n_query = qdf.count()
     ib = max(1, math.ceil(n_index / block_rows))
     qb = max(1, math.ceil(n_query / block_rows))
+    # Blocks come from the row's content, so a recomputed task puts every row in the same block again.
     idx_b = idx.withColumn(
-        "_ib", F.pmod(F.xxhash64(F.col(index_key), F.monotonically_increasing_id()), F.lit(ib))
+        "_ib", F.pmod(F.xxhash64(F.col(index_key), F.col(index_vector)), F.lit(ib))
     ).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
     q_b = qdf.withColumn("_qb", F.pmod(F.xxhash64("_qkey"), F.lit(qb))).withColumn(
         "_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))
