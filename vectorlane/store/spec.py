@@ -45,8 +45,8 @@ class IndexSpec:
         return [*self.text_columns, *self.vector_columns]
 
 
-# The four declared index tables: key length limits in characters, as in the
-# original database schema, and the shared vector dimension.
+# The four declared index tables, with key length limits in characters and the
+# shared vector dimension.
 WORD_EMB = IndexSpec("word_emb", "word", ("word", "language"), ("embedding",), {"word": 30, "language": 2})
 DEFINITION_EMB = IndexSpec("definition_emb", "word", ("word", "language"), ("embedding",), {"word": 30, "language": 2})
 ARTICLE_EMB = IndexSpec("article_emb", "pageid", ("pageid",), ("embedding",), {"pageid": 5})
