@@ -37,15 +37,15 @@ DEFAULT_BLOCK_ROWS = 20_000
 _QUERY_CHUNK = 256
 
 
-def _vectors(column: pa.Array, dim: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Row positions of non-NULL vectors and the vectors as an (m, dim) float64 matrix."""
+def _vectors(column: pa.Array, dim: int | None, dtype=np.float64) -> tuple[np.ndarray, np.ndarray]:
+    """Row positions of non-NULL vectors and the vectors as an (m, dim) matrix of ``dtype``."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     valid = np.asarray(column.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
     positions = np.nonzero(valid)[0]
     if len(positions) == 0:
-        return positions, np.zeros((0, dim or 0), dtype=np.float64)
-    present = column.filter(pa.array(valid))
+        return positions, np.zeros((0, dim or 0), dtype=dtype)
+    present = column if column.null_count == 0 else column.filter(pa.array(valid))
     lengths = np.asarray(pc.list_value_length(present).to_numpy(zero_copy_only=False))
     width = int(lengths[0]) if dim is None else dim
     if np.any(lengths != width):
@@ -54,7 +54,7 @@ def _vectors(column: pa.Array, dim: int | None) -> tuple[np.ndarray, np.ndarray]
     flat = pc.list_flatten(present)
     if flat.null_count:
         raise ValueError("a vector holds a NULL element")
-    matrix = np.asarray(flat.to_numpy(zero_copy_only=False), dtype=np.float64).reshape(len(positions), width)
+    matrix = np.asarray(flat.to_numpy(zero_copy_only=False), dtype=dtype).reshape(len(positions), width)
     return positions, matrix
 
 
@@ -77,6 +77,8 @@ class _QuerySet:
             raise ValueError("query vectors must not be NULL")
         self.dim = self.matrix.shape[1] if table.num_rows else 0
         self.norm2 = np.einsum("ij,ij->i", self.matrix, self.matrix)
+        # Single-precision copy for the BLAS screen; float32 holds stored vectors exactly.
+        self.matrix32 = self.matrix.astype(np.float32)
         if k_col is None:
             self.k = np.full(table.num_rows, int(k), dtype=np.int64)
         else:
@@ -94,10 +96,11 @@ class _QuerySet:
 class _PartialTopK:
     """Best rows per query over the index batches of one task."""
 
-    def __init__(self, queries: _QuerySet, key: str, space: str | None = None):
+    def __init__(self, queries: _QuerySet, key: str, space: str | None = None, keep_vector: bool = False):
         self.q = queries
         self.key = key
         self.space = space
+        self.keep_vector = keep_vector
         self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]] = []
 
     def add(self, batch: pa.RecordBatch, vector: str) -> None:
@@ -116,17 +119,19 @@ class _PartialTopK:
     def _score(self, batch: pa.RecordBatch, vector: str, query_rows: np.ndarray) -> None:
         q = self.q
         keys = batch.column(self.key).to_pylist()
-        positions, X = _vectors(batch.column(vector), q.dim or None)
+        positions, X = _vectors(batch.column(vector), q.dim or None, np.float32)
         null_rows = sorted(set(range(batch.num_rows)) - set(positions.tolist()), key=lambda r: _sort_key(keys[r]))
-        xx = np.einsum("ij,ij->i", X, X) if len(positions) else np.zeros(0)
+        xx = np.einsum("ij,ij->i", X, X).astype(np.float64) if len(positions) else np.zeros(0)
         xnorm = math.sqrt(float(xx.max())) if len(positions) else 0.0
-        gamma = 2.0 * (X.shape[1] + 8) * 2.0**-52
+        # The screen runs in single precision; its error is bounded by d * 2**-24 * (|q| + |x|)**2,
+        # and every row that could be among the k nearest is rescored exactly in double.
+        gamma = 2.0 * (X.shape[1] + 8) * 2.0**-24
         pos_keys = [keys[p] for p in positions]
         out_q, out_row, out_dst = [], [], []
         for start in range(0, len(query_rows), _QUERY_CHUNK):
             chunk = query_rows[start : start + _QUERY_CHUNK]
             if len(positions):
-                approx = q.norm2[chunk, None] + xx[None, :] - 2.0 * (q.matrix[chunk] @ X.T)
+                approx = q.norm2[chunk, None] + xx[None, :] - 2.0 * (q.matrix32[chunk] @ X.T).astype(np.float64)
             for pos, i in enumerate(chunk.tolist()):
                 kq = int(q.k[i])
                 if kq <= 0:
@@ -144,7 +149,7 @@ class _PartialTopK:
                         kth = np.partition(a, take - 1)[take - 1]
                         err = gamma * (math.sqrt(max(q.norm2[i], 0.0)) + xnorm) ** 2
                         cand = np.nonzero(a <= kth + 2.0 * err)[0]
-                        diff = X[cand] - q.matrix[i]
+                        diff = X[cand].astype(np.float64) - q.matrix[i]
                         exact = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1])
                         order = sorted(range(len(cand)), key=lambda j: (exact[j], _sort_key(pos_keys[cand[j]])))[:take]
                         chosen = [(int(positions[cand[j]]), float(exact[j])) for j in order]
@@ -161,8 +166,10 @@ class _PartialTopK:
                     out_dst.append(d)
         if out_q:
             rows = np.asarray(out_row, dtype=np.int64)
+            # Keep only the columns the result needs; the vectors are large.
+            kept = batch if self.keep_vector else batch.drop_columns([vector])
             self.parts.append(
-                (np.asarray(out_q, dtype=np.int64), np.asarray(out_dst, dtype=np.float64), rows, batch.take(pa.array(rows)))
+                (np.asarray(out_q, dtype=np.int64), np.asarray(out_dst, dtype=np.float64), rows, kept.take(pa.array(rows)))
             )
 
     def result(self, out_schema: pa.Schema, qkey_name: str, qkey_source: str) -> Iterator[pa.RecordBatch]:
@@ -277,7 +284,7 @@ def nearest_neighbours(
 
         def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             qs = _QuerySet(shared.value, "_qkey", "_qvec", k_col, k, exclude_same_key, space)
-            acc = _PartialTopK(qs, index_key, space)
+            acc = _PartialTopK(qs, index_key, space, keep_vector)
             for b in batches:
                 acc.add(b, index_vector)
             yield from acc.result(arrow_out, qname, "_qkey")
@@ -285,7 +292,8 @@ def nearest_neighbours(
         partial = idx.mapInArrow(score_partition, out_schema)
     else:
         partial = _blocked(
-            idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space
+            idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space,
+            keep_vector,
         )
 
     order = Window.partitionBy(qname, *([space] if space else [])).orderBy(F.asc_nulls_last("dst"), F.asc(index_key))
@@ -298,7 +306,9 @@ def nearest_neighbours(
     return ranked.select(*cols)
 
 
-def _blocked(idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space):
+def _blocked(
+    idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space, keep_vector
+):
     """Block nested-loop scoring for query sets too large to broadcast."""
     from vectorlane.session import materialize
 
@@ -319,7 +329,7 @@ def _blocked(idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_
         if index_part.num_rows == 0 or query_part.num_rows == 0:
             return
         qs = _QuerySet(query_part, "_qkey", "_qvec", k_col, k, exclude_same_key, space)
-        acc = _PartialTopK(qs, index_key, space)
+        acc = _PartialTopK(qs, index_key, space, keep_vector)
         for b in index_part.to_batches():
             acc.add(b, index_vector)
         yield from acc.result(arrow_out, qname, "_qkey")
