@@ -15,22 +15,43 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from vectorlane.operators.knn import _arrow_schema, _vectors
 
 
 def _nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest centroid per row (lowest id on ties) and the exact distance to it."""
-    best = np.zeros(len(X), dtype=np.int64)
-    best_d = np.full(len(X), np.inf)
-    for c in range(len(C)):
-        diff = X - C[c]
-        d = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1]) if X.shape[1] else np.zeros(len(X))
-        closer = d < best_d
-        best[closer] = c
-        best_d[closer] = d[closer]
-    return best, best_d
+    """Nearest centroid per row (lowest id on ties) and the exact distance to it.
+
+    A BLAS screen finds, per row, the centroids that can be nearest given the
+    rounding error of the screen; only rows with several such centroids are
+    decided by exact distances.  The returned distance is always exact,
+    summed left to right in double.
+    """
+    n, d = X.shape
+    if n == 0 or len(C) == 0:
+        return np.zeros(n, dtype=np.int64), np.zeros(n)
+    xx = np.einsum("ij,ij->i", X, X)
+    cc = np.einsum("ij,ij->i", C, C)
+    best = np.empty(n, dtype=np.int64)
+    gamma = 2.0 * (d + 8) * 2.0**-52
+    cmax = float(np.sqrt(cc.max()))
+    for start in range(0, n, 4096):
+        stop = min(start + 4096, n)
+        approx = xx[start:stop, None] + cc[None, :] - 2.0 * (X[start:stop] @ C.T)
+        low = approx.min(axis=1)
+        err = gamma * (np.sqrt(xx[start:stop]) + cmax) ** 2
+        close = approx <= (low + 2.0 * err)[:, None]
+        best[start:stop] = np.argmax(close, axis=1)
+        for i in np.nonzero(close.sum(axis=1) > 1)[0].tolist():
+            cands = np.nonzero(close[i])[0]
+            diff = C[cands] - X[start + i]
+            exact = np.cumsum(diff * diff, axis=1)[:, -1]
+            best[start + i] = cands[int(np.argmin(exact))]
+    diff = X - C[best]
+    dist = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1]) if d else np.zeros(n)
+    return best, dist
 
 
 def kmeans(
@@ -46,8 +67,9 @@ def kmeans(
 
     spark = points.sparkSession
     ship_library(spark)
-    # Each step re-reads the points; a scan is as cheap to repeat as a checkpoint.
-    data = points.where(F.col(vector).isNotNull()).select(key, vector)
+    # Every step passes over the points again: keep them in executor memory,
+    # spilling to local disk; a lost block is recomputed from the scan.
+    data = points.where(F.col(vector).isNotNull()).select(key, vector).persist(StorageLevel.MEMORY_AND_DISK)
     if initial is None:
         seeds = data.orderBy(key).limit(k).collect()
         if not seeds:
@@ -135,4 +157,5 @@ def kmeans(
                 schema=arrow_out,
             )
 
-    return data.mapInArrow(assign_final, out_schema), centroids
+    assigned = data.mapInArrow(assign_final, out_schema)
+    return assigned, centroids
