@@ -99,3 +99,10 @@ def test_reload_matches_reference_sql(spark, data_root, workdir):
     folder = os.path.join(data_root, "sf0.01")
     got = rows_of(indexing.reload_all_indexes(spark, folder, workdir).collect())
     assert got == rows_of(duckdb_rows(folder, indexing.RELOAD_ALL_INDEXES_SQL))
+
+
+def test_card_search_join_first_path(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "odd")
+    monkeypatch.setattr(search, "MAX_WIDENING", 0)
+    got = rows_of(search.search_cards_base(spark, folder).collect())
+    assert got == rows_of(duckdb_rows(folder, search.SEARCH_CARDS_BASE_SQL))
