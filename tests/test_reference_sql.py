@@ -41,6 +41,7 @@ CASES = {
     "related_definitions": (search.related_definitions, search.RELATED_DEFINITIONS_SQL),
     "similar_card_pairs": (similarity.similar_card_pairs, similarity.SIMILAR_CARD_PAIRS_SQL),
     "sql_embed_search": (sql_search.sql_embed_search, search.SEARCH_CARDS_BASE_SQL),
+    "near_duplicate_groups": (similarity.near_duplicate_groups, similarity.NEAR_DUPLICATE_GROUPS_SQL),
     "prompt_popularity": (search.prompt_popularity, search.PROMPT_POPULARITY_SQL),
     "card_ranking_agreement": (search.card_ranking_agreement, search.CARD_RANKING_AGREEMENT_SQL),
 }

@@ -98,3 +98,20 @@ SELECT a.uuid AS uuid_a, b.uuid AS uuid_b, a.name AS name_a, b.name AS name_b, d
 ) p JOIN card_emb a ON a.uuid = p.ua JOIN card_emb b ON b.uuid = p.ub
 WHERE dst <= 0.1
 """
+
+# Reference SQL (DuckDB dialect) for the near-duplicate groups: edges of the
+# pairs above, labels spread along edges until no smaller label arrives.
+NEAR_DUPLICATE_GROUPS_SQL = (
+    """
+WITH RECURSIVE pairs AS ("""
+    + SIMILAR_CARD_PAIRS_SQL
+    + """), edges AS (
+    SELECT uuid_a AS a, uuid_b AS b FROM pairs UNION SELECT uuid_b, uuid_a FROM pairs
+), labels(node, label) AS (
+    SELECT a, a FROM edges
+    UNION
+    SELECT e.b, l.label FROM labels l JOIN edges e ON e.a = l.node WHERE l.label < e.b
+), groups AS (SELECT node AS uuid, min(label) AS group_id FROM labels GROUP BY node)
+SELECT uuid, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
+)
