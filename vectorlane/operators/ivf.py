@@ -25,6 +25,9 @@ from vectorlane.operators.kmeans import _nearest, kmeans
 from vectorlane.operators.knn import _arrow_schema, _PartialTopK, _QuerySet, _vectors, nearest_neighbours
 
 DEFAULT_BLOCK_ROWS = 20_000
+# The coarse centroids are broadcast to every task; their number is bounded so
+# that they never take more than this many bytes in double precision.
+MAX_CENTROID_BYTES = 256 * 1024 * 1024
 
 
 def build_ivf(index: DataFrame, key: str, vector: str, lists: int | None = None, train_steps: int = 5) -> tuple[DataFrame, np.ndarray, dict[int, int]]:
@@ -37,7 +40,10 @@ def build_ivf(index: DataFrame, key: str, vector: str, lists: int | None = None,
 
     rows = index.where(F.col(vector).isNotNull())
     n = rows.count()
+    first = rows.select(F.size(vector).alias("d")).limit(1).collect()
+    dim = int(first[0]["d"]) if first else 1
     lists = lists or max(1, int(round(math.sqrt(n))))
+    lists = max(1, min(lists, MAX_CENTROID_BYTES // (8 * max(dim, 1))))
     _, centroids = kmeans(rows.select(key, vector), key, vector, k=lists, max_steps=train_steps)
     if len(centroids) == 0:
         return rows.withColumn("_list", F.lit(0)), centroids, {}
