@@ -8,8 +8,8 @@ the final ranking.  Only ``k`` rows per query per partition cross the shuffle.
 
 Query vectors reach the partitions in one of two ways:
 
-* up to ``max_query_rows`` queries are collected once and broadcast to every
-  index partition (their size is checked before collecting); scan partitions
+* up to ``max_query_rows`` queries (and ``max_query_bytes``) are collected
+  once and broadcast to every index partition; scan partitions
   are folded into a few tasks per core, so the merge shuffle carries
   ``k x queries x tasks`` rows however many files the index has;
 * beyond that, queries and index are split into blocks and each pair of
@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 DEFAULT_MAX_QUERY_ROWS = 20_000
+DEFAULT_MAX_QUERY_BYTES = 256 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 20_000
 _QUERY_CHUNK = 256
 
@@ -230,6 +231,7 @@ def nearest_neighbours(
     skip_null_vectors: bool = False,
     space: str | None = None,
     max_query_rows: int = DEFAULT_MAX_QUERY_ROWS,
+    max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     tasks_per_core: int = 4,
 ) -> DataFrame:
@@ -274,7 +276,7 @@ def nearest_neighbours(
     k_col = "_qk" if k_column is not None else None
 
     collected = qdf.limit(max_query_rows + 1).toArrow()
-    if collected.num_rows <= max_query_rows:
+    if collected.num_rows <= max_query_rows and collected.nbytes <= max_query_bytes:
         sc = index.sparkSession.sparkContext
         shared = sc.broadcast(collected)
         # Every scoring task emits k rows per query, so the merge shuffle grows
