@@ -86,18 +86,19 @@ _SHIPPED: set[int] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of ``spark``.
+    """Make this package importable by the Python workers of a local session.
 
-    Python functions that run on executors refer to this package by name.
-    When the package is not installed on the executors, it is zipped once per
-    application and handed to Spark, which distributes it like ``--py-files``.
+    Python functions that run on executors refer to this package by name.  On
+    a cluster the package must be installed on the executors or passed with
+    ``--py-files``; nothing is written to the driver's disk for them.  A local
+    session gets the package zipped once and added like ``--py-files``.
     """
     import io
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
