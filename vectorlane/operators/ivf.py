@@ -179,7 +179,12 @@ def approx_nearest_neighbours(
                     schema=arrow_probe,
                 )
 
-    probed = qdf.mapInArrow(probe, probe_schema)
+    from vectorlane.session import materialize
+
+    probed = materialize(qdf.mapInArrow(probe, probe_schema))
+    # Only the probed lists are read and moved; the others never leave their files.
+    probed_lists = [r["_list"] for r in probed.select("_list").distinct().collect()]
+    assigned = assigned.where(F.col("_list").isin(probed_lists))
     sub_expr = F.lit(0)
     if any(v > 1 for v in subblocks.values()):
         mapping = F.create_map(*[x for l, s in subblocks.items() for x in (F.lit(l), F.lit(s))])
