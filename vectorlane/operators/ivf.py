@@ -69,6 +69,30 @@ def build_ivf(index: DataFrame, key: str, vector: str, lists: int | None = None,
     return assigned, centroids, sizes
 
 
+def write_ivf(index: DataFrame, key: str, vector: str, path: str, columns: tuple[str, ...] = (), lists: int | None = None) -> None:
+    """Build an IVF index and store it: rows partitioned by list id, and the centroids.
+
+    Searches over the stored index read only the folders of the lists they
+    probe, so the build's passes over the data are paid once for many
+    searches.
+    """
+    spark = index.sparkSession
+    assigned, centroids, _ = build_ivf(index.select(key, *columns, vector), key, vector, lists)
+    assigned.write.mode("overwrite").partitionBy("_list").parquet(f"{path}/lists")
+    spark.createDataFrame(
+        [(i, c.tolist()) for i, c in enumerate(centroids)], "_list int, centroid array<double>"
+    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
+
+
+def read_ivf(spark, path: str) -> tuple[DataFrame, np.ndarray, dict[int, int]]:
+    """A stored IVF index as ``(rows with _list, centroids, list sizes)``."""
+    rows = sorted(spark.read.parquet(f"{path}/centroids").collect(), key=lambda r: r["_list"])
+    centroids = np.array([r["centroid"] for r in rows], dtype=np.float64)
+    assigned = spark.read.parquet(f"{path}/lists")
+    sizes = {r["_list"]: r["count"] for r in assigned.groupBy("_list").count().collect()}
+    return assigned, centroids, sizes
+
+
 def _probe_order(C: np.ndarray, q: np.ndarray) -> np.ndarray:
     diff = C - q
     d = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1])
@@ -125,10 +149,12 @@ def approx_nearest_neighbours(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     target_recall: float = 0.95,
     calibration_queries: int = 32,
+    ivf: tuple[DataFrame, np.ndarray, dict[int, int]] | None = None,
 ) -> DataFrame:
     """The ``k`` rows nearest to each query among the rows of its probed lists.
 
-    Without ``probes``, the number of lists to probe is calibrated: a few
+    ``ivf`` is a prebuilt index (see :func:`read_ivf`); without it one is built
+    from ``index``.  Without ``probes``, the number of lists to probe is calibrated: a few
     queries are answered exactly, and the smallest probe count whose lists
     hold at least ``target_recall`` of their true neighbours is used for all.
     Output columns match :func:`vectorlane.operators.knn.nearest_neighbours`.
@@ -139,7 +165,9 @@ def approx_nearest_neighbours(
     ship_library(spark)
     qname = query_key_alias or query_key
     extra = [c for c in index_columns if c not in (index_key, index_vector)]
-    assigned, centroids, sizes = build_ivf(index.select(index_key, *extra, index_vector), index_key, index_vector, lists)
+    if ivf is None:
+        ivf = build_ivf(index.select(index_key, *extra, index_vector), index_key, index_vector, lists)
+    assigned, centroids, sizes = ivf
     n_lists = len(centroids)
     min_candidates = min_candidates or 4 * k
     qdf = queries.select(F.col(query_key).alias("_qkey"), F.col(query_vector).alias("_qvec")).where(F.col("_qvec").isNotNull())
