@@ -117,6 +117,7 @@ class RemoteEmbedder:
         timeout: float = 60.0,
         retries: int = 3,
         transport: Callable[[str, bytes, dict], bytes] | None = None,
+        max_parallel_tasks: int | None = None,
     ):
         self.host = host.rstrip("/")
         self.model = model
@@ -127,6 +128,9 @@ class RemoteEmbedder:
         self.timeout = float(timeout)
         self.retries = int(retries)
         self.transport = transport
+        # Rows are spread over at most this many tasks before embedding, which
+        # bounds the number of requests the model server sees at once.
+        self.max_parallel_tasks = max_parallel_tasks
 
     def _post(self, body: bytes, headers: dict) -> bytes:
         if self.transport is not None:
@@ -244,11 +248,17 @@ def embedding_udf(embedder) -> Callable[[Column], Column]:
     return embed.asNondeterministic()
 
 
+def _spread(df: DataFrame, embedder) -> DataFrame:
+    limit = getattr(embedder, "max_parallel_tasks", None)
+    return df.repartition(int(limit)) if limit else df
+
+
 def embed_column(df: DataFrame, text_col: str, out_col: str, embedder) -> DataFrame:
     """Add ``out_col`` = embedding of ``text_col`` for every row of ``df``."""
     from vectorlane.session import ship_library
 
     ship_library(df.sparkSession)
+    df = _spread(df, embedder)
     return df.withColumn(out_col, embedding_udf(embedder)(F.col(text_col)))
 
 
@@ -257,6 +267,7 @@ def embed_columns(df: DataFrame, columns: dict[str, str], embedder) -> DataFrame
     from vectorlane.session import ship_library
 
     ship_library(df.sparkSession)
+    df = _spread(df, embedder)
     fn = embedding_udf(embedder)
     return df.select("*", *[fn(F.col(src)).alias(dst) for dst, src in columns.items()])
 
