@@ -15,10 +15,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class NoCalls:
-    """An embedder that fails if it is ever asked for a vector."""
+    """The same model as the loads below use, failing if it is ever asked for a vector."""
 
-    dim = 8
-    name = "no-calls"
+    dim = 1024
+    name = "hashing-trigram-1024"
 
     def embed(self, texts):
         raise AssertionError(f"model called for {len(texts)} texts")
@@ -154,3 +154,17 @@ def test_read_index_checks_spec(spark, workdir):
     spark.createDataFrame([("u", 1)], "uuid string, name int").write.parquet(other)
     with pytest.raises(ValueError):
         read_index(spark, other, CARD_EMB)
+
+
+def test_index_refuses_another_embedder(spark, workdir):
+    path = table_location(workdir, "definition_emb")
+    create_table(spark, path, DEFINITION_EMB, replace=False)
+    rows = dictionary(spark, [(1, "cat", "n.", "a small animal")])
+    indexing.load_definitions(spark, rows, path, SMALL)
+    with pytest.raises(ValueError):
+        indexing.load_definitions(spark, rows, path, HashingTrigramEmbedder(64))
+    other = HashingTrigramEmbedder(1024)
+    other.name = "another-model"
+    with pytest.raises(ValueError):
+        indexing.load_definitions(spark, rows, path, other)
+    assert spark.read.parquet(path).count() == 1

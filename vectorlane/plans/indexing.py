@@ -34,7 +34,7 @@ from vectorlane.operators.prepare import (
 from vectorlane.session import fresh_dir
 from vectorlane.sources.parquet import read_table
 from vectorlane.store.spec import ARTICLE_EMB, CARD_EMB, DEFINITION_EMB, SPECS, WORD_EMB, IndexSpec, varchar
-from vectorlane.store.tables import commit_rows, reset_tables, table_location
+from vectorlane.store.tables import claim_embedder, commit_rows, reset_tables, table_location
 
 
 def _stored(spark: SparkSession, index_path: str, spec: IndexSpec) -> DataFrame:
@@ -97,6 +97,7 @@ def load_definitions(
 ) -> int:
     """Append one vector per new English noun, from ``word: first definition``."""
     embedder = embedder or default_embedder()
+    claim_embedder(spark, index_path, DEFINITION_EMB, embedder)
     new = pending_definitions(dictionary, _stored(spark, index_path, DEFINITION_EMB))
     rows = tag_language(embed_columns(new, {"embedding": "prompt"}, embedder), "en").select(
         F.col("stored_word").alias("word"), "language", "embedding"
@@ -107,6 +108,7 @@ def load_definitions(
 def load_words(spark: SparkSession, lexicon: DataFrame, index_path: str, embedder=None) -> int:
     """Append one vector per new French singular-noun lemma."""
     embedder = embedder or default_embedder()
+    claim_embedder(spark, index_path, WORD_EMB, embedder)
     new = pending_words(lexicon, _stored(spark, index_path, WORD_EMB))
     rows = tag_language(embed_columns(new, {"embedding": "prompt"}, embedder), "fr").select(
         F.col("stored_word").alias("word"), "language", "embedding"
@@ -117,6 +119,7 @@ def load_words(spark: SparkSession, lexicon: DataFrame, index_path: str, embedde
 def load_articles(spark: SparkSession, articles: DataFrame, index_path: str, embedder=None) -> int:
     """Append one vector per new article id, from its whole content."""
     embedder = embedder or default_embedder()
+    claim_embedder(spark, index_path, ARTICLE_EMB, embedder)
     new = pending_articles(articles, _stored(spark, index_path, ARTICLE_EMB))
     rows = embed_columns(new, {"embedding": "prompt"}, embedder).select("pageid", "embedding")
     return commit_rows(rows, index_path, ARTICLE_EMB)
@@ -132,6 +135,7 @@ def load_cards(
     or a uuid that is NULL, repeated or already stored.
     """
     embedder = embedder or default_embedder()
+    claim_embedder(spark, index_path, CARD_EMB, embedder)
     stored = _stored(spark, index_path, CARD_EMB)
     new = pending_cards(cards, stored)
     rows = embed_columns(new, {"base_embedding": "base_prompt", "full_embedding": "full_prompt"}, embedder).select(
