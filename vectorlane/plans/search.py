@@ -82,7 +82,8 @@ def answer_requests(
         index,
         texts,
         k=k,
-        k_column="_kmax",
+        # A fixed k lets the final ranking use a literal limit.
+        k_column="_kmax" if k_column is not None else None,
         index_key=index_key,
         index_vector=index_vector,
         index_columns=index_columns,
