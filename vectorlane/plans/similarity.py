@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vectorlane.functions.embedding import default_embedder
 from vectorlane.operators.components import connected_components
-from vectorlane.operators.ivf import approx_nearest_neighbours
+from vectorlane.operators.ivf import approx_nearest_neighbours, read_ivf, write_ivf
 from vectorlane.operators.kmeans import kmeans
 from vectorlane.operators.pairs import _distinct_vectors, similar_pairs_exact, similar_pairs_lsh
 from vectorlane.plans.search import distinct_requests, embed_prompt_texts
+from vectorlane.session import fresh_dir
 from vectorlane.sources.parquet import read_table
 
 # Distance under which two short-prompt card vectors count as near-duplicates.
@@ -66,12 +67,25 @@ def kmeans_card_vectors(spark: SparkSession, data_dir: str, k: int = 16, max_ste
     return assigned
 
 
-def approx_search_cards(spark: SparkSession, data_dir: str, embedder=None, k: int = 10) -> DataFrame:
-    """Approximate card search per request over an inverted-file index of the short-prompt vectors."""
+def approx_search_cards(
+    spark: SparkSession, data_dir: str, embedder=None, k: int = 10, ivf_path: str | None = None
+) -> DataFrame:
+    """Approximate card search per request over an inverted-file index of the short-prompt vectors.
+
+    The index is read from ``ivf_path`` when it holds one, and built and
+    stored there otherwise (a fresh folder under the checkpoint folder when no
+    path is given); a search reads only the lists it probes.
+    """
     embedder = embedder or default_embedder()
     requests = distinct_requests(read_table(spark, data_dir, "search_prompts", ["query_id", "prompt"]))
     texts = embed_prompt_texts(requests, embedder, None, k)
     index = read_table(spark, data_dir, "card_emb", ["uuid", "name", "base_embedding"])
+    ivf_path = ivf_path or fresh_dir(spark, "ivf")
+    try:
+        stored = read_ivf(spark, ivf_path)
+    except Exception:
+        write_ivf(index, "uuid", "base_embedding", ivf_path, columns=("name",))
+        stored = read_ivf(spark, ivf_path)
     hits = approx_nearest_neighbours(
         index,
         texts,
@@ -82,6 +96,7 @@ def approx_search_cards(spark: SparkSession, data_dir: str, embedder=None, k: in
         query_key="prompt",
         query_vector="_qvec",
         query_key_alias="_prompt",
+        ivf=stored,
     )
     reqs = requests.select("query_id", "prompt")
     return reqs.join(hits, reqs["prompt"] == hits["_prompt"]).select("query_id", "rank", "uuid", "name", "dst")
