@@ -98,3 +98,24 @@ def test_remote_embedder_rejects_wrong_length():
     e = RemoteEmbedder("http://model.invalid", "m", dim=4, transport=server, retries=0)
     with pytest.raises(ValueError):
         e.embed(["abc"])
+
+
+def test_sql_form_of_the_embedder_matches():
+    import duckdb
+    from hypothesis import given, settings, strategies as st
+
+    from vectorlane.functions.embedding import hashing_embedding_sql
+
+    model = HashingTrigramEmbedder(1024)
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.text(min_size=0, max_size=80), min_size=1, max_size=5))
+    def check(texts):
+        con = duckdb.connect()
+        con.execute("CREATE TABLE t(s VARCHAR)")
+        con.executemany("INSERT INTO t VALUES (?)", [(x,) for x in texts])
+        rows = con.execute("WITH " + hashing_embedding_sql("SELECT s FROM t") + " SELECT txt, vec FROM emb").fetchall()
+        for text, vec in rows:
+            np.testing.assert_array_equal(np.asarray(vec, dtype=np.float32), model.embed_one(text))
+
+    check()
