@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vectorlane.functions.embedding import default_embedder
@@ -83,7 +84,7 @@ def approx_search_cards(
     ivf_path = ivf_path or fresh_dir(spark, "ivf")
     try:
         stored = read_ivf(spark, ivf_path)
-    except Exception:
+    except AnalysisException:
         write_ivf(index, "uuid", "base_embedding", ivf_path, columns=("name",))
         stored = read_ivf(spark, ivf_path)
     hits = approx_nearest_neighbours(
