@@ -3,7 +3,7 @@ import os
 import zipfile
 
 from vectorlane.sources.jdbc import key_ranges
-from vectorlane.sources.text_files import read_dictionary_csv, read_lexicon_zip
+from vectorlane.sources.text_files import read_dictionary_csv, read_lexicon_zip, read_zipped_tsv
 
 
 def test_dictionary_csv_by_position(spark, workdir):
@@ -39,6 +39,9 @@ def test_lexicon_from_many_zips(spark, workdir):
         with open(os.path.join(workdir, f"lex-{i}.zip"), "wb") as f:
             f.write(buffer.getvalue())
     got = sorted(tuple(r) for r in read_lexicon_zip(spark, workdir).collect())
+    small_batches = read_zipped_tsv(spark, workdir, "lexicon.tsv", batch_lines=1)
+    assert sorted(tuple(r) for r in small_batches.drop("_path", "_line").collect()) == got
+    assert sorted(r["_line"] for r in small_batches.collect()) == [0, 0, 1, 1]
     assert got == sorted([
         ("chats", "chat", "NOM", "m", "p", 12.5),
         ("nan", "nan", "NOM", None, "s", None),

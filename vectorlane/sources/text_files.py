@@ -83,16 +83,11 @@ def read_dictionary_csv(spark: SparkSession, path: str | Sequence[str]) -> DataF
     return with_file_order(df).select("seq", "word", "pos", "definition")
 
 
-def _parse_tsv(data: bytes, columns: list[str], types: list[T.DataType]) -> dict[str, list]:
-    text = data.decode("utf-8")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    header = lines[0].rstrip("\r").split("\t") if lines else []
+def _parse_lines(lines, header: list[str], columns: list[str], types: list[T.DataType]) -> dict[str, list]:
     where = {name: header.index(name) for name in columns if name in header}
     out: dict[str, list] = {c: [] for c in columns}
-    for line in lines[1:]:
-        fields = line.rstrip("\r").split("\t")
+    for line in lines:
+        fields = line.rstrip("\r\n").split("\t")
         for c, t in zip(columns, types):
             i = where.get(c)
             raw = fields[i] if i is not None and i < len(fields) else ""
@@ -105,8 +100,28 @@ def _parse_tsv(data: bytes, columns: list[str], types: list[T.DataType]) -> dict
     return out
 
 
+def _tsv_batches(stream, columns: list[str], types: list[T.DataType], batch_lines: int):
+    """Parsed chunks of a tab-separated member, read line by line so memory stays bounded."""
+    text = io.TextIOWrapper(stream, encoding="utf-8", newline="\n")
+    first = text.readline()
+    if not first:
+        return
+    header = first.rstrip("\r\n").split("\t")
+    chunk: list[str] = []
+    for line in text:
+        if line in ("\n", ""):
+            continue
+        chunk.append(line)
+        if len(chunk) >= batch_lines:
+            yield _parse_lines(chunk, header, columns, types), len(chunk)
+            chunk = []
+    if chunk:
+        yield _parse_lines(chunk, header, columns, types), len(chunk)
+
+
 def read_zipped_tsv(
-    spark: SparkSession, path: str | Sequence[str], member: str, schema: T.StructType = LEXICON_SCHEMA
+    spark: SparkSession, path: str | Sequence[str], member: str, schema: T.StructType = LEXICON_SCHEMA,
+    batch_lines: int = 50_000,
 ) -> DataFrame:
     """Rows of the tab-separated ``member`` (with a header line) of every ZIP archive under ``path``.
 
@@ -128,12 +143,14 @@ def read_zipped_tsv(
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     if member not in archive.namelist():
                         continue
-                    values = _parse_tsv(archive.read(member), columns, types)
-                n = len(values[columns[0]]) if columns else 0
-                arrays = [pa.array([file_path] * n, pa.string())]
-                arrays += [pa.array(values[c], type=arrow_schema.field(c).type) for c in columns]
-                arrays.append(pa.array(range(n), pa.int64()))
-                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                    done = 0
+                    with archive.open(member) as stream:
+                        for values, n in _tsv_batches(stream, columns, types, batch_lines):
+                            arrays = [pa.array([file_path] * n, pa.string())]
+                            arrays += [pa.array(values[c], type=arrow_schema.field(c).type) for c in columns]
+                            arrays.append(pa.array(range(done, done + n), pa.int64()))
+                            done += n
+                            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     from vectorlane.session import ship_library
 
