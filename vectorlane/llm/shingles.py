@@ -22,9 +22,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _HALF)
 
 
-#: A fixed random-looking number for each byte (none for spaces), and powers for its place in the word.
+#: A fixed random-looking number for each byte, and powers for its place in the word.
 _BYTES = mixed(mixed(np.arange(1, 257, dtype=np.uint64)))
-_BYTES[_IS_SPACE] = 0
 _POWERS = np.cumprod(np.full(BLOCK, 0xD6E8FEB86659FD93, np.uint64))
 
 
@@ -34,9 +33,9 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word between ASCII white space."""
-    parts, at = [], 0
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word between ASCII white space begins and ends, and a 64-bit hash of it."""
+    parts, at = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))], 0
     while at < len(text):
         end = len(text)
         if end - at > BLOCK:
@@ -44,15 +43,18 @@ def word_hashes(text: bytes) -> np.ndarray:
             end = found.end() if found else end
         data = np.frombuffer(text, np.uint8, end - at, at)
         space = _IS_SPACE[data]
-        begins = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+        edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+        begins, ends = edges[::2], edges[1::2]
         if len(begins):
-            data = data[begins[0] :]
-            begins = begins - begins[0]
-            place = np.arange(len(data)) - np.repeat(begins, np.diff(begins, append=len(data)))
-            powers = _POWERS if place.max() < BLOCK else np.cumprod(np.full(place.max() + 1, _POWERS[0], np.uint64))
-            parts.append(mixed(np.add.reduceat(_BYTES[data] * powers[place], begins)))
+            inner = np.flatnonzero(~space)
+            lengths = ends - begins
+            first = np.cumsum(lengths) - lengths
+            place = np.arange(len(inner)) - np.repeat(first, lengths)
+            longest = lengths.max()
+            powers = _POWERS if longest <= BLOCK else np.cumprod(np.full(longest, _POWERS[0], np.uint64))
+            parts.append((begins + at, ends + at, mixed(np.add.reduceat(_BYTES[data[inner]] * powers[place], first))))
         at = end
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+    return tuple(np.concatenate(column) for column in zip(*parts))
 
 
 def shingle_set(text: bytes | None, length: int) -> np.ndarray:
@@ -60,7 +62,7 @@ def shingle_set(text: bytes | None, length: int) -> np.ndarray:
 
     A text of fewer words gives one hash of them all; one without words gives none.
     """
-    words = word_hashes((text or b"").lower())
+    words = hashed_words((text or b"").lower())[2]
     if not len(words):
         return words
     length = min(length, len(words))
