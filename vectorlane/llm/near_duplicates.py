@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vectorlane.llm.common import let, python_ready, read_table, stage
+from vectorlane.llm.common import python_ready, read_table, stage
 from vectorlane.llm.shingles import mixed, shingle_set
 from vectorlane.operators.components import connected_components
 
@@ -114,10 +114,31 @@ def link_chunk(shingle_words: int, share: int):
     return run
 
 
-def table_keys(groups: str = "groups"):
-    """All keys of a document: each entry of the first collection with each of the second."""
-    first, second = F.slice(groups, 1, TABLES), F.slice(groups, TABLES + 1, TABLES)
-    return let(second, lambda s: F.flatten(F.transform(first, lambda x: F.transform(s, lambda y: F.xxhash64(x, y)))))
+def table_keys(heads: DataFrame) -> DataFrame:
+    """``(id, key)``: each entry of a document's first collection with each of its second.
+
+    Entries that no other document has can't be part of a shared key and are
+    left out before the pairs are formed, which spares nearly all of them.
+    """
+    entries = heads.select("id", F.posexplode("groups").alias("place", "entry"))
+    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
+    first, second = (F.collect_list(F.when(side, F.col("entry"))) for side in (F.col("place") < TABLES, F.col("place") >= TABLES))
+    both = entries.join(shared, "entry").groupBy("id").agg(first.alias("first"), second.alias("second"))
+    pairs = F.transform("first", lambda x: F.transform("second", lambda y: F.xxhash64(x, y)))
+    return both.select("id", F.explode(F.flatten(pairs)).alias("key"))
+
+
+def shared_key_links(keys: DataFrame) -> DataFrame:
+    """Links ``(src, dst)`` that join all documents of each key.
+
+    A document meets the smallest id of each of its keys.  It is linked to the
+    smallest of these only, and the others are linked to that one as well, so a
+    large group gives about one link a document.
+    """
+    least = keys.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").select("key", "least")
+    met = keys.join(least, "key").groupBy("id").agg(F.collect_set("least").alias("met"))
+    ends = F.explode(F.array_union("met", F.array("id")))
+    return met.select(F.array_min("met").alias("src"), ends.alias("dst")).where("src <> dst").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, share: int = 80) -> DataFrame:
@@ -132,9 +153,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     # Groups of equal sets: any of their sketches will do, and their smallest id stands for them.
     heads = stage(usable.groupBy(*same).agg(F.min(F.struct("id", "groups")).alias("head")).select(*same, "head.*"), "heads")
-    keys = heads.select("id", F.explode(table_keys()).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("src"), F.count("*").alias("n")).where("n > 1").select("key", "src")
-    near = stage(keys.join(shared, "key").where("id <> src").select("src", F.col("id").alias("dst")).distinct(), "near")
+    near = shared_key_links(stage(table_keys(heads), "table-keys"))
     clusters = stage(connected_components(near).select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
 
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
