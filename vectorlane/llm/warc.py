@@ -127,7 +127,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     rows = marked.join(broadcast_if_small(stage(first, "payloads"), 80), "_digest", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(words) if words else None)
+        writer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(words) if words else None)
         head = [DICTIONARY_FRAME + struct.pack("<I", len(words)) + words] if words else []
         for batch in batches:
             columns = [batch.column(n) for n in ("page_id", "url", "payload", "refers_to")]
