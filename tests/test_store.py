@@ -168,3 +168,13 @@ def test_index_refuses_another_embedder(spark, workdir):
     with pytest.raises(ValueError):
         indexing.load_definitions(spark, rows, path, other)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_only_words_may_lose_trailing_spaces(spark):
+    from vectorlane.store import spec
+
+    vector = [0.0] * 1024
+    word = spark.createDataFrame([("w" * 30 + "  ", "fr", vector)], "word string, language string, embedding array<float>")
+    assert spec.normalize(word, spec.WORD_EMB).first().word == "w" * 30
+    article = spark.createDataFrame([("s1234 ", vector)], "pageid string, embedding array<float>")
+    assert spec.violations(spec.normalize(article, spec.ARTICLE_EMB), spec.ARTICLE_EMB).count() == 1

@@ -40,9 +40,9 @@ def vector_norm(a: Column | str) -> Column:
 
 
 def is_finite_vector(a: Column | str) -> Column:
-    """True when no element is NULL, NaN or infinite."""
+    """True when no element is NaN or infinite; NULL elements are passed over."""
     a = _col(a)
-    return F.forall(a, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
+    return F.forall(a, lambda v: v.isNull() | (~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))))
 
 
 def to_vector(c: Column | str, dim: int | None = None) -> Column:

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, functions as F
 from vectorlane.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node touched by an edge; component = smallest node."""
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     links = materialize(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = materialize(
         links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     )
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
         stepped = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label")
@@ -34,7 +34,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -67,7 +67,7 @@ def pending_words(lexicon: DataFrame, stored: DataFrame) -> DataFrame:
 def pending_articles(articles: DataFrame, stored: DataFrame) -> DataFrame:
     """New article ids with the content of their first row that has content."""
     present = articles.where(F.col("content").isNotNull()).select(
-        varchar(F.col("id"), ARTICLE_EMB.max_lengths["pageid"]).alias("pageid"), "content", "row_no"
+        F.col("id").alias("pageid"), "content", "row_no"
     )
     first = first_per_key(present, "pageid", "row_no", ["content"])
     new = anti_join_pending(first, stored, "pageid")

@@ -32,6 +32,8 @@ class IndexSpec:
     vector_columns: tuple[str, ...]
     max_lengths: dict = field(default_factory=dict)
     uuid_key: bool = False
+    #: Columns whose trailing spaces beyond the limit are cut rather than refused.
+    cut_spaces: tuple[str, ...] = ()
     dim: int = EMBEDDING_DIM
 
     @property
@@ -47,8 +49,8 @@ class IndexSpec:
 
 # The four declared index tables, with key length limits in characters and the
 # shared vector dimension.
-WORD_EMB = IndexSpec("word_emb", "word", ("word", "language"), ("embedding",), {"word": 30, "language": 2})
-DEFINITION_EMB = IndexSpec("definition_emb", "word", ("word", "language"), ("embedding",), {"word": 30, "language": 2})
+WORD_EMB = IndexSpec("word_emb", "word", ("word", "language"), ("embedding",), {"word": 30, "language": 2}, cut_spaces=("word",))
+DEFINITION_EMB = IndexSpec("definition_emb", "word", ("word", "language"), ("embedding",), {"word": 30, "language": 2}, cut_spaces=("word",))
 ARTICLE_EMB = IndexSpec("article_emb", "pageid", ("pageid",), ("embedding",), {"pageid": 5})
 CARD_EMB = IndexSpec(
     "card_emb", "uuid", ("uuid", "name"), ("base_embedding", "full_embedding"), {"name": 800}, uuid_key=True
@@ -79,7 +81,7 @@ def normalize(df: DataFrame, spec: IndexSpec) -> DataFrame:
     cols = []
     for c in spec.text_columns:
         value = F.col(c).cast("string")
-        if c in spec.max_lengths:
+        if c in spec.cut_spaces:
             value = varchar(value, spec.max_lengths[c])
         cols.append(value.alias(c))
     cols += [F.col(v).cast(VECTOR_TYPE).alias(v) for v in spec.vector_columns]
