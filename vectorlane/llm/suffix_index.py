@@ -12,8 +12,13 @@ New documents arrive in batches.  A batch gets an array of its own and is merged
 with each level of the index in one ordered pass, which finds the beginnings
 that more than one document has.  Levels of similar size are merged before the
 next batch, so there are only about as many levels as the logarithm of the number
-of batches, and each entry is rewritten as rarely.  Strings behind a shared
-beginning are then compared over their whole length.
+of batches, and each entry is rewritten as rarely.
+
+The strings that share one indexed suffix lie next to each other and form a run.
+A run that an earlier document has just the same goes as a whole.  Only the first
+document with a run compares its single strings, and only where other runs have
+the same beginning, which happens at the edges of a match.  Copies of a whole
+text are found by hash before any of this.
 
 NULL texts are empty.  Documents without an id come after all others.  Rows that
 share id and text are one document.  Columns other than id and text are ignored.
@@ -57,28 +62,46 @@ def heads_and_strings(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 
 def head_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, mark, head)`` for every indexed suffix; equal beginnings within a document count once."""
+    """``(head)`` for every indexed suffix of (id, mark, text) rows; equal beginnings within a document count once."""
     for batch in batches:
-        ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        found = []
+        found = [np.empty(0, np.uint64)]
         for text in batch.column(2):
             parts = [distinct(least) for _, least, _ in heads_and_strings(text.as_py())]
-            found.append(distinct(np.concatenate(parts)) if parts else np.empty(0, np.uint64))
-        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        heads = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(marks[rows]), pa.array(heads)], ["id", "mark", "head"])
+            found.append(distinct(np.concatenate(parts)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["head"])
 
 
-def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, mark, string, begin)`` for the strings of (id, mark, text, heads) rows that stand behind one of the heads."""
+def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, mark, head, run, begin, until)``: neighbouring strings with one indexed suffix, and a hash of them all."""
     for batch in batches:
-        for id_, mark, text, heads in zip(*batch.columns):
-            wanted = np.sort(heads.values.to_numpy().view(np.uint64))
+        found = [np.empty((5, 0), np.int64)]
+        for row, text in enumerate(batch.column(2)):
             for start, least, strings in heads_and_strings(text.as_py()):
-                spot = np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)
-                begins = np.flatnonzero(wanted[spot] == least)
-                columns = [np.full(len(begins), id_.as_py()), np.full(len(begins), mark.as_py()), strings[begins].view(np.int64), begins + start]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "mark", "string", "begin"])
+                begins = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+                run = np.add.reduceat(strings, begins).view(np.int64)
+                untils = np.append(begins[1:], len(least))
+                found.append(np.stack([np.full(len(begins), row), least[begins].view(np.int64), run, begins + start, untils + start]))
+        rows, *columns = np.concatenate(found, axis=1)
+        ids, marks = (batch.column(i).to_numpy()[rows] for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, marks, *columns)], ["id", "mark", "head", "run", "begin", "until"])
+
+
+def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, mark, string, begin)`` for the strings of (id, mark, text, runs) rows that begin inside the runs."""
+    for batch in batches:
+        found = [np.empty((3, 0), np.int64)]
+        for row, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
+            text, edges = text.as_py(), runs.values
+            change = np.zeros(len(text) + 1, np.int64)
+            np.add.at(change, edges.field("begin").to_numpy(), 1)
+            np.add.at(change, edges.field("until").to_numpy(), -1)
+            wanted = np.cumsum(change) > 0
+            for start, _, strings in heads_and_strings(text):
+                begins = np.flatnonzero(wanted[start : start + len(strings)])
+                found.append(np.stack([np.full(len(begins), row), strings[begins].view(np.int64), begins + start]))
+        rows, *columns = np.concatenate(found, axis=1)
+        ids, marks = (batch.column(i).to_numpy()[rows] for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, marks, *columns)], ["id", "mark", "string", "begin"])
 
 
 class SuffixIndex:
@@ -109,50 +132,76 @@ class SuffixIndex:
         return stage(shared.distinct(), "shared-heads")
 
 
-def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(id, mark, begins)``: where strings begin that an earlier document has too; ``mark`` is the XXH64 of the text."""
-    python_ready(docs)
-    rows = docs.where(F.octet_length(text) >= LENGTH).select(
-        F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).cast("binary").alias("text")
-    )
+def shared_heads(rows: DataFrame) -> DataFrame:
+    """The indexed beginnings that more than one row has; rows enter the index in ``BATCHES`` batches by id."""
     parts = [i / BATCHES for i in range(1, BATCHES)] or [1.0]
     cuts = sorted(set(rows.agg(F.percentile_approx("id", parts, 1000)).first()[0] or []))
     batch = sum(((F.col("id") > cut).cast("int") for cut in cuts), F.lit(0))
     index, shared = SuffixIndex(), None
-    heads = lambda part: part.mapInArrow(head_rows, "id long, mark long, head long")
     for number in range(len(cuts) + 1):
-        found = index.add(heads(rows.where(batch == number)).select("head"))
+        found = index.add(rows.where(batch == number).mapInArrow(head_rows, "head long"))
         shared = found if shared is None else shared.unionByName(found)
-    wanted = heads(rows).join(shared.distinct(), "head").groupBy("id", "mark").agg(F.collect_set("head").alias("heads"))
-    behind = rows.dropDuplicates(["id", "mark"]).join(wanted, ["id", "mark"]).select("id", "mark", "text", "heads")
-    strings = stage(behind.mapInArrow(string_rows, "id long, mark long, string long, begin long"), "shared-strings")
+    return shared.distinct()
+
+
+def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(id, mark, spans)``: byte ranges, which may overlap, that an earlier document has too; ``mark`` is the XXH64 of the text."""
+    python_ready(docs)
+    rows = docs.where(F.octet_length(text) >= LENGTH).select(
+        F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).cast("binary").alias("text")
+    )
+    same_text = ["mark", "second_mark", "size"]
+    texts = rows.select("id", "mark", F.xxhash64(F.lit(1), "text").alias("second_mark"), F.octet_length("text").cast("long").alias("size"))
+    firsts = texts.groupBy(*same_text).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    copies = stage(texts.join(firsts, same_text).where("id > first").select("id", "mark", "size").distinct(), "copies")
+    rows = rows.join(copies, ["id", "mark"], "left_anti")
+
+    runs = rows.mapInArrow(run_rows, "id long, mark long, head long, run long, begin long, until long")
+    runs = stage(runs.join(shared_heads(rows), "head"), "shared-runs")
+    first_runs = stage(runs.groupBy("head", "run").agg(F.min("id").alias("first"), F.max("id").alias("last")), "first-runs")
+    again = runs.join(first_runs.where("first < last"), ["head", "run"]).where("id > first")
+
+    several = first_runs.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
+    edges = runs.join(first_runs.join(several, "head"), ["head", "run"]).where("id = first")
+    edges = edges.groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
+    open_texts = rows.dropDuplicates(["id", "mark"]).join(edges, ["id", "mark"]).select("id", "mark", "text", "runs")
+    strings = stage(open_texts.mapInArrow(string_rows, "id long, mark long, string long, begin long"), "edge-strings")
     first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     later = strings.join(first, "string").where("id > first")
-    return later.groupBy("id", "mark").agg(F.sort_array(F.collect_set("begin")).alias("begins"))
+
+    spans = (
+        copies.select("id", "mark", F.lit(0).cast("long").alias("begin"), F.col("size").alias("until"))
+        .unionByName(again.select("id", "mark", "begin", (F.col("until") + LENGTH - 1).alias("until")))
+        .unionByName(later.select("id", "mark", "begin", (F.col("begin") + LENGTH).alias("until")))
+    )
+    return spans.groupBy("id", "mark").agg(F.collect_set(F.struct("begin", "until")).alias("spans"))
 
 
 def cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the strings of (id, text, begins) rows into spans and take them out of the text."""
+    """Merge the spans of (id, text, spans) rows where they touch and take them out of the text."""
     pairs = pa.list_(pa.struct([("begin", pa.int64()), ("until", pa.int64())]))
     for batch in batches:
         kept, spans = [], []
-        for text, begins in zip(batch.column(1), batch.column(2)):
-            text, begins = text.as_py(), begins.values.to_numpy() if begins.is_valid else np.empty(0, np.int64)
-            fresh = np.flatnonzero(np.diff(begins, prepend=-LENGTH - 1) > LENGTH)
-            first = begins[fresh]
-            last = begins[np.append(fresh[1:], len(begins)) - 1] + LENGTH if len(begins) else first
-            stays = zip([0, *last.tolist()], [*first.tolist(), len(text)])
+        for text, found in zip(batch.column(1), batch.column(2)):
+            text, merged = text.as_py(), []
+            if found.is_valid:
+                begins, untils = (found.values.field(name).to_numpy() for name in ("begin", "until"))
+                order = np.argsort(begins)
+                begins, untils = begins[order], np.maximum.accumulate(untils[order])
+                fresh = np.append(0, np.flatnonzero(begins[1:] > untils[:-1]) + 1)
+                merged = list(zip(begins[fresh].tolist(), untils[np.append(fresh[1:], len(begins)) - 1].tolist()))
+            stays = zip([0, *(until for _, until in merged)], [*(begin for begin, _ in merged), len(text)])
             kept.append(b"".join(text[a:b] for a, b in stays))
-            spans.append([{"begin": a, "until": b} for a, b in zip(first.tolist(), last.tolist())])
+            spans.append([{"begin": a, "until": b} for a, b in merged])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t.as_py()) for t in batch.column(1)], pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, pairs)], ["id", "n_bytes", "kept", "spans"])
 
 
 def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_bytes, kept, spans)`` for every row: the bytes that stay and the ranges taken out."""
-    begins = repeated_bytes(docs, key, text).withColumnRenamed("id", "_id")
+    repeats = repeated_bytes(docs, key, text).withColumnRenamed("id", "_id")
     whole = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"), F.xxhash64(text).alias("mark"))
-    found = whole.withColumn("_id", F.coalesce("id", F.lit(2**63 - 1))).join(begins, ["_id", "mark"], "left")
-    return found.select("id", "text", "begins").mapInArrow(
+    found = whole.withColumn("_id", F.coalesce("id", F.lit(2**63 - 1))).join(repeats, ["_id", "mark"], "left")
+    return found.select("id", "text", "spans").mapInArrow(
         cut_rows, "id long, n_bytes long, kept binary, spans array<struct<begin:bigint,until:bigint>>"
     )
 
