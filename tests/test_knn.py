@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from vectorlane.operators.knn import nearest_neighbours
+from vectorlane.operators.knn import _PartialTopK, _QuerySet, nearest_neighbours
 
 
 def brute_force(index_rows, query_rows, k, exclude_same=False):
@@ -65,9 +66,26 @@ def test_matches_brute_force(spark, seed):
             assert (a is None and b is None) or abs(a - b) < 1e-12
 
 
-def test_blocked_strategy_equals_broadcast(spark):
+def test_several_query_blocks_equal_one(spark):
     index_rows, queries = random_case(5)
-    assert run(spark, index_rows, queries, 5) == run(spark, index_rows, queries, 5, max_query_rows=2, block_rows=7)
+    assert run(spark, index_rows, queries, 5) == run(spark, index_rows, queries, 5, max_query_rows=2)
+
+
+def test_rows_held_do_not_grow_with_batches():
+    rng = np.random.default_rng(4)
+    vectors = lambda n: pa.array(list(rng.integers(0, 9, (n, 3)).astype(np.float32)), pa.list_(pa.float32()))
+    queries = pa.table({"q": pa.array(range(300)), "v": vectors(300)})
+    best = _PartialTopK(_QuerySet(queries, "q", "v", None, 4, False), "key")
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(b * 50, b * 50 + 50)), vectors(50)], ["key", "v"]) for b in range(40)]
+    for batch in batches:
+        best.add(batch, "v")
+        assert best.held <= 2 * 4 * 300 + 1000
+    schema = pa.schema([("q", pa.int64()), ("key", pa.int64()), ("dst", pa.float64())])
+    found = pa.Table.from_batches(best.result(schema, "q", "q")).to_pandas().groupby("q")["key"].agg(list)
+    stored = np.concatenate([np.stack(b.column(1).to_pylist()) for b in batches])
+    for q, vector in enumerate(queries["v"].to_pylist()):
+        distance = np.sqrt(((stored - vector) ** 2).sum(axis=1))
+        assert found[q] == np.lexsort((np.arange(len(stored)), distance))[:4].tolist()
 
 
 def test_exclude_same_key(spark):

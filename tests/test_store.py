@@ -1,4 +1,7 @@
+import os
 import sys
+import tempfile
+import uuid
 
 import numpy as np
 import pytest
@@ -14,6 +17,22 @@ from vectorlane.store.tables import create_table, reset_tables, table_location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class LoggedCalls(HashingTrigramEmbedder):
+    """Notes in a folder how many texts each call embedded, and in which process."""
+
+    def __init__(self, folder):
+        super().__init__(1024)
+        self.folder = folder
+
+    def embed(self, texts):
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as out:
+            out.write(f"{os.getpid()} {len(texts)}")
+        return [self.embed_one(t) for t in texts]
+
+    def calls(self):
+        return [tuple(map(int, open(os.path.join(self.folder, f)).read().split())) for f in os.listdir(self.folder)]
+
+
 class NoCalls:
     """The same model as the loads below use, failing if it is ever asked for a vector."""
 
@@ -135,6 +154,33 @@ def test_chunked_load_resumes(spark, workdir):
     assert a == b and len(b) == 25
 
 
+def test_stopped_card_load_embeds_each_prompt_once(spark, workdir):
+    names = [(str(uuid.UUID(int=i)), f"Card {i}", "English", "Land", None, 0.0, "text") for i in range(25)]
+    cards, path = spark.createDataFrame(names, CARDS), table_location(workdir, "card_emb")
+    create_table(spark, path, CARD_EMB, replace=False)
+    model = LoggedCalls(tempfile.mkdtemp(prefix="vectorlane-calls-"))
+
+    def stop(done, total):
+        raise StopAfterFirst()
+
+    with pytest.raises(StopAfterFirst):
+        indexing.load_cards(spark, cards, path, model, chunk_rows=10, on_chunk_committed=stop)
+    assert spark.read.parquet(path).count() == 10
+    indexing.load_cards(spark, cards, path, model, chunk_rows=10)
+    assert spark.read.parquet(path).count() == 25
+    assert sum(n for _, n in model.calls()) == 2 * 25
+
+
+def test_short_texts_are_embedded_in_many_tasks(spark, workdir):
+    path = table_location(workdir, "definition_emb")
+    create_table(spark, path, DEFINITION_EMB, replace=False)
+    words = spark.range(20000).selectExpr("id AS line_no", "concat('w', id) AS word", "'n.' AS pos", "'short' AS definition")
+    model = LoggedCalls(tempfile.mkdtemp(prefix="vectorlane-calls-"))
+    assert indexing.load_definitions(spark, words, path, model) == 20000
+    assert sum(n for _, n in model.calls()) == 20000
+    assert len(model.calls()) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_reset_modes(spark, workdir):
     spark.createDataFrame([("w", "fr", [0.0] * 1024)], WORD_EMB.schema).write.parquet(table_location(workdir, "word_emb"))
     keep = {r.table_name: r.row_count for r in reset_tables(spark, workdir, "keep").collect()}

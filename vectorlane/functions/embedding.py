@@ -249,8 +249,9 @@ def embedding_udf(embedder) -> Callable[[Column], Column]:
 
 
 def _spread(df: DataFrame, embedder) -> DataFrame:
-    limit = getattr(embedder, "max_parallel_tasks", None)
-    return df.repartition(int(limit)) if limit else df
+    """Deal the rows out evenly: small inputs arrive in few partitions, and embedding costs far more than moving texts."""
+    tasks = getattr(embedder, "max_parallel_tasks", None) or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return df.repartition(int(tasks))
 
 
 def embed_column(df: DataFrame, text_col: str, out_col: str, embedder) -> DataFrame:

@@ -6,15 +6,11 @@ rows with NumPy (a BLAS screen followed by an exact recomputation of the
 survivors), and a window over the query key merges those partial lists into
 the final ranking.  Only ``k`` rows per query per partition cross the shuffle.
 
-Query vectors reach the partitions in one of two ways:
-
-* up to ``max_query_rows`` queries (and ``max_query_bytes``) are collected
-  once and broadcast to every index partition; scan partitions
-  are folded into a few tasks per core, so the merge shuffle carries
-  ``k x queries x tasks`` rows however many files the index has;
-* beyond that, queries and index are split into blocks and each pair of
-  blocks meets in one co-grouped task, so no task ever holds more than one
-  block of each side.
+The queries are computed once, stored, and broadcast in blocks of bounded size;
+each block takes one pass over the index and its result is stored before the
+next block is sent.  A task keeps a running top ``k`` per query, so what it holds
+does not grow with the rows it reads, and skips rows beyond the ``k``-th distance
+found so far.
 
 Ordering follows SQL: distance ascending with NULL distances (NULL vectors)
 last, then the index key ascending.  Distances are summed left to right in
@@ -34,7 +30,6 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 DEFAULT_MAX_QUERY_ROWS = 20_000
 DEFAULT_MAX_QUERY_BYTES = 256 * 1024 * 1024
-DEFAULT_BLOCK_ROWS = 20_000
 _QUERY_CHUNK = 256
 
 
@@ -102,7 +97,11 @@ class _PartialTopK:
         self.key = key
         self.space = space
         self.keep_vector = keep_vector
-        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]] = []
+        self.parts: list[tuple[np.ndarray, np.ndarray, pa.Table]] = []
+        self.held = 0
+        self.most = 2 * int(np.maximum(queries.k, 0).sum()) + 1000
+        # Distance of each query's k-th row so far.
+        self.bound = np.full(len(queries.k), np.inf)
 
     def add(self, batch: pa.RecordBatch, vector: str) -> None:
         if batch.num_rows == 0 or len(self.q.keys) == 0:
@@ -128,6 +127,10 @@ class _PartialTopK:
         # and every row that could be among the k nearest is rescored exactly in double.
         gamma = 2.0 * (X.shape[1] + 8) * 2.0**-24
         pos_keys = [keys[p] for p in positions]
+        rows_of_key: dict = {}
+        if q.exclude_same_key:
+            for place, key in enumerate(pos_keys):
+                rows_of_key.setdefault(key, []).append(place)
         out_q, out_row, out_dst = [], [], []
         for start in range(0, len(query_rows), _QUERY_CHUNK):
             chunk = query_rows[start : start + _QUERY_CHUNK]
@@ -141,20 +144,18 @@ class _PartialTopK:
                 if len(positions):
                     a = approx[pos]
                     if q.exclude_same_key:
-                        same = np.fromiter((pk == q.keys[i] for pk in pos_keys), dtype=bool, count=len(pos_keys))
-                        if same.any():
-                            a = np.where(same, np.inf, a)
+                        a[rows_of_key.get(q.keys[i], [])] = np.inf
                     available = int(np.isfinite(a).sum())
                     take = min(kq, available)
                     if take > 0:
-                        kth = np.partition(a, take - 1)[take - 1]
+                        kth = min(np.partition(a, take - 1)[take - 1], self.bound[i] ** 2)
                         err = gamma * (math.sqrt(max(q.norm2[i], 0.0)) + xnorm) ** 2
                         cand = np.nonzero(a <= kth + 2.0 * err)[0]
                         diff = X[cand].astype(np.float64) - q.matrix[i]
                         exact = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1])
                         order = sorted(range(len(cand)), key=lambda j: (exact[j], _sort_key(pos_keys[cand[j]])))[:take]
-                        chosen = [(int(positions[cand[j]]), float(exact[j])) for j in order]
-                if len(chosen) < kq and null_rows:
+                        chosen = [(int(positions[cand[j]]), float(exact[j])) for j in order if exact[j] <= self.bound[i]]
+                if len(chosen) < kq and null_rows and np.isinf(self.bound[i]):
                     for r in null_rows:
                         if len(chosen) >= kq:
                             break
@@ -169,16 +170,17 @@ class _PartialTopK:
             rows = np.asarray(out_row, dtype=np.int64)
             # Keep only the columns the result needs; the vectors are large.
             kept = batch if self.keep_vector else batch.drop_columns([vector])
-            self.parts.append(
-                (np.asarray(out_q, dtype=np.int64), np.asarray(out_dst, dtype=np.float64), rows, kept.take(pa.array(rows)))
-            )
-
-    def result(self, out_schema: pa.Schema, qkey_name: str, qkey_source: str) -> Iterator[pa.RecordBatch]:
-        if not self.parts:
-            return
+            picked = pa.Table.from_batches([kept.take(pa.array(rows))])
+            self.parts.append((np.asarray(out_q, dtype=np.int64), np.asarray(out_dst, dtype=np.float64), picked))
+            self.held += len(rows)
+            if self.held > self.most:
+                self._keep_best()
+
+    def _keep_best(self) -> None:
+        """Reduce the rows held to the best ``k`` of each query."""
         qi = np.concatenate([p[0] for p in self.parts])
         dst = np.concatenate([p[1] for p in self.parts])
-        rows = pa.concat_tables([pa.Table.from_batches([p[3]]) for p in self.parts])
+        rows = pa.concat_tables([p[2] for p in self.parts])
         keys = rows.column(self.key).to_pylist()
         order = sorted(
             range(len(qi)), key=lambda j: (qi[j], math.isnan(dst[j]), 0.0 if math.isnan(dst[j]) else dst[j], _sort_key(keys[j]))
@@ -190,18 +192,26 @@ class _PartialTopK:
             if seen < self.q.k[qi[j]]:
                 keep.append(j)
                 seen += 1
-        take = pa.array(np.asarray(keep, dtype=np.int64))
-        picked = rows.take(take)
-        qpick = pa.array(qi[keep])
+                if seen == self.q.k[qi[j]] and not math.isnan(dst[j]):
+                    self.bound[qi[j]] = dst[j]
+        keep = np.asarray(keep, dtype=np.int64)
+        self.parts = [(qi[keep], dst[keep], rows.take(pa.array(keep)))]
+        self.held = len(keep)
+
+    def result(self, out_schema: pa.Schema, qkey_name: str, qkey_source: str) -> Iterator[pa.RecordBatch]:
+        if not self.parts:
+            return
+        self._keep_best()
+        qi, dst, picked = self.parts[0]
+        qpick = pa.array(qi)
         columns = {}
         for field in out_schema:
             if field.name == qkey_name:
                 columns[field.name] = self.q.table.column(qkey_source).take(qpick)
             elif field.name == "_k":
-                columns[field.name] = pa.array(self.q.k[qi[keep]], type=pa.int64())
+                columns[field.name] = pa.array(self.q.k[qi], type=pa.int64())
             elif field.name == "dst":
-                d = dst[keep]
-                columns[field.name] = pa.array(d, type=pa.float64(), mask=np.isnan(d))
+                columns[field.name] = pa.array(dst, type=pa.float64(), mask=np.isnan(dst))
             else:
                 columns[field.name] = picked.column(field.name)
         table = pa.table({name: col.cast(out_schema.field(name).type) for name, col in columns.items()})
@@ -232,8 +242,6 @@ def nearest_neighbours(
     space: str | None = None,
     max_query_rows: int = DEFAULT_MAX_QUERY_ROWS,
     max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    tasks_per_core: int = 4,
 ) -> DataFrame:
     """The ``k`` index rows nearest to each query vector, with their rank and distance.
 
@@ -249,7 +257,7 @@ def nearest_neighbours(
     indexes answers every query against its own index; results are ranked
     per query and space, and the space column is returned.
     """
-    from vectorlane.session import ship_library
+    from vectorlane.session import materialize, ship_library
 
     ship_library(index.sparkSession)
     qname = query_key_alias or query_key
@@ -275,15 +283,7 @@ def nearest_neighbours(
     arrow_out = _arrow_schema(out_schema)
     k_col = "_qk" if k_column is not None else None
 
-    collected = qdf.limit(max_query_rows + 1).toArrow()
-    if collected.num_rows <= max_query_rows and collected.nbytes <= max_query_bytes:
-        sc = index.sparkSession.sparkContext
-        shared = sc.broadcast(collected)
-        # Every scoring task emits k rows per query, so the merge shuffle grows
-        # with the number of tasks.  Fold small scan partitions together (a
-        # narrow coalesce, no shuffle) while keeping every core busy.
-        idx = idx.coalesce(max(1, tasks_per_core * sc.defaultParallelism))
-
+    def scorer(shared):
         def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             qs = _QuerySet(shared.value, "_qkey", "_qvec", k_col, k, exclude_same_key, space)
             acc = _PartialTopK(qs, index_key, space, keep_vector)
@@ -291,12 +291,21 @@ def nearest_neighbours(
                 acc.add(b, index_vector)
             yield from acc.result(arrow_out, qname, "_qkey")
 
-        partial = idx.mapInArrow(score_partition, out_schema)
-    else:
-        partial = _blocked(
-            idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space,
-            keep_vector,
-        )
+        return score_partition
+
+    qdf = materialize(qdf)
+    size = qdf.agg(F.count("*").alias("rows"), F.sum(F.size("_qvec") * 8).alias("bytes")).first()
+    blocks = max(1, math.ceil(size["rows"] / max_query_rows), math.ceil((size["bytes"] or 0) / max_query_bytes))
+    # The vector takes part in the hash, so that queries of one key are spread as well.
+    block = F.pmod(F.xxhash64("_qkey", "_qvec"), F.lit(blocks))
+    partial = None
+    for number in range(blocks):
+        shared = index.sparkSession.sparkContext.broadcast(qdf.where(block == number).toArrow())
+        found = idx.mapInArrow(scorer(shared), out_schema)
+        if blocks > 1:
+            found = materialize(found)
+            shared.unpersist()
+        partial = found if partial is None else partial.unionByName(found)
 
     order = Window.partitionBy(qname, *([space] if space else [])).orderBy(F.asc_nulls_last("dst"), F.asc(index_key))
     ranked = partial.withColumn("rank", F.row_number().over(order))
@@ -306,42 +315,3 @@ def nearest_neighbours(
         ranked = ranked.where(F.col("rank") <= F.col("_k"))
     cols = [qname, *([space] if space else []), "rank", index_key, *extra, "dst"] + ([index_vector] if keep_vector else [])
     return ranked.select(*cols)
-
-
-def _blocked(
-    idx, qdf, index_key, index_vector, k_col, k, exclude_same_key, out_schema, arrow_out, qname, block_rows, space, keep_vector
-):
-    """Block nested-loop scoring for query sets too large to broadcast."""
-    from vectorlane.session import materialize
-
-    qdf = materialize(qdf)
-    n_index = idx.count()
-    n_query = qdf.count()
-    ib = max(1, math.ceil(n_index / block_rows))
-    qb = max(1, math.ceil(n_query / block_rows))
-    # Blocks come from the row's content, so a recomputed task puts every row in the same block again.
-    idx_b = idx.withColumn(
-        "_ib", F.pmod(F.xxhash64(F.col(index_key), F.col(index_vector)), F.lit(ib))
-    ).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    q_b = qdf.withColumn("_qb", F.pmod(F.xxhash64("_qkey"), F.lit(qb))).withColumn(
-        "_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))
-    )
-
-    def score_block(index_part: pa.Table, query_part: pa.Table) -> Iterator[pa.RecordBatch]:
-        if index_part.num_rows == 0 or query_part.num_rows == 0:
-            return
-        qs = _QuerySet(query_part, "_qkey", "_qvec", k_col, k, exclude_same_key, space)
-        acc = _PartialTopK(qs, index_key, space, keep_vector)
-        for b in index_part.to_batches():
-            acc.add(b, index_vector)
-        yield from acc.result(arrow_out, qname, "_qkey")
-
-    def score_block_table(index_part: pa.Table, query_part: pa.Table) -> pa.Table:
-        batches = list(score_block(index_part, query_part))
-        return pa.Table.from_batches(batches, schema=arrow_out)
-
-    return (
-        idx_b.groupBy("_qb", "_ib")
-        .cogroup(q_b.groupBy("_qb", "_ib"))
-        .applyInArrow(score_block_table, out_schema)
-    )

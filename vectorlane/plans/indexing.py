@@ -99,10 +99,9 @@ def load_definitions(
     embedder = embedder or default_embedder()
     claim_embedder(spark, index_path, DEFINITION_EMB, embedder)
     new = pending_definitions(dictionary, _stored(spark, index_path, DEFINITION_EMB))
-    rows = tag_language(embed_columns(new, {"embedding": "prompt"}, embedder), "en").select(
-        F.col("stored_word").alias("word"), "language", "embedding"
-    )
-    return commit_rows(rows, index_path, DEFINITION_EMB, chunk_rows=chunk_rows, on_chunk_committed=on_chunk_committed)
+    rows = tag_language(new, "en").select(F.col("stored_word").alias("word"), "language", "prompt")
+    embed = lambda part: embed_columns(part, {"embedding": "prompt"}, embedder)
+    return commit_rows(rows, index_path, DEFINITION_EMB, embed, chunk_rows=chunk_rows, on_chunk_committed=on_chunk_committed)
 
 
 def load_words(spark: SparkSession, lexicon: DataFrame, index_path: str, embedder=None) -> int:
@@ -110,10 +109,8 @@ def load_words(spark: SparkSession, lexicon: DataFrame, index_path: str, embedde
     embedder = embedder or default_embedder()
     claim_embedder(spark, index_path, WORD_EMB, embedder)
     new = pending_words(lexicon, _stored(spark, index_path, WORD_EMB))
-    rows = tag_language(embed_columns(new, {"embedding": "prompt"}, embedder), "fr").select(
-        F.col("stored_word").alias("word"), "language", "embedding"
-    )
-    return commit_rows(rows, index_path, WORD_EMB)
+    rows = tag_language(new, "fr").select(F.col("stored_word").alias("word"), "language", "prompt")
+    return commit_rows(rows, index_path, WORD_EMB, lambda part: embed_columns(part, {"embedding": "prompt"}, embedder))
 
 
 def load_articles(spark: SparkSession, articles: DataFrame, index_path: str, embedder=None) -> int:
@@ -121,8 +118,7 @@ def load_articles(spark: SparkSession, articles: DataFrame, index_path: str, emb
     embedder = embedder or default_embedder()
     claim_embedder(spark, index_path, ARTICLE_EMB, embedder)
     new = pending_articles(articles, _stored(spark, index_path, ARTICLE_EMB))
-    rows = embed_columns(new, {"embedding": "prompt"}, embedder).select("pageid", "embedding")
-    return commit_rows(rows, index_path, ARTICLE_EMB)
+    return commit_rows(new, index_path, ARTICLE_EMB, lambda part: embed_columns(part, {"embedding": "prompt"}, embedder))
 
 
 def load_cards(
@@ -138,11 +134,9 @@ def load_cards(
     claim_embedder(spark, index_path, CARD_EMB, embedder)
     stored = _stored(spark, index_path, CARD_EMB)
     new = pending_cards(cards, stored)
-    rows = embed_columns(new, {"base_embedding": "base_prompt", "full_embedding": "full_prompt"}, embedder).select(
-        "uuid", "name", "base_embedding", "full_embedding"
-    )
+    prompts = {"base_embedding": "base_prompt", "full_embedding": "full_prompt"}
     return commit_rows(
-        rows, index_path, CARD_EMB, strict_key=True, stored=stored, chunk_rows=chunk_rows,
+        new, index_path, CARD_EMB, lambda part: embed_columns(part, prompts, embedder), strict_key=True, stored=stored, chunk_rows=chunk_rows,
         on_chunk_committed=on_chunk_committed,
     )
 
