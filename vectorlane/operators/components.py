@@ -1,11 +1,12 @@
 """Connected components of an edge list, by iterated minimum-label propagation.
 
-Every node starts labelled with itself.  Each round, a node takes the
-smallest label among itself and its neighbours, then jumps to the label of
-its label (pointer jumping), which shortens long chains geometrically.  The
-labels are checkpointed every round so the lineage stays short, and the loop
-stops when a round changes no label.  The result labels each node with the
-smallest node of its component.
+Every node starts labelled with the smallest node among itself and its
+neighbours.  Each round, a node takes the smallest label among its neighbours'
+and the label of its own label (pointer jumping), which shortens long chains
+geometrically.  Both come from one join and one aggregation.  The labels are
+checkpointed every round so the lineage stays short, and the loop stops when a
+round changes no label.  The result labels each node with the smallest node of
+its component.
 """
 
 from __future__ import annotations
@@ -23,15 +24,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     )
     while True:
-        offered = links.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        stepped = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        # A label is never larger than its node, so a node's own row already offers the label it has or a smaller one.
+        asked = links.select("a", "b", F.lit(None).cast(labels.schema["label"].dataType).alias("old")).unionByName(
+            labels.select(F.col("node").alias("a"), F.col("label").alias("b"), F.col("label").alias("old"))
         )
-        jumped = stepped.alias("s").join(
-            stepped.select(F.col("node").alias("_l"), F.col("label").alias("_ll")), F.col("s.label") == F.col("_l"), "left"
-        ).select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        offered = asked.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        stepped = materialize(offered.withColumnRenamed("a", "node"))
+        labels = stepped.select("node", "label")
+        if stepped.where("label <> old").isEmpty():
             return labels.withColumnRenamed("label", "component")
