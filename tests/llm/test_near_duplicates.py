@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from vectorlane.llm import near_duplicates as near
 
 
@@ -57,6 +59,15 @@ def test_clusters_of_many_chunks_lose_no_link(spark, monkeypatch):
     assert found == all_pairs(rows, 4)
 
 
+def test_documents_of_other_chunks_connect_two_groups():
+    # Made-up texts: 2 and 3 are alike; 3 is also like 1, which is asked first and must not hide the other link.
+    words = [str(i) for i in range(100)]
+    texts = [" ".join(words), " ".join(words[16:] + ["x"] * 4), " ".join(words[8:] + ["x"] * 3)]
+    rows = {"id": [1, 2, 3], "root": [1, 2, 3], "asks": [True, True, False], "seeks": [False, False, True], "text": [t.encode() for t in texts]}
+    links = near.link_chunk(1, 80)(pa.table(rows))
+    assert sorted(map(sorted, zip(*links.to_pydict().values()))) in ([[1, 2], [1, 3]], [[1, 3], [2, 3]])
+
+
 def test_odd_rows_and_kept_columns(spark):
     long = "some words that make up a text of more than a few words in all"
     rows = [(3, long, "a"), (3, long, "b"), (5, long.upper(), "c"), (None, long, "d"), (7, None, "e"), (8, None, "f")]

@@ -9,9 +9,9 @@ sets; what the result reports are components of confirmed links.
 
 Copies with equal sets collapse to one representative before the tables.
 Documents that share table keys form a cluster, and clusters are compared in
-chunks of bounded size around the cluster's first document.  A document is
-compared further only until it is connected, so a large group of copies costs
-about one comparison each, and never all pairs.
+chunks of bounded size around the cluster's first document.  Documents that are
+connected already are not compared again, so a large group of copies costs about
+one comparison each, and never all pairs.
 
 NULL and empty texts, or texts without words, have an empty set and are linked
 with nothing.  Rows without an id are kept and not compared.  Rows that repeat
@@ -37,6 +37,8 @@ TABLES, ROWS = 12, 3
 #: Documents of a cluster that one task compares.
 CHUNK = 500
 
+LINKS = "src long, dst long"
+
 
 def sketch_batches(shingle_words: int):
     """A function that turns (id, text) batches into set sizes, set fingerprints and minhash groups."""
@@ -73,41 +75,45 @@ def sketch_batches(shingle_words: int):
     return run
 
 
+def overlaps(x: np.ndarray, others: list[np.ndarray], share: int) -> np.ndarray:
+    """Which of the other sets share at least ``share`` per cent of the union with ``x``."""
+    lengths = np.array([len(other) for other in others])
+    values = np.concatenate(others)
+    spot = np.minimum(np.searchsorted(x, values), len(x) - 1)
+    common = np.add.reduceat((x[spot] == values).astype(np.int64), np.cumsum(lengths) - lengths)
+    return 100 * common >= share * (lengths + len(x) - common)
+
+
 def link_chunk(shingle_words: int, share: int):
-    """A function that links the documents of one chunk: rows (id, known, text) give links (src, dst).
+    """A function that connects rows (id, root, asks, seeks, text) and returns links (src, dst) between their roots.
 
-    The search spreads from the documents known to be connected; what it has
-    reached is not compared again.  Documents it can't reach start searches of
-    their own.
+    Rows of one root are connected already.  Each row that asks meets those that
+    seek and are not connected to it yet, so no link between two groups is
+    missed.  What it reaches is asked next: a group of copies is joined by its
+    first rows, and the others find nothing left to compare.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        order = np.lexsort((table["id"].to_numpy(), ~table["known"].to_numpy(zero_copy_only=False)))
-        ids = table["id"].to_numpy()[order]
-        known = table["known"].to_numpy(zero_copy_only=False)[order]
-        texts = table["text"]
-        sets = [shingle_set(texts[int(i)].as_py(), shingle_words) for i in order]
+        ids, root = table["id"].to_numpy(), table["root"].to_numpy().copy()
+        asks, seeks = (table[name].to_numpy(zero_copy_only=False) for name in ("asks", "seeks"))
+        sets = [shingle_set(text.as_py(), shingle_words) for text in table["text"]]
         size = np.array([len(s) for s in sets])
-        flat, begins = np.concatenate(sets), np.cumsum(size) - size
-        open_rows = np.flatnonzero(~known)
-        waiting, links = [int(i) for i in np.flatnonzero(known)], []
-        while len(open_rows):
-            if not waiting:
-                waiting, open_rows = [int(open_rows[0])], open_rows[1:]
-                continue
+        order = np.lexsort((ids, root))[::-1]
+        links, waiting, asked = [], list(order[asks[order]]), np.zeros(len(ids), bool)
+        while waiting:
             x = waiting.pop()
-            near = open_rows[(100 * size[open_rows] >= share * size[x]) & (100 * size[x] >= share * size[open_rows])]
+            if asked[x]:
+                continue
+            asked[x] = True
+            alike = (100 * size >= share * size[x]) & (100 * size[x] >= share * size)
+            near = np.flatnonzero(seeks & ~asked & (root != root[x]) & alike)
             if not len(near):
                 continue
-            lengths = size[near]
-            ends = np.cumsum(lengths)
-            values = flat[np.repeat(begins[near] - (ends - lengths), lengths) + np.arange(ends[-1])]
-            spot = np.minimum(np.searchsorted(sets[x], values), size[x] - 1)
-            common = np.add.reduceat((sets[x][spot] == values).astype(np.int64), ends - lengths)
-            found = near[100 * common >= share * (lengths + size[x] - common)]
-            links += [(ids[x], ids[y]) for y in found]
-            waiting += [int(y) for y in found]
-            open_rows = np.setdiff1d(open_rows, found, assume_unique=True)
+            found = near[overlaps(sets[x], [sets[y] for y in near], share)]
+            joined = np.unique(root[found])
+            links += [(root[x], other) for other in joined]
+            root[np.isin(root, joined)] = root[x]
+            waiting += list(found[asks[found]])
         src, dst = zip(*links) if links else ((), ())
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
@@ -165,13 +171,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     link = link_chunk(shingle_words, share)
     head = F.col("id") == F.col("cluster")
     everywhere = F.when(head, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("chunk"))
-    first = stage(
-        members.select("id", head.alias("known"), "text", "cluster", F.explode(everywhere).alias("chunk"))
+    links = stage(
+        members.select("id", F.col("id").alias("root"), F.lit(True).alias("asks"), F.lit(True).alias("seeks"), "text", "cluster", F.explode(everywhere).alias("chunk"))
         .groupBy("cluster", "chunk")
-        .applyInArrow(lambda t: link(t), "src long, dst long"),
+        .applyInArrow(lambda t: link(t), LINKS),
         "links",
     )
-    links = first.unionByName(rest_of_large_clusters(members, first, link))
+    large = members.where("chunks > 1")
+    if not large.isEmpty():
+        links = links.unionByName(links_between_chunks(large, links, link))
     same_set = usable.join(heads.select(*same, F.col("id").alias("src")), same).select("src", F.col("id").alias("dst")).where("src <> dst")
     groups = connected_components(links.unionByName(same_set))
     return sketches.select("id", "n_shingles").join(
@@ -179,22 +187,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     ).withColumn("component", F.coalesce("component", "id"))
 
 
-def rest_of_large_clusters(members: DataFrame, links: DataFrame, link) -> DataFrame:
-    """Links between chunks, for documents that their own chunk could not connect to the cluster's first one."""
-    large = members.where("chunks > 1")
-    joined = connected_components(links).select(F.col("node").alias("id"), "component")
-    marked = large.join(joined, "id", "left").withColumn("known", F.coalesce("component", "id") == F.col("cluster"))
-    open_rows = marked.where("NOT known")
-    blocks = stage(
-        open_rows.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("blocks")), "open-blocks"
-    )
+def links_between_chunks(members: DataFrame, links: DataFrame, link) -> DataFrame:
+    """Links between chunks of a cluster, for documents that their own chunk could not connect to the cluster's first one."""
+    joined = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("root"))
+    marked = members.join(joined, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    open_rows = F.col("root") != F.col("cluster")
+    blocks = stage(marked.where(open_rows).groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("blocks")), "open-blocks")
     both = marked.join(blocks, "cluster")
     block = F.pmod(F.xxhash64("id", F.lit("open")), F.col("blocks")).cast("int")
     every_block, every_chunk = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("blocks", "chunks"))
-    # Open documents meet every chunk; an open document is also among the rows of its own chunk.
-    seeking = both.where("NOT known").select("id", F.lit(False).alias("known"), "text", "cluster", block.alias("block"), F.explode(every_chunk).alias("chunk"))
-    settled = both.select("id", F.lit(True).alias("known"), "text", "cluster", F.explode(every_block).alias("block"), "chunk")
-    return seeking.unionByName(settled).groupBy("cluster", "block", "chunk").applyInArrow(lambda t: link(t), "src long, dst long")
+    # All rows of a chunk, open ones included, ask each block of open documents.
+    role = lambda asks: (F.lit(asks).alias("asks"), F.lit(not asks).alias("seeks"))
+    seekers = both.where(open_rows).select("id", "root", *role(False), "text", "cluster", block.alias("block"), F.explode(every_chunk).alias("chunk"))
+    asking = both.select("id", "root", *role(True), "text", "cluster", F.explode(every_block).alias("block"), "chunk")
+    return seekers.unionByName(asking).groupBy("cluster", "block", "chunk").applyInArrow(lambda t: link(t), LINKS)
 
 
 def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, share: int = 80) -> DataFrame:
