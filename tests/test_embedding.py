@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from vectorlane.functions.embedding import HashingTrigramEmbedder, RemoteEmbedder, embed_column
+from vectorlane.functions.embedding import HashingTrigramEmbedder, RemoteEmbedder, SentenceModelEmbedder, embed_column
 
 
 def brute_force(text, dim):
@@ -119,3 +119,29 @@ def test_sql_form_of_the_embedder_matches():
             np.testing.assert_array_equal(np.asarray(vec, dtype=np.float32), model.embed_one(text))
 
     check()
+
+
+def test_local_model_reads_texts_longer_than_its_window(tmp_path, monkeypatch):
+    # A made-up model: the vector of a token marks its id, so a text's vector counts its tokens.
+    import onnxruntime
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    class CountingModel:
+        def __init__(self, path):
+            pass
+
+        def run(self, names, inputs):
+            assert inputs["input_ids"].shape[0] <= 2 and inputs["input_ids"].shape[1] <= 3
+            return [np.eye(4, dtype=np.float32)[inputs["input_ids"]]]
+
+    monkeypatch.setattr(onnxruntime, "InferenceSession", CountingModel)
+    tokenizer = Tokenizer(models.WordLevel({"a": 0, "b": 1, "c": 2, "d": 3}, unk_token="a"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "words.json"))
+    embedder = SentenceModelEmbedder("model", str(tmp_path / "words.json"), dim=4, max_tokens=3, batch_size=2)
+    texts = ["a b c d d d d d", None, "", "b", "c c a"]
+    counts = np.array([[1, 1, 1, 5], [0, 0, 0, 0], [0, 1, 0, 0], [1, 0, 2, 0]])
+    found = embedder.embed(texts)
+    assert found[1] is None
+    expected = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+    np.testing.assert_allclose([v for v in found if v is not None], expected, rtol=1e-6)

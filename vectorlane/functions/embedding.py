@@ -19,6 +19,7 @@ Two embedders are provided:
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import os
 import re
@@ -177,7 +178,8 @@ class SentenceModelEmbedder:
     Loads an ONNX export of the model with its tokenizer once per Python
     worker.  ``model_path`` and ``tokenizer_path`` must be visible on every
     executor; the model's output is mean-pooled over tokens and scaled to unit
-    length.
+    length.  A text of more than ``max_tokens`` tokens is read in consecutive
+    windows, and the mean is taken over the tokens of all of them.
     """
 
     def __init__(self, model_path: str, tokenizer_path: str, dim: int = 1024, max_tokens: int = 8192, batch_size: int = 16):
@@ -203,27 +205,36 @@ class SentenceModelEmbedder:
 
             self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
             self._tokenizer.enable_truncation(self.max_tokens)
-            self._tokenizer.enable_padding()
+            self._tokenizer.no_padding()
             self._session = onnxruntime.InferenceSession(self.model_path)
 
     def embed(self, texts: Sequence[str | None]) -> list[np.ndarray | None]:
         self._load()
         out: list[np.ndarray | None] = [None] * len(texts)
-        present = [i for i, t in enumerate(texts) if t is not None]
-        for start in range(0, len(present), self.batch_size):
-            chunk = present[start : start + self.batch_size]
-            encodings = self._tokenizer.encode_batch([texts[i] for i in chunk])
-            ids = np.array([e.ids for e in encodings], dtype=np.int64)
-            mask = np.array([e.attention_mask for e in encodings], dtype=np.int64)
+        for i, text in enumerate(texts):
+            if text is not None:
+                out[i] = np.zeros(self.dim)
+        windows = self._windows(texts)
+        while batch := list(itertools.islice(windows, self.batch_size)):
+            longest = max(len(ids) for _, ids in batch)
+            ids, mask = np.zeros((2, len(batch), longest), dtype=np.int64)
+            for row, (_, tokens) in enumerate(batch):
+                ids[row, : len(tokens)] = tokens
+                mask[row, : len(tokens)] = 1
             hidden = self._session.run(None, {"input_ids": ids, "attention_mask": mask})[0]
-            pooled = (hidden * mask[:, :, None]).sum(axis=1) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-            norms = np.linalg.norm(pooled, axis=1, keepdims=True)
-            pooled = pooled / np.where(norms > 0, norms, 1.0)
-            for i, v in zip(chunk, pooled.astype(np.float32)):
-                if v.shape != (self.dim,):
-                    raise ValueError(f"model returned a vector of length {v.shape[0]}, expected {self.dim}")
-                out[i] = v
-        return out
+            if hidden.shape[2] != self.dim:
+                raise ValueError(f"model returned a vector of length {hidden.shape[2]}, expected {self.dim}")
+            for (i, _), total in zip(batch, (hidden * mask[:, :, None]).sum(axis=1)):
+                out[i] += total
+        # The mean and the sum over tokens point the same way, so scaling to unit length makes them equal.
+        return [None if v is None else (v / (np.linalg.norm(v) or 1.0)).astype(np.float32) for v in out]
+
+    def _windows(self, texts: Sequence[str | None]) -> Iterator[tuple[int, list[int]]]:
+        """``(number of the text, token ids)`` of each window of each text."""
+        for i, text in enumerate(texts):
+            if text is not None:
+                first = self._tokenizer.encode(text)
+                yield from ((i, window.ids) for window in (first, *first.overflowing) if window.ids)
 
 
 def default_embedder(dim: int = 1024) -> HashingTrigramEmbedder:
