@@ -77,7 +77,9 @@ def test_kmeans_matches_numpy(spark):
     df = spark.createDataFrame(rows, "uuid string, v array<float>")
     X = np.array([r[1] for r in rows], dtype=np.float64)
     assign, dist = lloyd(X, X[:4].copy())
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     got = {r.uuid: (r.cluster, r.dst) for r in kmeans(df, "uuid", "v", k=4)[0].collect()}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
     for i, (key, _) in enumerate(rows):
         assert got[key][0] == assign[i]
         assert abs(got[key][1] - dist[i]) < 1e-9

@@ -54,6 +54,13 @@ def _nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, dist
 
 
+def _add_up(parts: pa.Table) -> pa.Table:
+    """One row for a cluster: the sums over what each partition reports of it."""
+    totals = parts["totals"].combine_chunks().flatten().to_numpy().reshape(parts.num_rows, -1).sum(axis=0)
+    n, changed = (pa.array([parts[name].to_numpy().sum()], pa.int64()) for name in ("n", "changed"))
+    return pa.table([parts["cluster"].combine_chunks()[:1], n, pa.array([totals], pa.list_(pa.float64())), changed], ["cluster", "n", "totals", "changed"])
+
+
 def kmeans(
     points: DataFrame, key: str, vector: str, k: int = 16, max_steps: int = 20, initial: np.ndarray | None = None
 ) -> tuple[DataFrame, np.ndarray]:
@@ -73,6 +80,7 @@ def kmeans(
     if initial is None:
         seeds = data.orderBy(key).limit(k).collect()
         if not seeds:
+            data.unpersist()
             empty = T.StructType([T.StructField(key, data.schema[key].dataType), T.StructField("cluster", T.IntegerType()), T.StructField("dst", T.DoubleType())])
             return spark.createDataFrame([], empty), np.zeros((0, 0))
         centroids = np.array([np.asarray(r[vector], dtype=np.float64) for r in seeds])
@@ -84,8 +92,7 @@ def kmeans(
         [
             T.StructField("cluster", T.IntegerType()),
             T.StructField("n", T.LongType()),
-            T.StructField("pos", T.IntegerType()),
-            T.StructField("total", T.DoubleType()),
+            T.StructField("totals", T.ArrayType(T.DoubleType())),
             T.StructField("changed", T.LongType()),
         ]
     )
@@ -109,36 +116,33 @@ def kmeans(
                     changed += int((_nearest(X, before)[0] != assign).sum())
                 np.add.at(sums, assign, X)
                 counts += np.bincount(assign, minlength=kc)
-            clusters = np.repeat(np.arange(kc, dtype=np.int32), d)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(clusters, pa.int32()),
-                    pa.array(np.repeat(counts, d), pa.int64()),
-                    pa.array(np.tile(np.arange(d, dtype=np.int32), kc), pa.int32()),
-                    pa.array(sums.reshape(-1), pa.float64()),
-                    pa.array(np.full(kc * d, changed, dtype=np.int64), pa.int64()),
+                    pa.array(np.arange(kc, dtype=np.int32)),
+                    pa.array(counts),
+                    pa.array(list(sums), pa.list_(pa.float64())),
+                    pa.array(np.full(kc, changed, dtype=np.int64)),
                 ],
                 schema=arrow_part,
             )
 
         partials = data.mapInArrow(partial_sums, part_schema)
-        totals = partials.groupBy("cluster", "pos").agg(
-            F.sum("total").alias("total"), F.sum("n").alias("n"), F.sum("changed").alias("changed")
-        )
-        rows = totals.collect()
+        rows = partials.groupBy("cluster").applyInArrow(_add_up, part_schema).collect()
         # Every partition reports its count of changed assignments on each of its rows.
-        changes = sum(r["changed"] for r in rows if r["cluster"] == 0 and r["pos"] == 0)
+        changes = sum(r["changed"] for r in rows if r["cluster"] == 0)
         new = centroids.copy()
         sums = np.zeros_like(centroids)
         counts = np.zeros(n_clusters, dtype=np.int64)
         for r in rows:
-            sums[r["cluster"], r["pos"]] = r["total"]
+            sums[r["cluster"]] = r["totals"]
             counts[r["cluster"]] = r["n"]
         filled = counts > 0
         new[filled] = sums[filled] / counts[filled, None]
         if previous is not None and changes == 0:
             break
         previous, centroids = centroids, new
+    # The last pass reads the points from their source, so that nothing stays cached after the caller is done.
+    data.unpersist()
     final = spark.sparkContext.broadcast(centroids)
     out_schema = T.StructType(
         [T.StructField(key, data.schema[key].dataType), T.StructField("cluster", T.IntegerType()), T.StructField("dst", T.DoubleType())]
