@@ -53,3 +53,12 @@ def test_clean_documents_stay_with_all_columns(spark):
     assert kept.columns == docs.columns and sorted(r.found for r in kept.collect()) == [2, 3, 4]
     assert decontaminate.drop_leaked(docs, bench.limit(0)).count() == 4
     assert decontaminate.drop_leaked(docs.limit(0), bench).count() == 0
+
+
+def test_short_items_alone_do_not_drop_a_document(spark):
+    # Made-up items: a one-word answer and a question of nine words.
+    bench = spark.createDataFrame([(1, "Yes"), (2, "is it so that a b c d e")], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, "She said yes and went home."), (2, "Is it so that a b c d e? Yes."), (3, "yes"), (4, "no")], "doc_id long, text string"
+    )
+    assert sorted(r.doc_id for r in decontaminate.drop_leaked(docs, bench).collect()) == [1, 4]

@@ -127,10 +127,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id") -> DataFrame:
-    """The documents that share no passage with the benchmark, with the columns they came with."""
-    leaks = stage(find_leaks(docs, benchmark, text, item).select("text_key"), "leaks")
-    key = F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    return docs.withColumn("_key", key).join(broadcast_if_small(leaks, 48), F.col("_key") == F.col("text_key"), "left_anti").select(*docs.columns)
+    """The documents that share no passage with the benchmark, with the columns they came with.
+
+    A passage is ``SHARED`` hit words in a row, or a shorter text hit as a whole.
+    An item of fewer words, such as a one-word answer, also stands in clean
+    documents and is no passage by itself; it counts together with hits beside it.
+    """
+    in_a_row = F.exists(F.transform("hits", lambda at, i: F.get("hits", i + SHARED - 1) == at + SHARED - 1), lambda x: F.coalesce(x, F.lit(False)))
+    found = find_leaks(docs, benchmark, text, item).select("text_key", F.size("hits").alias("_n_hit"), in_a_row.alias("_passage"))
+    leaks = stage(found.where(F.col("_passage") | (F.col("_n_hit") < SHARED)), "leaks")
+    marked = docs.withColumns({"_key": F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")), "_n_words": F.regexp_count(text, F.lit(WORD))})
+    leaked = (F.col("_key") == F.col("text_key")) & (F.col("_passage") | (F.col("_n_hit") == F.col("_n_words")))
+    return marked.join(broadcast_if_small(leaks, 64), leaked, "left_anti").select(*docs.columns)
 
 
 def report_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
