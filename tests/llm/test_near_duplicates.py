@@ -68,11 +68,17 @@ def test_documents_of_other_chunks_connect_two_groups():
     assert sorted(map(sorted, zip(*links.to_pydict().values()))) in ([[1, 2], [1, 3]], [[1, 3], [2, 3]])
 
 
+def test_texts_without_words_are_not_compared():
+    rows = {"id": [1, 2], "root": [1, 2], "asks": [True, True], "seeks": [True, True], "text": [b"", b" "]}
+    assert near.link_chunk(1, 80)(pa.table(rows)).num_rows == 0
+
+
 def test_odd_rows_and_kept_columns(spark):
     long = "some words that make up a text of more than a few words in all"
-    rows = [(3, long, "a"), (3, long, "b"), (5, long.upper(), "c"), (None, long, "d"), (7, None, "e"), (8, None, "f")]
+    other = long.replace("text", "page")
+    rows = [(None, long, "d"), (5, long.upper(), "c"), (3, long, "a"), (3, long, "a"), (7, None, "e"), (8, None, "f"), (None, other, "g"), (None, other, "g")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
     kept = near.keep_first_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.id for r in kept.collect()) == ["a", "b", "d", "e", "f"]
+    assert sorted(r.id for r in kept.collect()) == ["a", "e", "f", "g"]
     assert near.keep_first_copies(docs.limit(0)).count() == 0

@@ -14,9 +14,10 @@ connected already are not compared again, so a large group of copies costs about
 one comparison each, and never all pairs.
 
 NULL and empty texts, or texts without words, have an empty set and are linked
-with nothing.  Rows without an id are kept and not compared.  Rows that repeat
-an id count as one document: their links are pooled and they are kept or
-dropped together.  An empty table gives an empty result.
+with nothing.  In the report of groups, rows without an id are not compared, and
+rows that repeat an id count as one document whose links are pooled.  Where
+copies are left out, every row is a document of its own.  An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def link_chunk(shingle_words: int, share: int):
                 continue
             asked[x] = True
             alike = (100 * size >= share * size[x]) & (100 * size[x] >= share * size)
-            near = np.flatnonzero(seeks & ~asked & (root != root[x]) & alike)
+            near = np.flatnonzero(seeks & ~asked & (root != root[x]) & alike & (size > 0))
             if not len(near):
                 continue
             found = near[overlaps(sets[x], [sets[y] for y in near], share)]
@@ -204,10 +205,15 @@ def links_between_chunks(members: DataFrame, links: DataFrame, link) -> DataFram
 
 
 def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, share: int = 80) -> DataFrame:
-    """The documents without near copies of an earlier one, with the columns they came with."""
-    found = near_duplicates(docs, key, text, shingle_words, share)
-    copies = stage(found.where("id <> component").select(F.col("id").alias("_copy")).distinct(), "copies")
-    return docs.join(copies, F.col(key).cast("long") == F.col("_copy"), "left_anti").select(*docs.columns)
+    """One document of each group of near copies, with the columns it came with: the one of the smallest id, if any has one."""
+    # Stored, so that the numbers stay the same whenever they are read.
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = stage(near_duplicates(rows, "_row", text, shingle_words, share).select("id", "component"), "copy-groups")
+    number = F.col(key).cast("long")
+    places = rows.select(F.col("_row").alias("id"), F.struct(number.isNull().alias("none"), number.alias("number"), "_row").alias("place"))
+    firsts = found.join(places, "id").groupBy("component").agg(F.min("place").alias("first")).select(F.col("first._row").alias("id"))
+    copies = stage(found.join(firsts, "id", "left_anti").select(F.col("id").alias("_row")), "copies")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
