@@ -25,6 +25,18 @@ def test_every_copy_but_the_first_goes(spark):
         assert bool(r.removed_spans) == (r.doc_id >= 3)
 
 
+def test_passages_inside_sentences_go_at_any_offset(spark):
+    # Made-up words without stops; the passage of 51 words follows 0 to 39 others.
+    passage = [f"shared{i}" for i in range(51)]
+    own = {i: ([f"before{i}x{j}" for j in range(i)], [f"after{i}x{j}" for j in range(i % 7)]) for i in range(40)}
+    docs = spark.createDataFrame([(i, " ".join(a + passage + b)) for i, (a, b) in own.items()], "doc_id long, text string")
+    for r in spans.remove_repeats(docs).collect():
+        words, (before, after) = r.text.split(), own[r.doc_id]
+        assert [w for w in words if not w.startswith("shared")] == before + after
+        left = [w for w in words if w.startswith("shared")]
+        assert left == passage if r.doc_id == 0 else not set(left) & set(passage[15:-15]), r.doc_id
+
+
 def test_odd_rows(spark):
     passage = " ".join(f"word{i}" for i in range(60)) + "."
     rows = [(2, passage), (2, passage), (None, passage), (None, None), (1, ""), (3, "Short. Text. Here."), (4, "Short. Text. Here.")]
