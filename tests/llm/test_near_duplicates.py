@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from vectorlane.llm import near_duplicates as near
 
@@ -77,8 +78,9 @@ def test_odd_rows_and_kept_columns(spark):
     long = "some words that make up a text of more than a few words in all"
     other = long.replace("text", "page")
     rows = [(None, long, "d"), (5, long.upper(), "c"), (3, long, "a"), (3, long, "a"), (7, None, "e"), (8, None, "f"), (None, other, "g"), (None, other, "g")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string").withColumns({"_row": F.lit("own"), "doc": F.lit("own")})
     kept = near.keep_first_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(r.id for r in kept.collect()) == ["a", "e", "f", "g"]
+    assert {(r._row, r.doc) for r in kept.collect()} == {("own", "own")}
     assert near.keep_first_copies(docs.limit(0)).count() == 0

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -11,6 +12,9 @@ from vectorlane.session import fresh_dir, ship_library
 #: Largest table that is ever sent whole to every executor.
 BROADCAST_BYTES = 32 << 20
 
+#: Most rows of the bit table that :func:`mark_members` sends to every executor, 64 bits each.
+BIT_ROWS = 1 << 20
+
 #: Text handed to a Python worker at once, so that long documents do not pile up in one batch.
 ARROW_BATCH_BYTES = 16 << 20
 
@@ -22,6 +26,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+_RECORDS: list[list[str]] = []
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
@@ -29,10 +36,52 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     not repeat the work before it.
     """
     path = fresh_dir(df.sparkSession, label)
+    if _RECORDS:
+        _RECORDS[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def recorded_stages(folders: list[str]) -> Iterator[None]:
+    """Add the folders that :func:`stage` makes meanwhile to ``folders``, for :func:`drop_stages`."""
+    _RECORDS.append(folders)
+    try:
+        yield
+    finally:
+        _RECORDS.pop()
+
+
+def drop_stages(spark: SparkSession, folders: list[str]) -> None:
+    """Delete staged tables that nothing reads any more, and empty the list."""
+    jvm = spark.sparkContext._jvm
+    while folders:
+        path = jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def wrapped(df: DataFrame, **added: Column) -> DataFrame:
+    """All columns of ``df`` in one struct ``doc``, so that no name clashes with the added ones."""
+    return df.select(F.struct("*").alias("doc"), *[column.alias(name) for name, column in added.items()])
+
+
+def mark_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """Add ``may_be_member``: false only if the staged table ``members`` doesn't hold the row's ``key``.
+
+    A bit for each key's hash goes to every executor, in a table of bounded size.
+    Where few rows have a partner, this spares a join from shuffling the others.
+    """
+    rows = min(BIT_ROWS, 1 << (members.count() // 4).bit_length())
+    digest = F.xxhash64(key)
+    place = digest.bitwiseAND(F.lit(rows - 1))
+    bit = F.shiftrightunsigned(digest, 58).cast("int")
+    one = F.lit(1).cast("long")
+    bits = members.select(place.alias("_place"), F.call_function("shiftleft", one, bit).alias("_bit")).groupBy("_place").agg(F.bit_or("_bit").alias("_bits"))
+    joined = wrapped(df, _place=place, _bit=bit).join(F.broadcast(bits), "_place", "left")
+    found = F.call_function("shiftrightunsigned", F.col("_bits"), F.col("_bit")).bitwiseAND(one) == 1
+    return joined.select("doc.*", F.coalesce(found, F.lit(False)).alias("may_be_member"))
+
+
 def python_ready(df: DataFrame) -> DataFrame:
     """Prepare the session of ``df`` for Python functions of this package on the executors."""
     spark = df.sparkSession

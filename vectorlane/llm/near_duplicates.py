@@ -28,15 +28,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vectorlane.llm.common import python_ready, read_table, stage
+from vectorlane.llm.common import mark_members, python_ready, read_table, stage, wrapped
 from vectorlane.llm.shingles import mixed, shingle_set
 from vectorlane.operators.components import connected_components
 
 #: Size of each collection and minhashes per entry: at 80 % overlap all tables together miss 4 links in 10,000.
 TABLES, ROWS = 12, 3
 
-#: Documents of a cluster that one task compares.
-CHUNK = 500
+#: Documents of a cluster that one task compares, and shingles of theirs on average.
+CHUNK, CHUNK_SHINGLES = 500, 5_000_000
 
 LINKS = "src long, dst long"
 
@@ -163,12 +163,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     near = shared_key_links(stage(table_keys(heads), "table-keys"))
     clusters = stage(connected_components(near).select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
 
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    most = F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") / CHUNK_SHINGLES)
+    sizes = clusters.join(heads, "id").groupBy("cluster").agg(F.ceil(most).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     placed = clusters.join(sizes, "cluster").withColumn("chunk", chunk)
-    # Ids may repeat with different texts; every text of an id takes part.
-    wanted = texts.join(placed, "id")
-    members = stage(wanted, "members")
+    # Ids may repeat with different texts; every text of an id takes part.  Texts outside all clusters are not moved.
+    wanted = mark_members(texts, "id", clusters).where("may_be_member").drop("may_be_member")
+    members = stage(wanted.join(placed, "id"), "members")
     link = link_chunk(shingle_words, share)
     head = F.col("id") == F.col("cluster")
     everywhere = F.when(head, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("chunk"))
@@ -207,13 +208,15 @@ def links_between_chunks(members: DataFrame, links: DataFrame, link) -> DataFram
 def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, share: int = 80) -> DataFrame:
     """One document of each group of near copies, with the columns it came with: the one of the smallest id, if any has one."""
     # Stored, so that the numbers stay the same whenever they are read.
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = stage(near_duplicates(rows, "_row", text, shingle_words, share).select("id", "component"), "copy-groups")
-    number = F.col(key).cast("long")
-    places = rows.select(F.col("_row").alias("id"), F.struct(number.isNull().alias("none"), number.alias("number"), "_row").alias("place"))
-    firsts = found.join(places, "id").groupBy("component").agg(F.min("place").alias("first")).select(F.col("first._row").alias("id"))
-    copies = stage(found.join(firsts, "id", "left_anti").select(F.col("id").alias("_row")), "copies")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = stage(wrapped(docs, row=F.monotonically_increasing_id()), "numbered-documents")
+    found = stage(near_duplicates(rows.select("row", F.col("doc")[text].alias("text")), "row", "text", shingle_words, share).select("id", "component"), "copy-groups")
+    number = F.col("doc")[key].cast("long")
+    places = rows.select(F.col("row").alias("id"), F.struct(number.isNull().alias("none"), number.alias("number"), "row").alias("place"))
+    firsts = found.join(places, "id").groupBy("component").agg(F.min("place").alias("first")).select(F.col("first.row").alias("id"))
+    copies = stage(found.join(firsts, "id", "left_anti").select(F.col("id").alias("row")), "copies")
+    marked = mark_members(rows, "row", copies)
+    kept = marked.where("may_be_member").join(copies, "row", "left_anti")
+    return marked.where("NOT may_be_member").unionByName(kept).select("doc.*")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
