@@ -43,6 +43,36 @@ def test_capacity_is_the_smallest_and_groups_stay_whole(spark, shards):
     assert max(load) == smallest_capacity([groups[h] for h in sorted(groups)], shards)
 
 
+def loads(rows, shards):
+    load = [0] * shards
+    for r in rows:
+        load[r.shard] += r.size
+    return load
+
+
+@pytest.mark.parametrize("copies", [70, 200, 600])
+def test_a_large_group_leaves_the_other_shards_even(spark, copies):
+    # A text that takes an eighth to a half of all rows, each in a group of its own otherwise.
+    texts = ["the same words"] * copies + [f"other text {i:03}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    load = loads(sharding.assign_shards(docs, 16).collect(), 16)
+    others = sorted(load)[: 15 if copies * 15 > sum(load) / 16 else 16]
+    assert max(others) - min(others) <= 4 * 15
+
+
+def test_no_shard_stays_empty_while_groups_remain(spark):
+    # One more group than shards: two of them must share, the others must not.
+    docs = spark.createDataFrame([(i, f"text {i:02}") for i in range(17)], "doc_id long, text string")
+    assert sorted(loads(sharding.assign_shards(docs, 16).collect(), 16)) == [8] * 15 + [16]
+
+
+def test_cuts_among_very_many_stretches(spark):
+    # Far more shards than an expression could nest.
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    load = loads(sharding.assign_shards(docs, 3000).select("shard", "size").collect(), 3000)
+    assert min(load) > 0 and max(load) < 2 * sum(load) / 3000
+
+
 def test_empty_and_tiny_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert sharding.assign_shards(empty, 4).count() == 0
