@@ -48,7 +48,7 @@ def test_clean_documents_stay_with_all_columns(spark):
     bench = spark.createDataFrame([(1, "a b c d e f g h i j k")], "item_id long, text string")
     docs = spark.createDataFrame(
         [(1, "x A b c D e f g h i J y", 1), (2, None, 2), (3, "a b c d e f g h i", 3), (None, "fine", 4)], "doc_id long, text string, found int"
-    )
+    ).selectExpr("*", "'own' AS text_key")
     kept = decontaminate.drop_leaked(docs, bench)
     assert kept.columns == docs.columns and sorted(r.found for r in kept.collect()) == [2, 3, 4]
     assert decontaminate.drop_leaked(docs, bench.limit(0)).count() == 4

@@ -17,9 +17,9 @@ def test_every_copy_but_the_first_goes(spark):
         before, after = prose() + "\n", prose()
         own.append((before, after))
         texts.append(before + passages[i % 3].replace(" ", "  " if i > 20 else " ") + after)
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string").repartition(4)
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, _id string").repartition(4)
     rows = spans.remove_repeats(docs).collect()
-    assert len(rows) == 30 and rows[0].__fields__ == ["doc_id", "text", "spans", "removed_spans"]
+    assert len(rows) == 30 and rows[0].__fields__ == ["doc_id", "text", "_id", "removed_spans"]
     for r in rows:
         assert r.text == (texts[r.doc_id] if r.doc_id < 3 else "".join(own[r.doc_id])), r.doc_id
         assert bool(r.removed_spans) == (r.doc_id >= 3)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vectorlane.llm.common import broadcast_if_small, let, read_table, stage
+from vectorlane.llm.common import broadcast_if_small, let, read_table, stage, wrapped
 
 #: Words that must agree in a row.
 SHARED = 10
@@ -136,9 +136,9 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     in_a_row = F.exists(F.transform("hits", lambda at, i: F.get("hits", i + SHARED - 1) == at + SHARED - 1), lambda x: F.coalesce(x, F.lit(False)))
     found = find_leaks(docs, benchmark, text, item).select("text_key", F.size("hits").alias("_n_hit"), in_a_row.alias("_passage"))
     leaks = stage(found.where(F.col("_passage") | (F.col("_n_hit") < SHARED)), "leaks")
-    marked = docs.withColumns({"_key": F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")), "_n_words": F.regexp_count(text, F.lit(WORD))})
+    marked = wrapped(docs, _key=F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")), _n_words=F.regexp_count(text, F.lit(WORD)))
     leaked = (F.col("_key") == F.col("text_key")) & (F.col("_passage") | (F.col("_n_hit") == F.col("_n_words")))
-    return marked.join(broadcast_if_small(leaks, 64), leaked, "left_anti").select(*docs.columns)
+    return marked.join(broadcast_if_small(leaks, 64), leaked, "left_anti").select("doc.*")
 
 
 def report_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

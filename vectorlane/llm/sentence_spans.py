@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vectorlane.llm.common import BROADCAST_BYTES, python_ready, read_table, stage
+from vectorlane.llm.common import BROADCAST_BYTES, python_ready, read_table, stage, wrapped
 from vectorlane.llm.shingles import distinct, hashed_words, mixed
 
 #: Least sentences and words of a run.
@@ -167,21 +167,23 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without repeated passages, and in ``removed_spans`` the byte ranges taken out of each text."""
     spans = stage(repeated_spans(docs, key, text), "repeated-spans")
-    data = F.col(text).cast("binary")
+    whole = F.col("doc")[text]
+    data = whole.cast("binary")
     # What stays lies between one range's end and the next one's begin.
     before = lambda i: F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["until"])
-    after = lambda i: F.coalesce(F.get("_spans", i)["begin"], F.octet_length(text))
+    after = lambda i: F.coalesce(F.get("_spans", i)["begin"], F.octet_length(whole))
     between = F.transform(
         F.sequence(F.lit(0), F.size("_spans")),
         lambda i: F.when(after(i) > before(i), F.substring(data, before(i) + 1, after(i) - before(i)).cast("string")).otherwise(""),
     )
-    marked = docs.withColumns({"_id": F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)), "_mark": F.xxhash64(text)})
+    marked = wrapped(docs, _id=F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)), _mark=F.xxhash64(text))
     found = spans.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans"))
     size = spans.agg(F.sum(100 + 24 * F.size("spans"))).first()[0] or 0
     joined = marked.join(F.broadcast(found) if size <= BROADCAST_BYTES else found, ["_id", "_mark"], "left")
-    cut = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.array_join(between, ""))
+    cut = F.when(F.col("_spans").isNull(), whole).otherwise(F.array_join(between, ""))
     none = F.array().cast("array<struct<begin:int,until:int>>")
-    return joined.withColumns({text: cut, "removed_spans": F.coalesce("_spans", none)}).drop("_id", "_mark", "_spans")
+    columns = [(cut if c == text else F.col("doc")[c]).alias(c) for c in docs.columns if c != "removed_spans"]
+    return joined.select(*columns, F.coalesce("_spans", none).alias("removed_spans"))
 
 
 def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
