@@ -141,3 +141,14 @@ def test_unequal_lengths_fail(spark):
     q = query_df(spark, [(1, [0.0, 0.0], None)])
     with pytest.raises(Exception):
         nearest_neighbours(idx, q, k=1, index_key="key", index_vector="vec", query_key="qid", query_vector="qvec").collect()
+
+
+def test_vectors_that_are_not_finite_rank_last_and_hide_no_other(spark):
+    index_rows, queries = random_case(9)
+    broken = [("nan", [float("nan")] + [0.0] * 7), ("inf", [float("inf")] + [0.0] * 7)]
+    # A vector without a distance ranks like a missing one.
+    expected = brute_force(index_rows + [(key, None) for key, _ in broken], queries, 100)
+    got = run(spark, index_rows + broken, queries, 100)
+    for qid, exp in expected.items():
+        assert [k for k, _ in got.get(qid, [])] == [k for k, _ in exp]
+    assert all(dst is None for rows in got.values() for key, dst in rows if key in ("nan", "inf"))

@@ -12,8 +12,9 @@ next block is sent.  A task keeps a running top ``k`` per query, so what it hold
 does not grow with the rows it reads, and skips rows beyond the ``k``-th distance
 found so far.
 
-Ordering follows SQL: distance ascending with NULL distances (NULL vectors)
-last, then the index key ascending.  Distances are summed left to right in
+Ordering follows SQL: distance ascending with NULL distances last, then the index
+key ascending.  A NULL vector has no distance, nor has one with a NaN or infinite
+element or with a length beyond single precision.  Distances are summed left to right in
 double precision, which makes them bit-identical to a SQL fold over the
 elements.
 """
@@ -21,12 +22,12 @@ elements.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 DEFAULT_MAX_QUERY_ROWS = 20_000
 DEFAULT_MAX_QUERY_BYTES = 256 * 1024 * 1024
@@ -54,6 +55,50 @@ def _vectors(column: pa.Array, dim: int | None, dtype=np.float64) -> tuple[np.nd
     return positions, matrix
 
 
+def measurable(positions: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Only the vectors that have a distance; a single other one would spoil the error bound of its whole batch."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        finite = np.isfinite(np.einsum("ij,ij->i", vectors, vectors))
+    return (positions, vectors) if finite.all() else (positions[finite], vectors[finite])
+
+
+def screen_error(dimensions: int) -> float:
+    """Squared distances from single-precision products are off by at most this times ``(|q| + |x|)**2``."""
+    return 2.0 * (dimensions + 8) * 2.0**-24
+
+
+def is_finite(vector: str) -> Column:
+    """Whether a vector is set and holds neither NaN nor infinity; the largest element of one with NaN is NaN."""
+    return (F.array_max(vector) < float("inf")) & (F.array_min(vector) > float("-inf"))
+
+
+def score_in_blocks(
+    index: DataFrame, queries: DataFrame, scorer: Callable, schema: T.StructType,
+    max_query_rows: int = DEFAULT_MAX_QUERY_ROWS, max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
+) -> DataFrame:
+    """Run ``scorer(shared)`` over the batches of ``index``, once for each block of queries.
+
+    ``queries`` has the columns ``_qkey`` and ``_qvec``; ``shared.value`` is a block
+    of it as an Arrow table.
+    """
+    from vectorlane.session import materialize
+
+    queries = materialize(queries)
+    size = queries.agg(F.count("*").alias("rows"), F.sum(F.size("_qvec") * 8).alias("bytes")).first()
+    blocks = max(1, math.ceil(size["rows"] / max_query_rows), math.ceil((size["bytes"] or 0) / max_query_bytes))
+    # The vector takes part in the hash, so that queries of one key are spread as well.
+    block = F.pmod(F.xxhash64("_qkey", "_qvec"), F.lit(blocks))
+    partial = None
+    for number in range(blocks):
+        shared = index.sparkSession.sparkContext.broadcast(queries.where(block == number).toArrow())
+        found = index.mapInArrow(scorer(shared), schema)
+        if blocks > 1:
+            found = materialize(found)
+            shared.unpersist()
+        partial = found if partial is None else partial.unionByName(found)
+    return partial
+
+
 def _sort_key(value):
     # SQL ascending order puts NULL keys first.
     return (0, "") if value is None else (1, value)
@@ -119,13 +164,12 @@ class _PartialTopK:
     def _score(self, batch: pa.RecordBatch, vector: str, query_rows: np.ndarray) -> None:
         q = self.q
         keys = batch.column(self.key).to_pylist()
-        positions, X = _vectors(batch.column(vector), q.dim or None, np.float32)
+        positions, X = measurable(*_vectors(batch.column(vector), q.dim or None, np.float32))
         null_rows = sorted(set(range(batch.num_rows)) - set(positions.tolist()), key=lambda r: _sort_key(keys[r]))
         xx = np.einsum("ij,ij->i", X, X).astype(np.float64) if len(positions) else np.zeros(0)
         xnorm = math.sqrt(float(xx.max())) if len(positions) else 0.0
-        # The screen runs in single precision; its error is bounded by d * 2**-24 * (|q| + |x|)**2,
-        # and every row that could be among the k nearest is rescored exactly in double.
-        gamma = 2.0 * (X.shape[1] + 8) * 2.0**-24
+        # The screen runs in single precision, and every row that could be among the k nearest is rescored exactly in double.
+        gamma = screen_error(X.shape[1])
         pos_keys = [keys[p] for p in positions]
         rows_of_key: dict = {}
         if q.exclude_same_key:
@@ -250,14 +294,15 @@ def nearest_neighbours(
     stored vector.  ``k_column`` names a per-query limit on the query side
     (0 gives no rows).  A query with fewer candidates than ``k`` gets them all.
     With ``exclude_same_key`` an index row never answers the query of the same
-    key.  NULL index vectors rank last unless ``skip_null_vectors`` drops them.
+    key.  Index vectors without a distance rank last unless ``skip_null_vectors``
+    drops them, and queries without one get no answer.
 
     With ``space``, a column present on both sides, a query is scored only
     against index rows of the same space, so one pass over several stacked
     indexes answers every query against its own index; results are ranked
     per query and space, and the space column is returned.
     """
-    from vectorlane.session import materialize, ship_library
+    from vectorlane.session import ship_library
 
     ship_library(index.sparkSession)
     qname = query_key_alias or query_key
@@ -271,7 +316,7 @@ def nearest_neighbours(
         q_cols.append(F.coalesce(F.col(k_column).cast("bigint"), F.lit(int(k))).alias("_qk"))
     if space:
         q_cols.append(F.col(space))
-    qdf = queries.select(*q_cols).where(F.col("_qvec").isNotNull())
+    qdf = queries.select(*q_cols).where(is_finite("_qvec") | (F.size("_qvec") == 0))
 
     qkey_type = qdf.schema["_qkey"].dataType
     out_fields = [T.StructField(qname, qkey_type), T.StructField("_k", T.LongType())]
@@ -293,19 +338,9 @@ def nearest_neighbours(
 
         return score_partition
 
-    qdf = materialize(qdf)
-    size = qdf.agg(F.count("*").alias("rows"), F.sum(F.size("_qvec") * 8).alias("bytes")).first()
-    blocks = max(1, math.ceil(size["rows"] / max_query_rows), math.ceil((size["bytes"] or 0) / max_query_bytes))
-    # The vector takes part in the hash, so that queries of one key are spread as well.
-    block = F.pmod(F.xxhash64("_qkey", "_qvec"), F.lit(blocks))
-    partial = None
-    for number in range(blocks):
-        shared = index.sparkSession.sparkContext.broadcast(qdf.where(block == number).toArrow())
-        found = idx.mapInArrow(scorer(shared), out_schema)
-        if blocks > 1:
-            found = materialize(found)
-            shared.unpersist()
-        partial = found if partial is None else partial.unionByName(found)
+    partial = score_in_blocks(idx, qdf, scorer, out_schema, max_query_rows, max_query_bytes)
+    if skip_null_vectors:
+        partial = partial.where(F.col("dst").isNotNull())
 
     order = Window.partitionBy(qname, *([space] if space else [])).orderBy(F.asc_nulls_last("dst"), F.asc(index_key))
     ranked = partial.withColumn("rank", F.row_number().over(order))

@@ -7,7 +7,8 @@ enforces no constraint, so each write validates its rows first:
 * text columns declared with a maximum length behave like SQL ``varchar(n)``:
   excess trailing spaces are cut to the limit, anything else too long fails;
 * a UUID key must be canonical lower-case 8-4-4-4-12 hexadecimal;
-* every non-NULL vector must have exactly the declared number of elements.
+* every non-NULL vector must have exactly the declared number of elements, and all
+  of them must be finite numbers.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from vectorlane.functions.embedding import VECTOR_TYPE
+from vectorlane.operators.knn import is_finite
 from vectorlane.operators.prepare import UUID_PATTERN
 
 EMBEDDING_DIM = 1024
@@ -100,6 +102,8 @@ def violations(df: DataFrame, spec: IndexSpec) -> DataFrame:
         checks.append(
             ("wrong_length", v, F.col(v).isNotNull() & (F.size(v) != spec.dim), F.size(v).cast("string"))
         )
+        broken = F.col(v).isNotNull() & (~is_finite(v) | F.exists(v, lambda x: x.isNull()))
+        checks.append(("not_finite", v, broken, F.col(spec.key)))
     found = [
         F.when(cond, F.struct(F.lit(p).alias("problem"), F.lit(c).alias("column"), value.cast("string").alias("value")))
         for p, c, cond, value in checks
