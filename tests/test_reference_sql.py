@@ -6,10 +6,10 @@ import os
 import duckdb
 import pytest
 
-from vectorlane.plans import indexing, reports, search, similarity, sql_search
+from vectorlane.plans import indexing, monitoring, passages, quality, refresh, reports, search, similarity, sql_search, store_search
 from vectorlane.sources.parquet import READ_ARTICLES_SQL, read_articles
 
-TABLES = ["en_dictionary", "fr_lexicon", "articles", "cards", "card_emb", "word_emb", "definition_emb", "article_emb", "search_prompts"]
+TABLES = ["en_dictionary", "fr_lexicon", "articles", "cards", "card_emb", "word_emb", "definition_emb", "article_emb", "search_prompts", "card_emb_prompts", "prompt_arrivals"]
 
 CASES = {
     "card_representatives": (reports.card_representatives, reports.CARD_REPRESENTATIVES_SQL),
@@ -44,6 +44,10 @@ CASES = {
     "near_duplicate_groups": (similarity.near_duplicate_groups, similarity.NEAR_DUPLICATE_GROUPS_SQL),
     "prompt_popularity": (search.prompt_popularity, search.PROMPT_POPULARITY_SQL),
     "card_ranking_agreement": (search.card_ranking_agreement, search.CARD_RANKING_AGREEMENT_SQL),
+    "search_article_paragraphs": (passages.search_article_paragraphs, passages.SEARCH_ARTICLE_PARAGRAPHS_SQL),
+    "definition_search_quality": (quality.definition_search_quality, quality.DEFINITION_SEARCH_QUALITY_SQL),
+    "card_prompt_drift": (monitoring.card_prompt_drift, monitoring.CARD_PROMPT_DRIFT_SQL),
+    "search_latency_report": (monitoring.search_latency_report, monitoring.SEARCH_LATENCY_REPORT_SQL),
 }
 
 
@@ -83,6 +87,7 @@ LOADS = {
     "index_words": ("word_emb", indexing.index_words, indexing.INDEX_WORDS_SQL),
     "index_articles": ("article_emb", indexing.index_articles, indexing.INDEX_ARTICLES_SQL),
     "index_cards": ("card_emb", indexing.index_cards, indexing.INDEX_CARDS_SQL),
+    "refresh_card_index": ("card_emb", refresh.refresh_card_index, refresh.REFRESH_CARD_INDEX_SQL),
 }
 
 
@@ -102,6 +107,11 @@ def test_reload_matches_reference_sql(spark, data_root, workdir):
     assert got == rows_of(duckdb_rows(folder, indexing.RELOAD_ALL_INDEXES_SQL))
 
 
+def test_search_of_rebuilt_indexes_matches_reference_sql(spark, tiny, workdir):
+    got = rows_of(store_search.rebuild_and_search(spark, tiny, workdir).collect())
+    assert got == rows_of(duckdb_rows(tiny, store_search.REBUILD_AND_SEARCH_SQL))
+
+
 def test_card_search_join_first_path(spark, data_root, monkeypatch):
     folder = os.path.join(data_root, "odd")
     monkeypatch.setattr(search, "MAX_WIDENING", 0)

@@ -33,12 +33,8 @@ from vectorlane.operators.prepare import (
 )
 from vectorlane.session import fresh_dir
 from vectorlane.sources.parquet import read_table
-from vectorlane.store.spec import ARTICLE_EMB, CARD_EMB, DEFINITION_EMB, SPECS, WORD_EMB, IndexSpec, varchar
-from vectorlane.store.tables import claim_embedder, commit_rows, reset_tables, table_location
-
-
-def _stored(spark: SparkSession, index_path: str, spec: IndexSpec) -> DataFrame:
-    return spark.read.schema(spec.schema).parquet(index_path)
+from vectorlane.store.spec import ARTICLE_EMB, CARD_EMB, DEFINITION_EMB, SPECS, WORD_EMB, varchar
+from vectorlane.store.tables import claim_embedder, commit_rows, read_stored, reset_tables, table_location
 
 
 def pending_definitions(dictionary: DataFrame, stored: DataFrame) -> DataFrame:
@@ -98,7 +94,7 @@ def load_definitions(
     """Append one vector per new English noun, from ``word: first definition``."""
     embedder = embedder or default_embedder()
     claim_embedder(spark, index_path, DEFINITION_EMB, embedder)
-    new = pending_definitions(dictionary, _stored(spark, index_path, DEFINITION_EMB))
+    new = pending_definitions(dictionary, read_stored(spark, index_path, DEFINITION_EMB))
     rows = tag_language(new, "en").select(F.col("stored_word").alias("word"), "language", "prompt")
     embed = lambda part: embed_columns(part, {"embedding": "prompt"}, embedder)
     return commit_rows(rows, index_path, DEFINITION_EMB, embed, chunk_rows=chunk_rows, on_chunk_committed=on_chunk_committed)
@@ -108,7 +104,7 @@ def load_words(spark: SparkSession, lexicon: DataFrame, index_path: str, embedde
     """Append one vector per new French singular-noun lemma."""
     embedder = embedder or default_embedder()
     claim_embedder(spark, index_path, WORD_EMB, embedder)
-    new = pending_words(lexicon, _stored(spark, index_path, WORD_EMB))
+    new = pending_words(lexicon, read_stored(spark, index_path, WORD_EMB))
     rows = tag_language(new, "fr").select(F.col("stored_word").alias("word"), "language", "prompt")
     return commit_rows(rows, index_path, WORD_EMB, lambda part: embed_columns(part, {"embedding": "prompt"}, embedder))
 
@@ -117,7 +113,7 @@ def load_articles(spark: SparkSession, articles: DataFrame, index_path: str, emb
     """Append one vector per new article id, from its whole content."""
     embedder = embedder or default_embedder()
     claim_embedder(spark, index_path, ARTICLE_EMB, embedder)
-    new = pending_articles(articles, _stored(spark, index_path, ARTICLE_EMB))
+    new = pending_articles(articles, read_stored(spark, index_path, ARTICLE_EMB))
     return commit_rows(new, index_path, ARTICLE_EMB, lambda part: embed_columns(part, {"embedding": "prompt"}, embedder))
 
 
@@ -132,7 +128,7 @@ def load_cards(
     """
     embedder = embedder or default_embedder()
     claim_embedder(spark, index_path, CARD_EMB, embedder)
-    stored = _stored(spark, index_path, CARD_EMB)
+    stored = read_stored(spark, index_path, CARD_EMB)
     new = pending_cards(cards, stored)
     prompts = {"base_embedding": "base_prompt", "full_embedding": "full_prompt"}
     return commit_rows(
@@ -153,25 +149,25 @@ CORPUS_COLUMNS = {
 def index_definitions(spark: SparkSession, data_dir: str, index_path: str, embedder=None) -> DataFrame:
     """Load new nouns from ``data_dir``'s dictionary into the index at ``index_path``; return the index."""
     load_definitions(spark, read_table(spark, data_dir, "en_dictionary", CORPUS_COLUMNS["en_dictionary"]), index_path, embedder)
-    return _stored(spark, index_path, DEFINITION_EMB)
+    return read_stored(spark, index_path, DEFINITION_EMB)
 
 
 def index_words(spark: SparkSession, data_dir: str, index_path: str, embedder=None) -> DataFrame:
     """Load new lemmas from ``data_dir``'s lexicon into the index at ``index_path``; return the index."""
     load_words(spark, read_table(spark, data_dir, "fr_lexicon", CORPUS_COLUMNS["fr_lexicon"]), index_path, embedder)
-    return _stored(spark, index_path, WORD_EMB)
+    return read_stored(spark, index_path, WORD_EMB)
 
 
 def index_articles(spark: SparkSession, data_dir: str, index_path: str, embedder=None) -> DataFrame:
     """Load new articles from ``data_dir`` into the index at ``index_path``; return the index."""
     load_articles(spark, read_table(spark, data_dir, "articles", CORPUS_COLUMNS["articles"]), index_path, embedder)
-    return _stored(spark, index_path, ARTICLE_EMB)
+    return read_stored(spark, index_path, ARTICLE_EMB)
 
 
 def index_cards(spark: SparkSession, data_dir: str, index_path: str, embedder=None) -> DataFrame:
     """Load new card names from ``data_dir``'s catalogue into the index at ``index_path``; return the index."""
     load_cards(spark, read_table(spark, data_dir, "cards", CORPUS_COLUMNS["cards"]), index_path, embedder)
-    return _stored(spark, index_path, CARD_EMB)
+    return read_stored(spark, index_path, CARD_EMB)
 
 
 def load_all(spark: SparkSession, data_dir: str, index_root: str, embedder=None) -> None:
@@ -186,7 +182,7 @@ def stored_vectors(spark: SparkSession, index_root: str) -> DataFrame:
     """Every stored vector of the four tables as ``(table_name, key, vector_name, vector)``."""
     out = None
     for name, spec in SPECS.items():
-        table = spark.read.schema(spec.schema).parquet(table_location(index_root, name))
+        table = read_stored(spark, table_location(index_root, name), spec)
         for v in spec.vector_columns:
             part = table.where(F.col(v).isNotNull()).select(
                 F.lit(name).alias("table_name"), F.col(spec.key).alias("key"), F.lit(v).alias("vector_name"),
@@ -390,3 +386,25 @@ UNION ALL SELECT 'card_emb', n.uuid, 'base_embedding', e.vec FROM new_cards n JO
 UNION ALL SELECT 'card_emb', n.uuid, 'full_embedding', e.vec FROM new_cards n JOIN emb e ON e.txt = n.full_prompt""",
     )
 )
+
+# Every card name's representative with its prompts (new_cards), and the vectors of all prompts (emb).
+CARD_PROMPTS_SQL = "WITH " + _NEW_CARDS_SQL.format(stored=_EMPTY["card_emb"]) + ",\n" + _embedded(_CARD_PROMPTS, "")
+
+# All rows that a full rebuild stores (loaded), and the vectors of their prompts and of all logged prompts (emb).
+LOADED_INDEXES_SQL = (
+    "WITH "
+    + ",\n".join(
+        sql.format(stored=_EMPTY[name])
+        for sql, name in (
+            (_NEW_DEFINITIONS_SQL, "definition_emb"), (_NEW_WORDS_SQL, "word_emb"), (_NEW_ARTICLES_SQL, "article_emb"), (_NEW_CARDS_SQL, "card_emb"),
+        )
+    )
+    + """,
+loaded AS (
+    SELECT 'definition_emb' AS index_name, word AS key, word AS label, prompt FROM new_definitions
+    UNION ALL SELECT 'word_emb', word, word, prompt FROM new_words
+    UNION ALL SELECT 'article_emb', pageid, pageid, prompt FROM new_articles
+    UNION ALL SELECT 'card_emb', uuid, name, base_prompt FROM new_cards),
+"""
+    + _embedded("SELECT prompt FROM loaded UNION ALL SELECT prompt FROM search_prompts", "")
+)
