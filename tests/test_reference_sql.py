@@ -112,8 +112,12 @@ def test_search_of_rebuilt_indexes_matches_reference_sql(spark, tiny, workdir):
     assert got == rows_of(duckdb_rows(tiny, store_search.REBUILD_AND_SEARCH_SQL))
 
 
-def test_card_search_join_first_path(spark, data_root, monkeypatch):
+def test_card_search_without_broadcasts(spark, data_root):
+    # On a large index the keys of cards without a catalogue row are too many to broadcast.
     folder = os.path.join(data_root, "odd")
-    monkeypatch.setattr(search, "MAX_WIDENING", 0)
-    got = rows_of(search.search_cards_base(spark, folder).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = rows_of(search.search_cards_base(spark, folder).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == rows_of(duckdb_rows(folder, search.SEARCH_CARDS_BASE_SQL))

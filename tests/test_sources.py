@@ -2,7 +2,10 @@ import io
 import os
 import zipfile
 
-from vectorlane.sources.jdbc import key_ranges
+import duckdb
+import pytest
+
+from vectorlane.sources.jdbc import key_ranges, range_starts_sql
 from vectorlane.sources.text_files import read_dictionary_csv, read_lexicon_zip, read_zipped_tsv
 
 
@@ -50,7 +53,17 @@ def test_lexicon_from_many_zips(spark, workdir):
     ])
 
 
-def test_key_ranges_cover_every_key():
-    clauses = key_ranges("uuid")
-    assert len(clauses) == 17
-    assert "IS NULL" in clauses[0]
+@pytest.mark.parametrize("kind", ["uuid", "varchar"])
+def test_key_ranges_are_balanced_and_cover_every_key_once(kind):
+    con = duckdb.connect()
+    # Keys crowd together at the start of their range; one is missing.
+    con.execute(f"CREATE TABLE cards AS SELECT CAST(printf('00000000-0000-4000-8000-%012x', i * i) AS {kind}) AS uuid FROM range(1000) t(i)")
+    con.execute("INSERT INTO cards VALUES (NULL)")
+    starts = [str(row[0]) for row in con.execute(range_starts_sql("cards", "uuid", 16) + " ORDER BY uuid").fetchall()]
+    sizes = [con.execute(f"SELECT count(*) FROM cards WHERE {clause}").fetchone()[0] for clause in key_ranges("uuid", starts)]
+    assert sum(sizes) == 1001 and len(sizes) == 16 and max(sizes) <= 64
+
+
+def test_key_ranges_of_few_or_odd_keys():
+    assert key_ranges("word", []) == key_ranges("word", ["a"]) == ["1 = 1"]
+    assert key_ranges("word", ["a", "it's", "it's"]) == ["word < 'it''s' OR word IS NULL", "word >= 'it''s'"]

@@ -105,14 +105,14 @@ def calibrate_probes(
 ) -> int:
     """Smallest number of probed lists reaching ``target_recall`` on a sample of queries.
 
-    The sample (the queries with the smallest keys) is answered exactly over
+    The sample (the queries whose keys have the smallest hashes) is answered exactly over
     the whole index; each true neighbour's list is known, so the recall of
     every probe count follows without further jobs.
     """
     n_lists = len(centroids)
     if n_lists <= 1:
         return 1
-    probe_queries = queries.orderBy("_qkey").limit(sample)
+    probe_queries = queries.orderBy(F.xxhash64("_qkey"), "_qkey").limit(sample)
     exact = nearest_neighbours(
         assigned, probe_queries, k=k, index_key=key, index_vector=vector, index_columns=("_list",),
         query_key="_qkey", query_vector="_qvec", query_key_alias="_qkey", skip_null_vectors=True,

@@ -171,43 +171,23 @@ def search_every_index(spark: SparkSession, data_dir: str, embedder=None, k: int
     return hits.select("query_id", F.col("_space").alias("index_name"), "rank", "key", "label", "dst")
 
 
-def card_candidates(card_emb: DataFrame, cards: DataFrame, vector: str) -> DataFrame:
-    """Stored card vectors joined to their catalogue rows; rows unmatched on either side drop out."""
-    return card_emb.select("uuid", vector).join(card_catalogue(cards), "uuid")
-
-
-# Above this many stored cards without a catalogue row, the card search joins
-# the catalogue before ranking instead of widening the ranking.
-MAX_WIDENING = 10_000
-
-
 def search_cards(spark: SparkSession, data_dir: str, vector: str = "base_embedding", embedder=None) -> DataFrame:
     """Each request's k nearest printings (k from the request, 5 when NULL) by one card vector.
 
     Name and text come from the catalogue, and only stored cards that have a
-    catalogue row compete for a place.  Rather than moving every stored vector
-    through a join, the index is ranked in place to depth ``k + U``, where
-    ``U`` counts stored cards missing from the catalogue (found by a join of
-    keys only); those few rows are then joined to the catalogue and ranked
-    again.  An orphan can take at most one of the ``k + U`` places, so the
-    result equals joining first and ranking after.  With more than
-    ``MAX_WIDENING`` orphans the join comes first.
+    catalogue row compete for a place.  Stored cards without one are found by keys
+    alone and left out before the ranking; Spark broadcasts their keys if they are
+    few.  Only the rows that hold a place are then joined to the catalogue.  A card
+    with several catalogue rows takes a place for each, so the rows are ranked again.
     """
     embedder = embedder or default_embedder()
     card_emb = read_table(spark, data_dir, "card_emb", ["uuid", vector])
     catalogue = card_catalogue(read_table(spark, data_dir, "cards", ["uuid", "name", "text"]))
-    orphans = card_emb.select("uuid").join(catalogue.select("uuid"), "uuid", "left_anti").count()
+    orphans = materialize(card_emb.select("uuid").join(catalogue.select("uuid"), "uuid", "left_anti"))
     requests = _prompts(spark, data_dir)
-    if orphans > MAX_WIDENING:
-        hits = answer_requests(
-            requests, card_emb.join(catalogue, "uuid"), embedder, k=DEFAULT_K, k_column="k", index_key="uuid",
-            index_vector=vector, index_columns=("name", "text"),
-        )
-        return hits.select("query_id", "rank", "uuid", "name", "text", "dst")
-    texts = embed_prompt_texts(requests, embedder, "k", DEFAULT_K).withColumn("_depth", F.col("_kmax") + F.lit(orphans))
     ranked = nearest_neighbours(
-        card_emb, texts, k=DEFAULT_K, k_column="_depth", index_key="uuid", index_vector=vector,
-        query_key="prompt", query_vector="_qvec", query_key_alias="_prompt",
+        card_emb.join(orphans, "uuid", "left_anti"), embed_prompt_texts(requests, embedder, "k", DEFAULT_K), k=DEFAULT_K, k_column="_kmax",
+        index_key="uuid", index_vector=vector, query_key="prompt", query_vector="_qvec", query_key_alias="_prompt",
     )
     order = Window.partitionBy("_prompt").orderBy(F.asc_nulls_last("dst"), F.asc("uuid"))
     reranked = ranked.drop("rank").join(catalogue, "uuid").withColumn("rank", F.row_number().over(order))
