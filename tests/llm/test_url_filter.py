@@ -1,5 +1,7 @@
 """The longest rule decides; hosts without rules follow the link graph."""
 
+import random
+
 from vectorlane.llm import url_filter
 
 
@@ -32,3 +34,33 @@ def test_rules_and_link_graph(spark):
         r = found[i]
         assert (r.verdict, r.rule, r.host, r.path) == (verdict, rule, host, path), url
     assert url_filter.judge_pages(pages.limit(0)).count() == 0
+
+
+def plain_pagerank(seeds, links, rounds=400):
+    """Personalised PageRank by plain loops; a host without links keeps its score."""
+    hosts = set(seeds) | {h for edge in links for h in edge}
+    out = {h: sum(n for (src, _), n in links.items() if src == h) for h in hosts}
+    score = {h: seeds.get(h, 0.0) for h in hosts}
+    for _ in range(rounds):
+        fresh = {h: 0.15 * seeds.get(h, 0.0) + (0 if out[h] else 0.85 * score[h]) for h in hosts}
+        for (src, dst), n in links.items():
+            fresh[dst] += 0.85 * score[src] * n / out[src]
+        score = fresh
+    return score
+
+
+def test_scores_equal_plain_pagerank(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "TOLERANCE", 1e-7)
+    rng = random.Random(3)
+    links = {(f"h{rng.randint(0, 14)}", f"h{rng.randint(0, 19)}"): rng.randint(1, 5) for _ in range(60)}
+    seeds = [(f"h{i}", *rng.choice([(1.0, 0.0, 1.0), (0.0, 1.0, 1.0), (0.25, 0.5, 1.0), (0.0, 0.0, 0.1)])) for i in range(15)]
+    table = spark.createDataFrame(seeds, "host string, trust double, distrust double, weight double")
+    edges = spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "src string, dst string, links long")
+    found = {r.host: (r.trust, r.distrust) for r in url_filter.spread(table, edges).collect()}
+    against = {(b, a): n for (a, b), n in links.items()}
+    column = lambda i: {row[0]: row[i] for row in seeds}
+    for place, (score, graph) in enumerate([(column(1), links), (column(2), against)]):
+        part, whole = plain_pagerank(score, graph), plain_pagerank(column(3), graph)
+        for host, values in found.items():
+            assert abs(values[place] - (part[host] / whole[host] if whole[host] else 0)) < 1e-4, host
+    assert set(found) == {h for edge in links for h in edge} | {row[0] for row in seeds}

@@ -2,13 +2,15 @@
 
 A rule fits its host and all subdomains if the path starts with the rule's
 path; the longest fitting rule decides.  Pages without a rule are judged by
-their host.  Hosts start with the share of their pages that rules allow (trust)
-or block (distrust).  Trust flows along links, distrust against them, as
-personalised PageRank: a host trusted sites point to gains trust, and one that
-points to blocked sites gains distrust.  Distrust is the chance that a reader who
-follows links from a host, and may stop at any one, stops at a blocked page;
-trust is the same for links taken backwards.  A host whose distrust exceeds its
-trust by ``LIMIT`` is blocked.
+their host.  Trust starts at hosts with allowed pages and flows along links as
+personalised PageRank: a host passes its score on in equal parts to the links it
+has.  Distrust starts at hosts with blocked pages and flows the same way against the
+links, to the hosts that lead there.  Both are divided by the score that flows if
+every host starts with one, so that popular hosts are not judged by their size.  A
+host whose distrust exceeds its trust by ``LIMIT`` is blocked.
+
+A host without links in one direction keeps its score there, as if it linked to
+itself.  Scores pass on until none changes by more than ``TOLERANCE``.
 
 Only counts per host and host pair enter the iteration, so a host that holds
 much of the crawl weighs no more than a small one.
@@ -41,11 +43,14 @@ RULES = (
     Rule("net", "/fr/", "block"),
 )
 
-#: Share of a score that links pass on, rounds of passing on, and distrust beyond trust that blocks a host.
-DAMPING, ROUNDS, LIMIT = 0.85, 16, 0.5
+#: Share of a score that links pass on, and distrust beyond trust that blocks a host.
+DAMPING, LIMIT = 0.85, 0.5
+
+#: What a host without any ruled page starts with, so that a single link to a blocked host seldom decides.
+UNKNOWN = 0.1
 
-#: Rounds between two writes of the scores.
-STAGED = 4
+#: Rounds between two writes of the scores, and the largest change that ends the rounds.
+STAGED, TOLERANCE = 4, 1e-3
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -78,29 +83,35 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Trust and distrust of each host, as ``(host, trust, distrust)``.
+    """Trust and distrust of each host from 0 to 1, as ``(host, trust, distrust)``.
 
-    ``seeds`` has a row (host, trust, distrust) for each host with pages.
+    ``seeds`` has a row (host, trust, distrust, weight) for each host with pages.
+    Direction 0 carries trust along the links, direction 1 distrust against them.
     """
-    kinds = lambda s: F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("seed")) for k, c in s]))
-    start = stage(seeds.select("host", kinds([(0, "trust"), (1, "distrust")]).alias("s")).select("host", "s.*"), "seeds")
-    ends = lambda kind, src, dst: F.struct(F.lit(kind).alias("kind"), F.col(src).alias("src"), F.col(dst).alias("dst"))
+    seed = lambda way, name: F.struct(F.lit(way).alias("way"), F.col(name).alias("score"), F.col("weight").alias("whole"))
+    start = stage(seeds.select("host", F.explode(F.array(seed(0, "trust"), seed(1, "distrust"))).alias("s")).select("host", "s.*"), "seeds")
+    ends = lambda way, src, dst: F.struct(F.lit(way).alias("way"), F.col(src).alias("src"), F.col(dst).alias("dst"))
     both = links.select(F.explode(F.array(ends(0, "src", "dst"), ends(1, "dst", "src"))).alias("e"), "links").select("e.*", "links")
-    # A host that nothing flows to keeps its score, as if it linked to itself.
-    lonely = start.select("kind", F.col("host").alias("dst")).join(both.select("kind", "dst").distinct(), ["kind", "dst"], "left_anti")
-    both = both.unionByName(lonely.select("kind", F.col("dst").alias("src"), "dst", F.lit(1).alias("links")))
-    total = both.groupBy("kind", "dst").agg(F.sum("links").alias("total"))
-    flow = stage(both.join(total, ["kind", "dst"]).select("kind", "src", "dst", (F.col("links") / F.col("total")).alias("share")), "flow")
-    score = start.select("kind", "host", F.col("seed").alias("score"))
-    for turn in range(1, ROUNDS + 1):
-        passed = flow.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("part")
-        )
-        kept = start.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("part"))
-        score = passed.unionByName(kept).groupBy("kind", "host").agg(F.sum("part").alias("score"))
-        if turn % STAGED == 0:
-            score = stage(score, "scores")
-    return score.groupBy("host").agg(F.sum(F.when(F.col("kind") == 0, F.col("score"))).alias("trust"), F.sum(F.when(F.col("kind") == 1, F.col("score"))).alias("distrust"))
+    hosts = start.select("way", F.col("host").alias("src")).union(both.select("way", "dst")).distinct()
+    lonely = hosts.join(both.select("way", "src").distinct(), ["way", "src"], "left_anti")
+    both = both.unionByName(lonely.select("way", "src", F.col("src").alias("dst"), F.lit(1).alias("links")))
+    total = both.groupBy("way", "src").agg(F.sum("links").alias("total"))
+    flow = stage(both.join(total, ["way", "src"]).select("way", "src", "dst", (F.col("links") / F.col("total")).alias("share")), "flow")
+    parts = lambda factor: [(F.col(name) * factor).alias(name) for name in ("score", "whole")]
+    kept = start.select("way", "host", *parts(1 - DAMPING))
+    score, change = start, 1.0
+    while change > TOLERANCE:
+        before = score
+        for _ in range(STAGED):
+            passed = flow.join(score.withColumnRenamed("host", "src"), ["way", "src"]).select("way", F.col("dst").alias("host"), *parts(F.col("share") * DAMPING))
+            score = passed.unionByName(kept).groupBy("way", "host").agg(F.sum("score").alias("score"), F.sum("whole").alias("whole"))
+        score = stage(score, "scores")
+        old = before.select("way", "host", F.col("whole").alias("old"), F.col("score").alias("old_score"))
+        moved = [F.abs(F.col(now) - F.coalesce(then, F.lit(0.0))) for now, then in (("whole", "old"), ("score", "old_score"))]
+        change = score.join(old, ["way", "host"], "left").agg(F.max(F.greatest(*moved))).first()[0] or 0.0
+    relative = F.when(F.col("whole") > 0, F.col("score") / F.col("whole")).otherwise(0.0)
+    one = lambda way, name: F.coalesce(F.max(F.when(F.col("way") == way, relative)), F.lit(0.0)).alias(name)
+    return score.groupBy("host").agg(one(0, "trust"), one(1, "distrust"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -108,7 +119,10 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     placed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     ruled = placed.withColumn("_found", longest_rule(rules, F.col("host"), F.col("path")))
     share = lambda verdict: F.avg(F.coalesce((F.col("_found.verdict") == verdict).cast("double"), F.lit(0.0)))
-    seeds = ruled.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    seeds = ruled.where("host <> ''").groupBy("host").agg(
+        share("allow").alias("trust"), share("block").alias("distrust"),
+        F.when(F.count("_found") > 0, 1.0).otherwise(UNKNOWN).alias("weight"),
+    )
     scores = spread(seeds, stage(host_links(placed), "host-links"))
     blocked = stage(scores.where(F.coalesce("distrust", F.lit(0.0)) - F.coalesce("trust", F.lit(0.0)) > LIMIT).select(F.col("host").alias("_host")), "blocked")
     judged = ruled.join(broadcast_if_small(blocked, 100), F.col("host") == F.col("_host"), "left")
