@@ -3,7 +3,6 @@ import math
 import numpy as np
 
 from vectorlane.operators.components import connected_components
-from vectorlane.operators.ivf import approx_nearest_neighbours
 from vectorlane.operators.kmeans import kmeans
 from vectorlane.operators.pairs import similar_pairs_exact, similar_pairs_lsh
 
@@ -83,39 +82,3 @@ def test_kmeans_matches_numpy(spark):
     for i, (key, _) in enumerate(rows):
         assert got[key][0] == assign[i]
         assert abs(got[key][1] - dist[i]) < 1e-9
-
-
-def test_ivf_recall_and_row_count(spark):
-    rows = [r for r in vectors(seed=9, n=300) if r[1] is not None]
-    rng = np.random.default_rng(1)
-    queries = [(i, rng.standard_normal(16).astype(np.float32).tolist()) for i in range(20)]
-    index = spark.createDataFrame(rows, "uuid string, v array<float>")
-    q = spark.createDataFrame(queries, "qid long, qvec array<float>")
-    got = {}
-    for r in approx_nearest_neighbours(index, q, k=10, index_key="uuid", index_vector="v", query_key="qid", query_vector="qvec").collect():
-        got.setdefault(r.qid, set()).add(r.uuid)
-    X = np.array([r[1] for r in rows], dtype=np.float64)
-    recall = []
-    for qid, qv in queries:
-        d = np.sqrt(((X - np.asarray(qv, np.float64)) ** 2).sum(1))
-        truth = {rows[i][0] for i in np.argsort(d, kind="stable")[:10]}
-        assert len(got[qid]) == 10
-        recall.append(len(got[qid] & truth) / 10)
-    assert np.mean(recall) >= 0.9
-
-
-def test_stored_ivf_gives_the_same_answers(spark, workdir):
-    from vectorlane.operators.ivf import read_ivf, write_ivf
-
-    rows = [r for r in vectors(seed=3, n=200) if r[1] is not None]
-    rng = np.random.default_rng(5)
-    queries = spark.createDataFrame([(i, rng.standard_normal(16).astype(np.float32).tolist()) for i in range(10)], "qid long, qvec array<float>")
-    index = spark.createDataFrame(rows, "uuid string, v array<float>")
-    write_ivf(index, "uuid", "v", workdir)
-    options = dict(k=5, index_key="uuid", index_vector="v", query_key="qid", query_vector="qvec", probes=3)
-    stored = approx_nearest_neighbours(index, queries, ivf=read_ivf(spark, workdir), **options).collect()
-    assert len(stored) == 50
-    index_rows = {k: np.asarray(v, np.float64) for k, v in rows}
-    qv = {r.qid: np.asarray(r.qvec, np.float64) for r in queries.collect()}
-    for r in stored:
-        assert abs(r.dst - float(np.sqrt(((index_rows[r.uuid] - qv[r.qid]) ** 2).sum()))) < 1e-9

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vectorlane.functions.embedding import default_embedder
 from vectorlane.operators.components import connected_components
-from vectorlane.operators.ivf import approx_nearest_neighbours, read_ivf, write_ivf
 from vectorlane.operators.kmeans import kmeans
 from vectorlane.operators.pairs import _distinct_vectors, similar_pairs_exact, similar_pairs_lsh
+from vectorlane.operators.vector_lists import nearest_in_lists, open_lists
 from vectorlane.plans.search import distinct_requests, embed_prompt_texts
 from vectorlane.session import fresh_dir
 from vectorlane.sources.parquet import read_table
@@ -17,6 +16,9 @@ from vectorlane.sources.parquet import read_table
 # Distance under which two short-prompt card vectors count as near-duplicates.
 NEAR_DUPLICATE_DISTANCE = 0.1
 
+# The quick card search may miss a card only for others at most this much farther away, as a share.
+SEARCH_SLACK = 0.05
+
 
 def _named_pairs(pairs: DataFrame, cards: DataFrame) -> DataFrame:
     names = cards.select("uuid", "name")
@@ -69,38 +71,23 @@ def kmeans_card_vectors(spark: SparkSession, data_dir: str, k: int = 16, max_ste
 
 
 def approx_search_cards(
-    spark: SparkSession, data_dir: str, embedder=None, k: int = 10, ivf_path: str | None = None
+    spark: SparkSession, data_dir: str, embedder=None, k: int = 10, store: str | None = None, slack: float = SEARCH_SLACK
 ) -> DataFrame:
-    """Approximate card search per request over an inverted-file index of the short-prompt vectors.
+    """Card search per request that reads only lists of vectors near the prompt.
 
-    The index is read from ``ivf_path`` when it holds one, and built and
-    stored there otherwise (a fresh folder under the checkpoint folder when no
-    path is given); a search reads only the lists it probes.
+    The lists are read from the folder ``store`` if it holds some, and built and stored
+    there otherwise (in a fresh folder under the checkpoint folder when none is given).
     """
     embedder = embedder or default_embedder()
     requests = distinct_requests(read_table(spark, data_dir, "search_prompts", ["query_id", "prompt"]))
     texts = embed_prompt_texts(requests, embedder, None, k)
-    index = read_table(spark, data_dir, "card_emb", ["uuid", "name", "base_embedding"])
-    ivf_path = ivf_path or fresh_dir(spark, "ivf")
-    try:
-        stored = read_ivf(spark, ivf_path)
-    except AnalysisException:
-        write_ivf(index, "uuid", "base_embedding", ivf_path, columns=("name",))
-        stored = read_ivf(spark, ivf_path)
-    hits = approx_nearest_neighbours(
-        index,
-        texts,
-        k=k,
-        index_key="uuid",
-        index_vector="base_embedding",
-        index_columns=("name",),
-        query_key="prompt",
-        query_vector="_qvec",
-        query_key_alias="_prompt",
-        ivf=stored,
+    cards = read_table(spark, data_dir, "card_emb", ["uuid", "name", "base_embedding"])
+    lists = open_lists(cards, "uuid", "base_embedding", store or fresh_dir(spark, "card-lists"))
+    hits = nearest_in_lists(
+        lists, texts, k=k, index_key="uuid", index_vector="base_embedding", index_columns=("name",),
+        query_key="prompt", query_vector="_qvec", slack=slack,
     )
-    reqs = requests.select("query_id", "prompt")
-    return reqs.join(hits, reqs["prompt"] == hits["_prompt"]).select("query_id", "rank", "uuid", "name", "dst")
+    return requests.select("query_id", "prompt").join(hits, "prompt").select("query_id", "rank", "uuid", "name", "dst")
 
 
 # Reference SQL (DuckDB dialect) for the exact near-duplicate pairs.
