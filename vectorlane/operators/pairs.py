@@ -1,9 +1,9 @@
 """Similarity self-joins: every pair of rows whose vectors lie within a distance threshold.
 
-Exact pairs come from a blocked self-join: rows are hashed into blocks, each
-unordered pair of blocks meets in one co-grouped task, and NumPy scores the
-block pair and emits only the pairs within the threshold.  No candidate pair
-is ever materialised as a row.
+Exact pairs come from cells of nearby vectors: a row meets only the rows of its own
+cell and of cells that can hold a vector within the threshold (see
+:mod:`vectorlane.operators.cells`).  NumPy compares the rows of a cell and emits only
+the pairs within the threshold.  No candidate pair is ever materialised as a row.
 
 Approximate pairs use random-hyperplane locality-sensitive hashing (Charikar,
 2002): each row gets ``bands`` signatures of ``bits`` hyperplane signs, rows
@@ -26,7 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from vectorlane.operators.knn import _arrow_schema, _vectors
+from vectorlane.operators.cells import neighbouring_cells
+from vectorlane.operators.knn import _arrow_schema, _vectors, is_finite
 
 DEFAULT_BLOCK_ROWS = 4096
 
@@ -95,66 +96,75 @@ def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def similar_pairs_exact(
     df: DataFrame, key: str, vector: str, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS, collapse_copies: bool = True
 ) -> DataFrame:
-    """All unordered pairs of rows (``key_a < key_b``) whose vectors are within ``threshold``."""
-    from vectorlane.session import materialize, ship_library
+    """All unordered pairs of rows (``key_a < key_b``) whose vectors are within ``threshold``.
+
+    Vectors that are NULL or not finite are in no pair.
+    """
+    from vectorlane.session import materialize
 
-    ship_library(df.sparkSession)
+    df = df.where(is_finite(vector))
     if collapse_copies:
         reps, members = _distinct_vectors(df, key, vector)
         reps = materialize(reps)
     else:
-        reps = df.where(F.col(vector).isNotNull()).select(key, vector)
-    n = reps.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    blocked = reps.withColumn("_b", F.pmod(F.xxhash64(key), F.lit(blocks)))
-    # Block b meets every block c >= b: as the left side of (b, c), as the right side of (a, b).
-    left = blocked.withColumn("_other", F.explode(F.sequence(F.col("_b"), F.lit(blocks - 1)))).select(
-        F.col("_b").alias("_p"), F.col("_other").alias("_q"), key, vector
-    )
-    right = blocked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_b")))).select(
-        F.col("_other").alias("_p"), F.col("_b").alias("_q"), key, vector
-    )
+        reps = df.select(key, vector)
+    placed = materialize(neighbouring_cells(reps, key, vector, threshold))
+    # A crowded cell is cut into parts of its own rows, and each part meets its guests and the parts before it in chunks.
+    homes, guests = F.count_if("_home"), F.count_if(~F.col("_home"))
+    sizes = placed.groupBy("_cell").agg(homes.alias("_homes"), guests.alias("_guests")).where("_homes > 0 and _homes + _guests > 1")
+    parts = F.ceil(F.col("_homes") / block_rows)
+    comers = F.col("_guests") + F.when(parts > 1, F.col("_homes")).otherwise(0)
+    sizes = sizes.select("_cell", parts.alias("_parts"), F.greatest(F.ceil(comers / block_rows), F.lit(1)).alias("_chunks"))
+    # There are about as many cells as the square root of the number of rows, so their sizes always fit a broadcast.
+    sizes = F.broadcast(materialize(sizes))
+    placed = placed.join(sizes, "_cell").withColumn("_part", F.pmod(F.xxhash64(key), "_parts"))
+    place = ["_cell", "_part", "_chunk"]
+    left = placed.where("_home").withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1)))
+    met = F.when(F.col("_home"), F.col("_part")).otherwise(F.col("_parts"))
+    right = placed.where(met > 0).withColumn("_chunk", F.pmod(F.xxhash64(F.lit("chunk"), key), "_chunks"))
+    right = right.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
     arrow_out = _arrow_schema(_PAIR_SCHEMA)
-    t = float(threshold)
+    reach = float(threshold)
 
-    def score(lpart: pa.Table, rpart: pa.Table) -> pa.Table:
-        if lpart.num_rows == 0 or rpart.num_rows == 0:
+    def score(own: pa.Table, others: pa.Table) -> pa.Table:
+        if not own.num_rows:
             return arrow_out.empty_table()
-        same = lpart.column("_p")[0].as_py() == lpart.column("_q")[0].as_py()
-        _, lv = _vectors(lpart.column(vector), None)
-        lk = lpart.column(key).to_pylist()
-        if same:
-            # Both sides hold the same block; score it against itself once.
-            rk, rv = lk, lv
-        else:
-            _, rv = _vectors(rpart.column(vector), lv.shape[1])
-            rk = rpart.column(key).to_pylist()
-        a, b, d = _pairs_within(lk, lv, rk, rv, t, same)
-        return pa.table({"key_a": pa.array(a, pa.string()), "key_b": pa.array(b, pa.string()), "dst": pa.array(d, pa.float64())})
-
-    pairs = left.groupBy("_p", "_q").cogroup(right.groupBy("_p", "_q")).applyInArrow(score, _PAIR_SCHEMA)
+        _, vectors = _vectors(own.column(vector), None)
+        keys = own.column(key).to_pylist()
+        found = [_pairs_within(keys, vectors, keys, vectors, reach, True)] if own.column("_chunk")[0].as_py() == 0 else []
+        if others.num_rows:
+            _, met = _vectors(others.column(vector), vectors.shape[1])
+            found.append(_pairs_within(keys, vectors, others.column(key).to_pylist(), met, reach, False))
+        return pa.table([[value for part in found for value in part[i]] for i in range(3)], schema=arrow_out)
+
+    # Both sides come from one table; new columns tell them apart.
+    left, right = (side.select(*[F.col(name).alias(name) for name in (*place, key, vector)]) for side in (left, right))
+    pairs = left.groupBy(*place).cogroup(right.groupBy(*place)).applyInArrow(score, _PAIR_SCHEMA)
     if collapse_copies:
         pairs = _expand(pairs, members)
     return pairs
 
 
 def similar_pairs_lsh(
-    df: DataFrame, key: str, vector: str, threshold: float, bands: int = 12, bits: int = 14, seed: int = 7,
+    df: DataFrame, key: str, vector: str, threshold: float, bands: int = 12, bits: int | None = None, seed: int = 7,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Pairs within ``threshold`` found through random-hyperplane hashing; never a false pair.
 
     ``bands`` signatures of ``bits`` signs each; rows sharing any signature are
-    compared exactly.  More bands raise recall, more bits shrink the buckets.
-    Only rows that share a bucket have their vectors shuffled, and a bucket
-    holding more than ``block_rows`` rows goes through the blocked exact join.
+    compared exactly.  More bands raise recall, more bits shrink the buckets; by
+    default there are about as many buckets in a band as rows.
+    Only rows that share a bucket have their vectors shuffled.  The rows of a bucket
+    with more than ``block_rows`` rows go through the exact join, which divides them
+    by distance.  Vectors that are NULL or not finite are in no pair.
     """
     from vectorlane.session import materialize, ship_library
 
     spark = df.sparkSession
     ship_library(spark)
-    reps, members = _distinct_vectors(df, key, vector)
+    reps, members = _distinct_vectors(df.where(is_finite(vector)), key, vector)
     reps = materialize(reps)
+    bits = bits or max(1, reps.count().bit_length())
     first = reps.select(F.size(vector).alias("n")).limit(1).collect()
     if not first:
         return spark.createDataFrame([], _PAIR_SCHEMA)
@@ -204,7 +214,7 @@ def similar_pairs_lsh(
         return pa.table({"key_a": pa.array(a, pa.string()), "key_b": pa.array(b, pa.string()), "dst": pa.array(d, pa.float64())})
 
     pairs = bucketed.groupBy("_band", "_sig").applyInArrow(score, _PAIR_SCHEMA)
-    # Buckets too crowded for one task are compared with the blocked exact join instead.
+    # Buckets too crowded for one task are divided by distance instead.
     crowded_rows = materialize(reps.join(crowded, key, "left_semi"))
     if crowded_rows.limit(1).count():
         pairs = pairs.unionByName(similar_pairs_exact(crowded_rows, key, vector, threshold, block_rows, collapse_copies=False))
