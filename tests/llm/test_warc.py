@@ -46,6 +46,15 @@ def test_round_trip_with_dictionary(spark, workdir):
         assert reader.stream_reader(data, read_across_frames=True).read().startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_have_a_bounded_size(spark, workdir):
+    pages = spark.createDataFrame(made_up_pages(300), "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{workdir}/d", archive_bytes=20_000)
+    archives = [open(name, "rb").read() for name in glob.glob(f"{workdir}/d/part-*")]
+    assert len(archives) > 2
+    assert all(data[:4] == warc.DICTIONARY_FRAME and len(data) < 30_000 + warc.DICTIONARY_BYTES for data in archives)
+    assert sorted(row.page_id for row in warc.read_archives(spark, f"{workdir}/d").collect()) == list(range(300))
+
+
 def test_odd_pages(spark, workdir):
     check(spark, f"{workdir}/b", [(4, None, None), (2, "x\ny", ""), (2, "x", ""), (None, "u", "text"), (9, "u", "text")])
     empty = spark.createDataFrame([], "page_id long, url string, html string")

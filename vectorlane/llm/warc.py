@@ -5,10 +5,10 @@ compressed on its own, as random access needs.  So a dictionary is trained on a
 bounded sample of the records.  Each archive begins with it, in a skippable
 frame that other readers know, and every record after it is a frame of its own.
 
-Spark's text writer puts the frames into files, so archives can lie in any store
+Spark's text writer puts each archive into a file, so archives can lie in any store
 that Spark writes to, and a lost task leaves nothing behind.  Its line separator
 is an empty skippable frame, which every Zstandard reader passes over.  A
-partition becomes one archive.
+partition becomes as many archives of bounded size as it needs.
 
 Of the pages with equal payloads, the one with the smallest id is archived as a
 response; the others are revisits that refer to it.  NULL payloads count as
@@ -39,6 +39,9 @@ EMPTY_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 #: The dictionary is trained on the beginnings of so many records and has so many bytes.
 SAMPLE_ROWS, SAMPLE_BYTES, DICTIONARY_BYTES = 500, 16 << 10, 64 << 10
 
+#: An archive is closed once its compressed records have so many bytes; readers hold one archive at a time.
+ARCHIVE_BYTES = 32 << 20
+
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 RECORD = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
@@ -109,8 +112,11 @@ def train(pages: DataFrame, date: str) -> bytes:
         return b""
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Archive ``pages`` (page_id, url, html) below ``path``; smaller payloads than ``least_bytes`` are never revisits."""
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Archive ``pages`` (page_id, url, html) below ``path``; smaller payloads than ``least_bytes`` are never revisits.
+
+    An archive is at most one record larger than ``archive_bytes``.
+    """
     python_ready(pages)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
@@ -128,15 +134,22 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(words) if words else None)
-        head = [DICTIONARY_FRAME + struct.pack("<I", len(words)) + words] if words else []
+        head = DICTIONARY_FRAME + struct.pack("<I", len(words)) + words if words else b""
+        frames, held = [], 0
         for batch in batches:
             columns = [batch.column(n) for n in ("page_id", "url", "payload", "refers_to")]
-            frames = [writer.compress(build_record(*(v.as_py() for v in row), date)) for row in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([pa.array(head + frames, pa.binary())], ["frame"])
-            head = []
-
-    # The cast only relabels the bytes; the text writer puts them down as they are.
-    rows.mapInArrow(run, "frame binary").select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
+            for row in zip(*columns):
+                frames.append(writer.compress(build_record(*(v.as_py() for v in row), date)))
+                held += len(frames[-1])
+                if held >= archive_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([head + b"".join(frames)], pa.binary())], ["archive"])
+                    frames, held = [], 0
+        if frames:
+            yield pa.RecordBatch.from_arrays([pa.array([head + b"".join(frames)], pa.binary())], ["archive"])
+
+    # The cast only relabels the bytes; the text writer puts them down as they are, each archive in a file of its own.
+    archives = rows.mapInArrow(run, "archive binary").select(F.col("archive").cast("string"))
+    archives.write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
