@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from vectorlane.plans import indexing, monitoring, passages, quality, refresh, reports, search, similarity, sql_search, store_search
+from vectorlane.plans import answer_context, glossary, hybrid, indexing, monitoring, passages, quality, refresh, reports, search, similarity, sql_search, store_search
 from vectorlane.sources.parquet import READ_ARTICLES_SQL, read_articles
 
 TABLES = ["en_dictionary", "fr_lexicon", "articles", "cards", "card_emb", "word_emb", "definition_emb", "article_emb", "search_prompts", "card_emb_prompts", "prompt_arrivals"]
@@ -45,6 +45,9 @@ CASES = {
     "prompt_popularity": (search.prompt_popularity, search.PROMPT_POPULARITY_SQL),
     "card_ranking_agreement": (search.card_ranking_agreement, search.CARD_RANKING_AGREEMENT_SQL),
     "search_article_paragraphs": (passages.search_article_paragraphs, passages.SEARCH_ARTICLE_PARAGRAPHS_SQL),
+    "build_answer_context": (answer_context.build_answer_context, answer_context.BUILD_ANSWER_CONTEXT_SQL),
+    "build_bilingual_glossary": (glossary.build_bilingual_glossary, glossary.BUILD_BILINGUAL_GLOSSARY_SQL),
+    "hybrid_search_articles": (hybrid.hybrid_search_articles, hybrid.HYBRID_SEARCH_ARTICLES_SQL),
     "definition_search_quality": (quality.definition_search_quality, quality.DEFINITION_SEARCH_QUALITY_SQL),
     "card_prompt_drift": (monitoring.card_prompt_drift, monitoring.CARD_PROMPT_DRIFT_SQL),
     "search_latency_report": (monitoring.search_latency_report, monitoring.SEARCH_LATENCY_REPORT_SQL),

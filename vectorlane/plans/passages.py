@@ -45,15 +45,18 @@ def search_article_paragraphs(spark: SparkSession, data_dir: str, embedder=None)
     return found.select("query_id", "rank", "pageid", "paragraph", "passage", "dst")
 
 
-# Reference SQL (DuckDB dialect): all passages ranked for all requests.
-SEARCH_ARTICLE_PARAGRAPHS_SQL = f"""WITH req AS (
-    SELECT DISTINCT query_id, prompt FROM search_prompts WHERE target = 'rmes' AND prompt IS NOT NULL),
-parts AS (
+# Reference SQL (DuckDB dialect): the numbered paragraphs of each article.
+PARAGRAPHS_SQL = """parts AS (
     SELECT id AS pageid, list_filter(list_transform(string_split_regex(content, '\\n[ \\t\\r\\n]*\\n'),
         lambda p: trim(p, chr(32) || chr(9) || chr(13) || chr(10))), lambda p: p <> '') AS passages
     FROM (SELECT id, content, row_number() OVER (PARTITION BY id ORDER BY row_no) AS rn FROM articles WHERE content IS NOT NULL)
     WHERE rn = 1),
-par AS (SELECT pageid, unnest(range(1, len(passages) + 1)) AS paragraph, unnest(passages) AS passage FROM parts),
+par AS (SELECT pageid, unnest(range(1, len(passages) + 1)) AS paragraph, unnest(passages) AS passage FROM parts)"""
+
+# Reference SQL (DuckDB dialect): all passages ranked for all requests.
+SEARCH_ARTICLE_PARAGRAPHS_SQL = f"""WITH req AS (
+    SELECT DISTINCT query_id, prompt FROM search_prompts WHERE target = 'rmes' AND prompt IS NOT NULL),
+{PARAGRAPHS_SQL},
 {hashing_embedding_sql("SELECT prompt FROM req UNION ALL SELECT passage FROM par")},
 scored AS (
     SELECT r.query_id, p.pageid, p.paragraph, p.passage, {l2_distance_sql('v.vec', 'q.vec')} AS dst
