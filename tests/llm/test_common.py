@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+
 from vectorlane.llm import common
 
 
@@ -24,3 +26,10 @@ def test_only_recorded_folders_are_deleted(spark):
     assert os.path.exists(inner)
     common.drop_stages(spark, folders)
     assert not folders and not os.path.exists(inner) and outer.count() == 3
+
+
+def test_bit_table_misses_no_hash(spark):
+    hashes = [0, -1, 5, 2**63 - 1, -(2**63), 1 << 40]
+    bits = common.hash_bits(spark.createDataFrame([(h,) for h in hashes], "h long"))
+    assert common.may_hold(bits, np.array(hashes).view(np.uint64)).all()
+    assert not common.may_hold(bits, np.array([1 << 50, 1 << 62], np.uint64)).any()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vectorlane.session import fresh_dir, ship_library
@@ -15,6 +16,9 @@ BROADCAST_BYTES = 32 << 20
 #: Most rows of the bit table that :func:`mark_members` sends to every executor, 64 bits each.
 BIT_ROWS = 1 << 20
 
+#: Leading bits of a hash that choose its place in the table of :func:`hash_bits`.
+HASH_BITS = 27
+
 #: Text handed to a Python worker at once, so that long documents do not pile up in one batch.
 ARROW_BATCH_BYTES = 16 << 20
 
@@ -82,6 +86,25 @@ def mark_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     return joined.select("doc.*", F.coalesce(found, F.lit(False)).alias("may_be_member"))
 
 
+def hash_bits(hashes: DataFrame) -> np.ndarray:
+    """A bit table of the one-column table ``hashes``, for :func:`may_hold`.
+
+    It has one size, 16 MB, however long the table is.
+    """
+    slot = hashes.toDF("hash").select(F.shiftrightunsigned("hash", 64 - HASH_BITS).alias("slot"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))
+    words = slot.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (HASH_BITS - 6), np.int64)
+    bits[words["place"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False only for hashes that the table behind ``bits`` doesn't hold."""
+    slot = hashes >> np.uint64(64 - HASH_BITS)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def python_ready(df: DataFrame) -> DataFrame:
     """Prepare the session of ``df`` for Python functions of this package on the executors."""
     spark = df.sparkSession

@@ -30,9 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vectorlane.llm.common import python_ready, read_table, stage
+from vectorlane.llm.common import hash_bits, may_hold, python_ready, read_table, stage
 from vectorlane.llm.shingles import BLOCK, distinct, mixed
 
 #: Bytes of a string that counts as repeated, and of a suffix's indexed beginning (a power of two).
@@ -71,37 +72,49 @@ def head_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["head"])
 
 
-def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, mark, head, run, begin, until)``: neighbouring strings with one indexed suffix, and a hash of them all."""
-    for batch in batches:
-        found = [np.empty((5, 0), np.int64)]
-        for row, text in enumerate(batch.column(2)):
-            for start, least, strings in heads_and_strings(text.as_py()):
-                begins = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-                run = np.add.reduceat(strings, begins).view(np.int64)
-                untils = np.append(begins[1:], len(least))
-                found.append(np.stack([np.full(len(begins), row), least[begins].view(np.int64), run, begins + start, untils + start]))
-        rows, *columns = np.concatenate(found, axis=1)
-        ids, marks = (batch.column(i).to_numpy()[rows] for i in (0, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, marks, *columns)], ["id", "mark", "head", "run", "begin", "until"])
+def run_batches(shared: Broadcast):
+    """A function that finds the runs of (id, mark, text) rows: neighbouring strings with one indexed suffix.
+
+    It gives ``(id, mark, head, run, begin, until)``, where ``run`` is a hash of all the
+    strings.  Beginnings without a bit in ``shared`` occur in one document only and are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in batches:
+            found = [np.empty((5, 0), np.int64)]
+            for row, text in enumerate(batch.column(2)):
+                for start, least, strings in heads_and_strings(text.as_py()):
+                    begins = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+                    known = np.flatnonzero(may_hold(bits, least[begins]))
+                    if len(known):
+                        hashes = np.add.reduceat(strings, begins)[known].view(np.int64)
+                        untils = np.append(begins[1:], len(least))[known]
+                        begins = begins[known]
+                        found.append(np.stack([np.full(len(known), row), least[begins].view(np.int64), hashes, begins + start, untils + start]))
+            rows, *columns = np.concatenate(found, axis=1)
+            ids, marks = (batch.column(i).to_numpy()[rows] for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, marks, *columns)], ["id", "mark", "head", "run", "begin", "until"])
+
+    return run
 
 
 def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, mark, string, begin)`` for the strings of (id, mark, text, runs) rows that begin inside the runs."""
+    """``(id, mark, head, string, begin)`` for the strings of (id, mark, text, runs) rows that begin inside the runs."""
     for batch in batches:
-        found = [np.empty((3, 0), np.int64)]
+        found = [np.empty((4, 0), np.int64)]
         for row, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
             text, edges = text.as_py(), runs.values
             change = np.zeros(len(text) + 1, np.int64)
             np.add.at(change, edges.field("begin").to_numpy(), 1)
             np.add.at(change, edges.field("until").to_numpy(), -1)
             wanted = np.cumsum(change) > 0
-            for start, _, strings in heads_and_strings(text):
+            for start, least, strings in heads_and_strings(text):
                 begins = np.flatnonzero(wanted[start : start + len(strings)])
-                found.append(np.stack([np.full(len(begins), row), strings[begins].view(np.int64), begins + start]))
+                found.append(np.stack([np.full(len(begins), row), least[begins].view(np.int64), strings[begins].view(np.int64), begins + start]))
         rows, *columns = np.concatenate(found, axis=1)
         ids, marks = (batch.column(i).to_numpy()[rows] for i in (0, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, marks, *columns)], ["id", "mark", "string", "begin"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, marks, *columns)], ["id", "mark", "head", "string", "begin"])
 
 
 class SuffixIndex:
@@ -156,8 +169,11 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     copies = stage(texts.join(firsts, same_text).where("id > first").select("id", "mark", "size").distinct(), "copies")
     rows = rows.join(copies, ["id", "mark"], "left_anti")
 
-    runs = rows.mapInArrow(run_rows, "id long, mark long, head long, run long, begin long, until long")
-    runs = stage(runs.join(shared_heads(rows), "head"), "shared-runs")
+    heads = stage(shared_heads(rows), "all-shared-heads")
+    bits = docs.sparkSession.sparkContext.broadcast(hash_bits(heads))
+    runs = rows.mapInArrow(run_batches(bits), "id long, mark long, head long, run long, begin long, until long")
+    runs = stage(runs.join(heads, "head"), "shared-runs")
+    bits.destroy()
     first_runs = stage(runs.groupBy("head", "run").agg(F.min("id").alias("first"), F.max("id").alias("last")), "first-runs")
     again = runs.join(first_runs.where("first < last"), ["head", "run"]).where("id > first")
 
@@ -165,9 +181,10 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     edges = runs.join(first_runs.join(several, "head"), ["head", "run"]).where("id = first")
     edges = edges.groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
     open_texts = rows.dropDuplicates(["id", "mark"]).join(edges, ["id", "mark"]).select("id", "mark", "text", "runs")
-    strings = stage(open_texts.mapInArrow(string_rows, "id long, mark long, string long, begin long"), "edge-strings")
-    first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    later = strings.join(first, "string").where("id > first")
+    strings = stage(open_texts.mapInArrow(string_rows, "id long, mark long, head long, string long, begin long"), "edge-strings")
+    # Two hashes together: one alone would agree by chance somewhere in a very large corpus.
+    first = strings.groupBy("head", "string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    later = strings.join(first, ["head", "string"]).where("id > first")
 
     spans = (
         copies.select("id", "mark", F.lit(0).cast("long").alias("begin"), F.col("size").alias("until"))
