@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vectorlane.llm.common import hash_bits, may_hold, python_ready, read_table, stage
+from vectorlane.llm.common import drop_stages, hash_bits, mark_members, may_hold, python_ready, read_table, recorded_stages, stage
 from vectorlane.llm.shingles import BLOCK, distinct, mixed
 
 #: Bytes of a string that counts as repeated, and of a suffix's indexed beginning (a power of two).
@@ -160,6 +160,16 @@ def shared_heads(rows: DataFrame) -> DataFrame:
 def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, mark, spans)``: byte ranges, which may overlap, that an earlier document has too; ``mark`` is the XXH64 of the text."""
     python_ready(docs)
+    folders: list[str] = []
+    with recorded_stages(folders):
+        found = find_repeats(docs, key, text)
+    spans = stage(found, "repeated-bytes")
+    drop_stages(docs.sparkSession, folders)
+    return spans
+
+
+def find_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of :func:`repeated_bytes`, still to be computed from staged tables."""
     rows = docs.where(F.octet_length(text) >= LENGTH).select(
         F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).cast("binary").alias("text")
     )
@@ -169,7 +179,11 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     copies = stage(texts.join(firsts, same_text).where("id > first").select("id", "mark", "size").distinct(), "copies")
     rows = rows.join(copies, ["id", "mark"], "left_anti")
 
-    heads = stage(shared_heads(rows), "all-shared-heads")
+    levels: list[str] = []
+    with recorded_stages(levels):
+        shared = shared_heads(rows)
+    heads = stage(shared, "all-shared-heads")
+    drop_stages(docs.sparkSession, levels)
     bits = docs.sparkSession.sparkContext.broadcast(hash_bits(heads))
     runs = rows.mapInArrow(run_batches(bits), "id long, mark long, head long, run long, begin long, until long")
     runs = stage(runs.join(heads, "head"), "shared-runs")
@@ -180,11 +194,12 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     several = first_runs.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
     edges = runs.join(first_runs.join(several, "head"), ["head", "run"]).where("id = first")
     edges = edges.groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
-    open_texts = rows.dropDuplicates(["id", "mark"]).join(edges, ["id", "mark"]).select("id", "mark", "text", "runs")
+    open_texts = rows.join(edges, ["id", "mark"]).select("id", "mark", "text", "runs")
     strings = stage(open_texts.mapInArrow(string_rows, "id long, mark long, head long, string long, begin long"), "edge-strings")
     # Two hashes together: one alone would agree by chance somewhere in a very large corpus.
     first = strings.groupBy("head", "string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    later = strings.join(first, ["head", "string"]).where("id > first")
+    first = stage(first, "first-strings")
+    later = mark_members(strings, "string", first).where("may_be_member").join(first, ["head", "string"]).where("id > first")
 
     spans = (
         copies.select("id", "mark", F.lit(0).cast("long").alias("begin"), F.col("size").alias("until"))
