@@ -1,6 +1,7 @@
 """Shared helpers: the bit table never misses a member, and only recorded folders are deleted."""
 
 import os
+import time
 
 import numpy as np
 
@@ -33,3 +34,15 @@ def test_bit_table_misses_no_hash(spark):
     bits = common.hash_bits(spark.createDataFrame([(h,) for h in hashes], "h long"))
     assert common.may_hold(bits, np.array(hashes).view(np.uint64)).all()
     assert not common.may_hold(bits, np.array([1 << 50, 1 << 62], np.uint64)).any()
+
+
+def test_staged_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before = shuffled()
+    staged = common.stage(spark.range(1000).repartition(3, "id"), "shuffled")
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert staged.count() == 1000

@@ -33,6 +33,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 _RECORDS: list[list[str]] = []
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query that runs meanwhile as soon as it ends.
+
+    Otherwise they stay until the driver's garbage collector finds them, and a job of
+    many steps keeps the files of all of them.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
@@ -42,7 +58,8 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     if _RECORDS:
         _RECORDS[-1].append(path)
-    df.write.parquet(path)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ starts in a document with a smaller id.
 A full suffix array needs many times the text's size.  So of every string of
 ``LENGTH`` bytes only one suffix is indexed: the one with the smallest hash of
 its first ``HEAD`` bytes.  Equal strings choose equal suffixes, so no match is
-lost.  Suffixes are ordered by that hash, which brings equal beginnings together.
+lost.  Suffixes are ordered by a hash, which brings equal beginnings together.
 
 New documents arrive in batches.  A batch gets an array of its own and is merged
 with each level of the index in one ordered pass, which finds the beginnings
@@ -27,13 +27,14 @@ share id and text are one document.  Columns other than id and text are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from vectorlane.llm.common import drop_stages, hash_bits, mark_members, may_hold, python_ready, read_table, recorded_stages, stage
+from vectorlane.llm.common import drop_stages, hash_bits, may_hold, python_ready, read_table, recorded_stages, stage
 from vectorlane.llm.shingles import BLOCK, distinct, mixed
 
 #: Bytes of a string that counts as repeated, and of a suffix's indexed beginning (a power of two).
@@ -42,6 +43,9 @@ LENGTH, HEAD = 50, 32
 #: Batches in which a whole table is added to an empty index.
 BATCHES = 2
 
+#: Beginnings that one task sorts at once, roughly.
+BUCKET_HEADS = 1 << 20
+
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _BYTES = mixed(mixed(np.arange(1, 257, dtype=np.uint64)))
 
@@ -59,17 +63,50 @@ def heads_and_strings(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray
             step = min(held, window - held)
             least = np.minimum(least[:-step], least[step:])
             held += step
-        yield start, least, mixed(grams[: len(least)] * _STEP + grams[LENGTH - HEAD :])
+        # Least values are small ones; mixed again they spread evenly over buckets and bits.
+        yield start, mixed(least), mixed(grams[: len(least)] * _STEP + grams[LENGTH - HEAD :])
 
 
-def head_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(head)`` for every indexed suffix of (id, mark, text) rows; equal beginnings within a document count once."""
-    for batch in batches:
-        found = [np.empty(0, np.uint64)]
-        for text in batch.column(2):
-            parts = [distinct(least) for _, least, _ in heads_and_strings(text.as_py())]
-            found.append(distinct(np.concatenate(parts)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["head"])
+def at_most_twice(heads: np.ndarray) -> np.ndarray:
+    """``heads`` in order; those that stand there more than twice are kept twice."""
+    heads = np.sort(heads)
+    return heads[np.append(np.ones(min(2, len(heads)), bool), heads[2:] != heads[:-2])]
+
+
+def head_rows(depth: int):
+    """A function that lists the beginnings of all indexed suffixes of (id, mark, text) rows.
+
+    It gives ``(bucket, heads)``: the leading ``depth`` bits and all beginnings that have
+    them, in order.  One that several documents have stands there twice.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.arange(1, 1 << depth, dtype=np.uint64) << np.uint64(64 - depth)
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for text in batch.column(2):
+                parts = [distinct(least) for _, least, _ in heads_and_strings(text.as_py())]
+                found.append(distinct(np.concatenate(parts)))
+            parts = np.split(heads := at_most_twice(np.concatenate(found)), np.searchsorted(heads, edges))
+            held = [(bucket, part.tobytes()) for bucket, part in enumerate(parts) if len(part)]
+            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in held], pa.int32()), pa.array([h for _, h in held], pa.binary())], ["bucket", "heads"])
+
+    return run
+
+
+def merged(group: pa.Table) -> np.ndarray:
+    return at_most_twice(np.concatenate([np.frombuffer(heads.as_py(), np.uint64) for heads in group["heads"]]))
+
+
+def merge_bucket(group: pa.Table) -> pa.Table:
+    """All rows of one bucket as one."""
+    return pa.table({"bucket": group["bucket"][:1], "heads": pa.array([merged(group).tobytes()], pa.binary())})
+
+
+def repeated_heads(group: pa.Table) -> pa.Table:
+    """``(head)`` for the beginnings in one bucket that more than one document has."""
+    heads = merged(group)
+    return pa.table({"head": heads[1:][heads[1:] == heads[:-1]].view(np.int64)})
 
 
 def run_batches(shared: Broadcast):
@@ -118,7 +155,7 @@ def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class SuffixIndex:
-    """Levels of suffix arrays; each is a table of beginnings in order, with the number of documents that have them."""
+    """Levels of suffix arrays; each is a table of beginnings in order, packed by bucket."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
@@ -127,34 +164,32 @@ class SuffixIndex:
         """Merge the newest levels as long as the older one isn't clearly larger."""
         while len(self.levels) > 1 and self.levels[-2][0] < 2 * self.levels[-1][0]:
             (_, old), (_, new) = self.levels.pop(-2), self.levels.pop()
-            self.push(old.unionByName(new).groupBy("head").agg(F.sum("documents").alias("documents")))
+            self.push(old.unionByName(new))
 
-    def push(self, level: DataFrame) -> DataFrame:
-        written = stage(level.sortWithinPartitions("head"), "suffix-level")
-        self.levels.append((written.count(), written))
-        return written
+    def push(self, heads: DataFrame) -> None:
+        level = stage(heads.groupBy("bucket").applyInArrow(merge_bucket, "bucket int, heads binary"), "suffix-level")
+        self.levels.append((level.agg(F.sum(F.octet_length("heads"))).first()[0] or 0, level))
 
     def add(self, heads: DataFrame) -> DataFrame:
-        """Index a batch's suffixes and return the beginnings it shares within itself or with earlier batches."""
+        """Index a batch's suffixes and return the beginnings that several documents so far have."""
         self.merge_levels()
-        earlier = [level for _, level in self.levels]
-        new = self.push(heads.groupBy("head").agg(F.count("*").alias("documents")))
-        shared = new.where("documents > 1").select("head")
-        for level in earlier:
-            shared = shared.unionByName(new.join(level, "head", "left_semi").select("head"))
-        return stage(shared.distinct(), "shared-heads")
+        self.push(heads)
+        together = reduce(DataFrame.unionByName, [level for _, level in self.levels])
+        return together.groupBy("bucket").applyInArrow(repeated_heads, "head long")
 
 
 def shared_heads(rows: DataFrame) -> DataFrame:
     """The indexed beginnings that more than one row has; rows enter the index in ``BATCHES`` batches by id."""
     parts = [i / BATCHES for i in range(1, BATCHES)] or [1.0]
-    cuts = sorted(set(rows.agg(F.percentile_approx("id", parts, 1000)).first()[0] or []))
+    found = rows.agg(F.percentile_approx("id", parts, 1000).alias("cuts"), F.sum(F.octet_length("text")).alias("size")).first()
+    cuts = sorted(set(found["cuts"] or []))
     batch = sum(((F.col("id") > cut).cast("int") for cut in cuts), F.lit(0))
-    index, shared = SuffixIndex(), None
+    # About every tenth string has an indexed suffix of its own.
+    depth = max(1, ((found["size"] or 0) // (10 * BUCKET_HEADS)).bit_length())
+    index = SuffixIndex()
     for number in range(len(cuts) + 1):
-        found = index.add(rows.where(batch == number).mapInArrow(head_rows, "head long"))
-        shared = found if shared is None else shared.unionByName(found)
-    return shared.distinct()
+        shared = index.add(rows.where(batch == number).mapInArrow(head_rows(depth), "bucket int, heads binary"))
+    return shared
 
 
 def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,25 +216,23 @@ def find_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     levels: list[str] = []
     with recorded_stages(levels):
-        shared = shared_heads(rows)
-    heads = stage(shared, "all-shared-heads")
+        bits = docs.sparkSession.sparkContext.broadcast(hash_bits(shared_heads(rows)))
     drop_stages(docs.sparkSession, levels)
-    bits = docs.sparkSession.sparkContext.broadcast(hash_bits(heads))
     runs = rows.mapInArrow(run_batches(bits), "id long, mark long, head long, run long, begin long, until long")
-    runs = stage(runs.join(heads, "head"), "shared-runs")
+    # One shuffle brings equal beginnings together; both windows use its order.
+    runs = runs.repartition("head").sortWithinPartitions("head", "run")
+    same_run, same_head = Window.partitionBy("head", "run"), Window.partitionBy("head")
+    runs = runs.withColumn("first", F.min("id").over(same_run)).withColumn("several", F.min("run").over(same_head) < F.max("run").over(same_head))
+    runs = stage(runs.where("id > first OR several").select("id", "mark", "begin", "until", (F.col("id") > F.col("first")).alias("again")), "shared-runs")
     bits.destroy()
-    first_runs = stage(runs.groupBy("head", "run").agg(F.min("id").alias("first"), F.max("id").alias("last")), "first-runs")
-    again = runs.join(first_runs.where("first < last"), ["head", "run"]).where("id > first")
+    again = runs.where("again")
 
-    several = first_runs.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
-    edges = runs.join(first_runs.join(several, "head"), ["head", "run"]).where("id = first")
-    edges = edges.groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
+    edges = runs.where("NOT again").groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
     open_texts = rows.join(edges, ["id", "mark"]).select("id", "mark", "text", "runs")
-    strings = stage(open_texts.mapInArrow(string_rows, "id long, mark long, head long, string long, begin long"), "edge-strings")
+    strings = open_texts.mapInArrow(string_rows, "id long, mark long, head long, string long, begin long")
     # Two hashes together: one alone would agree by chance somewhere in a very large corpus.
-    first = strings.groupBy("head", "string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    first = stage(first, "first-strings")
-    later = mark_members(strings, "string", first).where("may_be_member").join(first, ["head", "string"]).where("id > first")
+    later = strings.withColumn("first", F.min("id").over(Window.partitionBy("head", "string"))).where("id > first")
+    later = stage(later.select("id", "mark", "begin"), "edge-strings")
 
     spans = (
         copies.select("id", "mark", F.lit(0).cast("long").alias("begin"), F.col("size").alias("until"))
