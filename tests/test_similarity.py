@@ -4,7 +4,7 @@ import numpy as np
 
 from vectorlane.operators.components import connected_components
 from vectorlane.operators.kmeans import kmeans
-from vectorlane.operators.pairs import similar_pairs_exact, similar_pairs_lsh
+from vectorlane.operators.pairs import SKETCH_LENGTH, near_sketches, similar_pairs_exact, similar_pairs_lsh, sketches
 
 
 def vectors(seed=4, n=80, dim=16):
@@ -82,3 +82,13 @@ def test_kmeans_matches_numpy(spark):
     for i, (key, _) in enumerate(rows):
         assert got[key][0] == assign[i]
         assert abs(got[key][1] - dist[i]) < 1e-9
+
+
+def test_sketches_keep_near_vectors_near_and_others_apart():
+    rng = np.random.default_rng(3)
+    far = rng.standard_normal((300, 1024))
+    far /= np.linalg.norm(far, axis=1, keepdims=True)
+    near = far + 0.09 * (step := rng.standard_normal(far.shape)) / np.linalg.norm(step, axis=1, keepdims=True)
+    left, right = sketches(far), sketches(near)
+    assert left.shape == (300, SKETCH_LENGTH)
+    assert [(a, b) for a, b in zip(*near_sketches(left, right, 0.1))] == [(i, i) for i in range(300)]

@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 DEFAULT_MAX_QUERY_ROWS = 20_000
 DEFAULT_MAX_QUERY_BYTES = 256 * 1024 * 1024
+#: A search over many queries reads a stored index anew for each block, which costs little beside the scoring.
+SEARCH_QUERY_BYTES = DEFAULT_MAX_QUERY_BYTES // 4
 _QUERY_CHUNK = 256
 
 
@@ -90,7 +92,8 @@ def score_in_blocks(
     block = F.pmod(F.xxhash64("_qkey", "_qvec"), F.lit(blocks))
     partial = None
     for number in range(blocks):
-        shared = index.sparkSession.sparkContext.broadcast(queries.where(block == number).toArrow())
+        # In one chunk, so that tasks read the vectors in place instead of copying them.
+        shared = index.sparkSession.sparkContext.broadcast(queries.where(block == number).toArrow().combine_chunks())
         found = index.mapInArrow(scorer(shared), schema)
         if blocks > 1:
             found = materialize(found)
@@ -99,6 +102,16 @@ def score_in_blocks(
     return partial
 
 
+def query_vectors(column: pa.ChunkedArray) -> np.ndarray:
+    """The vectors of a block of queries in their stored precision, as a wider copy would double a task's memory."""
+    return _vectors(column, None, np.float32 if pa.types.is_float32(column.type.value_type) else np.float64)[1]
+
+
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """Squared lengths in double precision, without a wider copy of the vectors."""
+    return np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
+
+
 def _sort_key(value):
     # SQL ascending order puts NULL keys first.
     return (0, "") if value is None else (1, value)
@@ -113,13 +126,13 @@ class _QuerySet:
     ):
         self.table = table
         self.keys = table.column(key).to_pylist()
-        positions, self.matrix = _vectors(table.column(vector), None)
-        if len(positions) != table.num_rows:
+        self.matrix = query_vectors(table.column(vector))
+        if len(self.matrix) != table.num_rows:
             raise ValueError("query vectors must not be NULL")
         self.dim = self.matrix.shape[1] if table.num_rows else 0
-        self.norm2 = np.einsum("ij,ij->i", self.matrix, self.matrix)
-        # Single-precision copy for the BLAS screen; float32 holds stored vectors exactly.
-        self.matrix32 = self.matrix.astype(np.float32)
+        self.norm2 = squared_lengths(self.matrix)
+        # The BLAS screen runs in single precision, which holds stored vectors exactly.
+        self.matrix32 = self.matrix.astype(np.float32, copy=False)
         if k_col is None:
             self.k = np.full(table.num_rows, int(k), dtype=np.int64)
         else:
@@ -166,7 +179,7 @@ class _PartialTopK:
         keys = batch.column(self.key).to_pylist()
         positions, X = measurable(*_vectors(batch.column(vector), q.dim or None, np.float32))
         null_rows = sorted(set(range(batch.num_rows)) - set(positions.tolist()), key=lambda r: _sort_key(keys[r]))
-        xx = np.einsum("ij,ij->i", X, X).astype(np.float64) if len(positions) else np.zeros(0)
+        xx = np.einsum("ij,ij->i", X, X) if len(positions) else np.zeros(0, np.float32)
         xnorm = math.sqrt(float(xx.max())) if len(positions) else 0.0
         # The screen runs in single precision, and every row that could be among the k nearest is rescored exactly in double.
         gamma = screen_error(X.shape[1])
@@ -178,27 +191,32 @@ class _PartialTopK:
         out_q, out_row, out_dst = [], [], []
         for start in range(0, len(query_rows), _QUERY_CHUNK):
             chunk = query_rows[start : start + _QUERY_CHUNK]
+            err = gamma * (np.sqrt(q.norm2[chunk]) + xnorm) ** 2
+            # A query's own squared length is the same for all rows, so it is left out on both sides.
+            limit = self.bound[chunk] ** 2 - q.norm2[chunk] + 2.0 * err
+            hits = np.zeros(len(chunk), np.int64)
             if len(positions):
-                approx = q.norm2[chunk, None] + xx[None, :] - 2.0 * (q.matrix32[chunk] @ X.T).astype(np.float64)
-            for pos, i in enumerate(chunk.tolist()):
+                approx = q.matrix32[chunk] @ X.T
+                approx *= -2.0
+                approx += xx
+                if q.exclude_same_key:
+                    for pos, i in enumerate(chunk.tolist()):
+                        approx[pos, rows_of_key.get(q.keys[i], [])] = np.nan
+                hits = np.count_nonzero(approx <= limit[:, None].astype(np.float32), axis=1)
+            wanting = np.isinf(self.bound[chunk]) if null_rows else False
+            for pos in np.flatnonzero((q.k[chunk] > 0) & ((hits > 0) | wanting)).tolist():
+                i = int(chunk[pos])
                 kq = int(q.k[i])
-                if kq <= 0:
-                    continue
                 chosen: list[tuple[int, float]] = []
-                if len(positions):
+                if hits[pos]:
                     a = approx[pos]
-                    if q.exclude_same_key:
-                        a[rows_of_key.get(q.keys[i], [])] = np.inf
-                    available = int(np.isfinite(a).sum())
-                    take = min(kq, available)
-                    if take > 0:
-                        kth = min(np.partition(a, take - 1)[take - 1], self.bound[i] ** 2)
-                        err = gamma * (math.sqrt(max(q.norm2[i], 0.0)) + xnorm) ** 2
-                        cand = np.nonzero(a <= kth + 2.0 * err)[0]
-                        diff = X[cand].astype(np.float64) - q.matrix[i]
-                        exact = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1])
-                        order = sorted(range(len(cand)), key=lambda j: (exact[j], _sort_key(pos_keys[cand[j]])))[:take]
-                        chosen = [(int(positions[cand[j]]), float(exact[j])) for j in order if exact[j] <= self.bound[i]]
+                    cand = np.flatnonzero(a <= np.float32(limit[pos]))
+                    take = min(kq, len(cand))
+                    cand = cand[a[cand] <= np.partition(a[cand], take - 1)[take - 1] + 2.0 * err[pos]]
+                    diff = X[cand].astype(np.float64) - q.matrix[i]
+                    exact = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1])
+                    order = sorted(range(len(cand)), key=lambda j: (exact[j], _sort_key(pos_keys[cand[j]])))[:take]
+                    chosen = [(int(positions[cand[j]]), float(exact[j])) for j in order if exact[j] <= self.bound[i]]
                 if len(chosen) < kq and null_rows and np.isinf(self.bound[i]):
                     for r in null_rows:
                         if len(chosen) >= kq:
@@ -206,6 +224,8 @@ class _PartialTopK:
                         if q.exclude_same_key and keys[r] == q.keys[i]:
                             continue
                         chosen.append((r, math.nan))
+                elif len(chosen) == kq:
+                    self.bound[i] = chosen[-1][1]
                 for r, d in chosen:
                     out_q.append(i)
                     out_row.append(r)
@@ -225,20 +245,14 @@ class _PartialTopK:
         qi = np.concatenate([p[0] for p in self.parts])
         dst = np.concatenate([p[1] for p in self.parts])
         rows = pa.concat_tables([p[2] for p in self.parts])
-        keys = rows.column(self.key).to_pylist()
-        order = sorted(
-            range(len(qi)), key=lambda j: (qi[j], math.isnan(dst[j]), 0.0 if math.isnan(dst[j]) else dst[j], _sort_key(keys[j]))
-        )
-        keep, seen, last = [], 0, -1
-        for j in order:
-            if qi[j] != last:
-                last, seen = qi[j], 0
-            if seen < self.q.k[qi[j]]:
-                keep.append(j)
-                seen += 1
-                if seen == self.q.k[qi[j]] and not math.isnan(dst[j]):
-                    self.bound[qi[j]] = dst[j]
-        keep = np.asarray(keep, dtype=np.int64)
+        far, keys = np.isnan(dst), rows.column(self.key)
+        # Rows without a distance come last and NULL keys first.
+        sorting = {"query": qi, "far": far, "dst": np.where(far, 0.0, dst), "named": keys.is_valid(), "key": keys}
+        order = pc.sort_indices(pa.table(sorting), [(name, "ascending") for name in sorting]).to_numpy()
+        place = np.arange(len(order)) - np.searchsorted(qi[order], qi[order])
+        keep, place = order[place < self.q.k[qi[order]]], place[place < self.q.k[qi[order]]]
+        last = keep[(place == self.q.k[qi[keep]] - 1) & ~far[keep]]
+        self.bound[qi[last]] = dst[last]
         self.parts = [(qi[keep], dst[keep], rows.take(pa.array(keep)))]
         self.held = len(keep)
 
@@ -285,7 +299,7 @@ def nearest_neighbours(
     skip_null_vectors: bool = False,
     space: str | None = None,
     max_query_rows: int = DEFAULT_MAX_QUERY_ROWS,
-    max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
+    max_query_bytes: int = SEARCH_QUERY_BYTES,
 ) -> DataFrame:
     """The ``k`` index rows nearest to each query vector, with their rank and distance.
 

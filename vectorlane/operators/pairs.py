@@ -1,9 +1,9 @@
 """Similarity self-joins: every pair of rows whose vectors lie within a distance threshold.
 
-Exact pairs come from cells of nearby vectors: a row meets only the rows of its own
-cell and of cells that can hold a vector within the threshold (see
-:mod:`vectorlane.operators.cells`).  NumPy compares the rows of a cell and emits only
-the pairs within the threshold.  No candidate pair is ever materialised as a row.
+Exact pairs come from short sketches of the vectors, which are never farther apart than
+the vectors themselves.  Blocks of sketches are broadcast and compared with all others,
+so no vector moves more than the pairs that it may be in, and only pairs of near sketches
+have their vectors measured.  What a task holds doesn't grow with the number of rows.
 
 Approximate pairs use random-hyperplane locality-sensitive hashing (Charikar,
 2002): each row gets ``bands`` signatures of ``bits`` hyperplane signs, rows
@@ -24,13 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from vectorlane.operators.cells import neighbouring_cells
-from vectorlane.operators.knn import _arrow_schema, _vectors, is_finite
+from vectorlane.functions.vectors import l2_distance
+from vectorlane.operators.knn import DEFAULT_MAX_QUERY_ROWS, _arrow_schema, _vectors, is_finite, query_vectors, score_in_blocks, screen_error
 
+#: Rows of a hash bucket that are compared in one task.
 DEFAULT_BLOCK_ROWS = 4096
 
+#: Numbers in a sketch. Vectors three times as far apart as the threshold rarely have near sketches.
+SKETCH_LENGTH = 128
+SKETCHES_AT_ONCE = 256
+
 
 def _pairs_within(
     left_keys: list, left: np.ndarray, right_keys: list, right: np.ndarray, threshold: float, same_block: bool
@@ -93,53 +99,74 @@ def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return between.unionByName(copies)
 
 
+def sketches(vectors: np.ndarray) -> np.ndarray:
+    """Projections onto a few fixed perpendicular directions: no two are farther apart than their vectors."""
+    if vectors.shape[1] > SKETCH_LENGTH:
+        directions, _ = np.linalg.qr(np.random.default_rng(5).standard_normal((vectors.shape[1], SKETCH_LENGTH)))
+        vectors = vectors @ directions
+    with np.errstate(over="ignore"):
+        return vectors.astype(np.float32)
+
+
+def near_sketches(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of sketches within ``threshold``, and of a few others about as near."""
+    # Shortened by more than the rounding error of the products, so that no pair is lost.
+    kept = 1 - 4 * screen_error(left.shape[1])
+    with np.errstate(over="ignore", invalid="ignore"):
+        own, sizes = (kept * np.einsum("ij,ij->i", m, m) for m in (left, right))
+        apart = left @ right.T
+        apart *= -2
+        apart += sizes
+        # Vectors too long for single precision give NaN, which is no reason to leave them out.
+        return np.nonzero(~(apart > (threshold**2 * (1 + 1e-6) - own)[:, None]))
+
+
 def similar_pairs_exact(
-    df: DataFrame, key: str, vector: str, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS, collapse_copies: bool = True
+    df: DataFrame, key: str, vector: str, threshold: float, block_rows: int = DEFAULT_MAX_QUERY_ROWS, collapse_copies: bool = True
 ) -> DataFrame:
     """All unordered pairs of rows (``key_a < key_b``) whose vectors are within ``threshold``.
 
-    Vectors that are NULL or not finite are in no pair.
+    Sketches are broadcast ``block_rows`` at a time.  Vectors that are NULL or not
+    finite are in no pair.
     """
-    from vectorlane.session import materialize
+    from vectorlane.session import materialize, ship_library
 
+    spark = df.sparkSession
+    ship_library(spark)
     df = df.where(is_finite(vector))
     if collapse_copies:
         reps, members = _distinct_vectors(df, key, vector)
-        reps = materialize(reps)
     else:
         reps = df.select(key, vector)
-    placed = materialize(neighbouring_cells(reps, key, vector, threshold))
-    # A crowded cell is cut into parts of its own rows, and each part meets its guests and the parts before it in chunks.
-    homes, guests = F.count_if("_home"), F.count_if(~F.col("_home"))
-    sizes = placed.groupBy("_cell").agg(homes.alias("_homes"), guests.alias("_guests")).where("_homes > 0 and _homes + _guests > 1")
-    parts = F.ceil(F.col("_homes") / block_rows)
-    comers = F.col("_guests") + F.when(parts > 1, F.col("_homes")).otherwise(0)
-    sizes = sizes.select("_cell", parts.alias("_parts"), F.greatest(F.ceil(comers / block_rows), F.lit(1)).alias("_chunks"))
-    # There are about as many cells as the square root of the number of rows, so their sizes always fit a broadcast.
-    sizes = F.broadcast(materialize(sizes))
-    placed = placed.join(sizes, "_cell").withColumn("_part", F.pmod(F.xxhash64(key), "_parts"))
-    place = ["_cell", "_part", "_chunk"]
-    left = placed.where("_home").withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1)))
-    met = F.when(F.col("_home"), F.col("_part")).otherwise(F.col("_parts"))
-    right = placed.where(met > 0).withColumn("_chunk", F.pmod(F.xxhash64(F.lit("chunk"), key), "_chunks"))
-    right = right.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
-    arrow_out = _arrow_schema(_PAIR_SCHEMA)
+    reps = materialize(reps)
     reach = float(threshold)
 
-    def score(own: pa.Table, others: pa.Table) -> pa.Table:
-        if not own.num_rows:
-            return arrow_out.empty_table()
-        _, vectors = _vectors(own.column(vector), None)
-        keys = own.column(key).to_pylist()
-        found = [_pairs_within(keys, vectors, keys, vectors, reach, True)] if own.column("_chunk")[0].as_py() == 0 else []
-        if others.num_rows:
-            _, met = _vectors(others.column(vector), vectors.shape[1])
-            found.append(_pairs_within(keys, vectors, others.column(key).to_pylist(), met, reach, False))
-        return pa.table([[value for part in found for value in part[i]] for i in range(3)], schema=arrow_out)
-
-    # Both sides come from one table; new columns tell them apart.
-    left, right = (side.select(*[F.col(name).alias(name) for name in (*place, key, vector)]) for side in (left, right))
-    pairs = left.groupBy(*place).cogroup(right.groupBy(*place)).applyInArrow(score, _PAIR_SCHEMA)
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, vectors = _vectors(batch.column(1), None)
+            short = sketches(vectors)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(short) + 1) * short.shape[1], pa.int32()), pa.array(short.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["_qkey", "_qvec"])
+
+    def scorer(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names, asked = shared.value.column("_qkey").combine_chunks(), query_vectors(shared.value.column("_qvec"))
+            for batch in batches:
+                _, short = _vectors(batch.column(1), None, np.float32)
+                for start in range(0, len(asked) if len(short) else 0, SKETCHES_AT_ONCE):
+                    a, b = near_sketches(asked[start : start + SKETCHES_AT_ONCE], short, reach)
+                    found = pa.RecordBatch.from_arrays([names.take(pa.array(a + start)), batch.column(0).take(pa.array(b))], ["key_a", "key_b"])
+                    # Every pair is met from both sides.
+                    yield found.filter(pc.less(found.column(0), found.column(1)))
+
+        return run
+
+    # Sketches are small, so Spark would put them into few partitions, but comparing them takes all cores.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    short = materialize(reps.mapInArrow(shorten, "_qkey string, _qvec array<float>").repartition(parts))
+    near = score_in_blocks(short, short, scorer, T.StructType(_PAIR_SCHEMA.fields[:2]), max_query_rows=block_rows).distinct()
+    left, right = (reps.select(F.col(key).alias(f"key_{side}"), F.col(vector).alias(f"_{side}")) for side in "ab")
+    pairs = near.join(left, "key_a").join(right, "key_b").select("key_a", "key_b", l2_distance("_a", "_b").alias("dst")).where(F.col("dst") <= reach)
     if collapse_copies:
         pairs = _expand(pairs, members)
     return pairs
@@ -155,8 +182,7 @@ def similar_pairs_lsh(
     compared exactly.  More bands raise recall, more bits shrink the buckets; by
     default there are about as many buckets in a band as rows.
     Only rows that share a bucket have their vectors shuffled.  The rows of a bucket
-    with more than ``block_rows`` rows go through the exact join, which divides them
-    by distance.  Vectors that are NULL or not finite are in no pair.
+    with more than ``block_rows`` rows go through the exact join.  Vectors that are NULL or not finite are in no pair.
     """
     from vectorlane.session import materialize, ship_library
 
@@ -214,7 +240,7 @@ def similar_pairs_lsh(
         return pa.table({"key_a": pa.array(a, pa.string()), "key_b": pa.array(b, pa.string()), "dst": pa.array(d, pa.float64())})
 
     pairs = bucketed.groupBy("_band", "_sig").applyInArrow(score, _PAIR_SCHEMA)
-    # Buckets too crowded for one task are divided by distance instead.
+    # Buckets too crowded for one task are compared in blocks instead.
     crowded_rows = materialize(reps.join(crowded, key, "left_semi"))
     if crowded_rows.limit(1).count():
         pairs = pairs.unionByName(similar_pairs_exact(crowded_rows, key, vector, threshold, block_rows, collapse_copies=False))
