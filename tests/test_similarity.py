@@ -92,3 +92,14 @@ def test_sketches_keep_near_vectors_near_and_others_apart():
     left, right = sketches(far), sketches(near)
     assert left.shape == (300, SKETCH_LENGTH)
     assert [(a, b) for a, b in zip(*near_sketches(left, right, 0.1))] == [(i, i) for i in range(300)]
+
+
+def test_pairs_of_long_vectors_without_clusters(spark):
+    rng = np.random.default_rng(8)
+    base = rng.standard_normal((60, 200))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    moved = base[:20] + 0.006 * rng.standard_normal((20, 200))
+    rows = [(f"u{i:03d}", v.astype(np.float32).tolist()) for i, v in enumerate(np.vstack([base, moved]))]
+    found = similar_pairs_exact(spark.createDataFrame(rows, "uuid string, v array<float>"), "uuid", "v", 0.1, block_rows=32).collect()
+    assert len(found) == len(expected := brute_pairs(rows, 0.1)) > 10
+    assert {(row.key_a, row.key_b): row.dst for row in found} == expected
