@@ -152,3 +152,19 @@ def test_vectors_that_are_not_finite_rank_last_and_hide_no_other(spark):
     for qid, exp in expected.items():
         assert [k for k, _ in got.get(qid, [])] == [k for k, _ in exp]
     assert all(dst is None for rows in got.values() for key, dst in rows if key in ("nan", "inf"))
+
+
+def as_lists(vectors):
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1) * vectors.shape[1], pa.int32()), pa.array(vectors.reshape(-1)))
+
+
+def unit_vectors(count, seed=6):
+    found = np.random.default_rng(seed).standard_normal((count, 16)).astype(np.float32)
+    return found / np.linalg.norm(found, axis=1, keepdims=True)
+
+
+def test_a_task_reads_query_vectors_in_place():
+    table = pa.table({"_qkey": list("abc"), "_qvec": as_lists(unit_vectors(3))})
+    queries = _QuerySet(table, "_qkey", "_qvec", None, 2, False)
+    stored = table.column("_qvec").chunk(0).values.to_numpy()
+    assert np.shares_memory(queries.matrix, stored) and np.shares_memory(queries.matrix32, stored)
