@@ -7,7 +7,9 @@ import unicodedata
 import numpy as np
 
 from vectorlane.operators.mutual_choice import mutual_choices
+from vectorlane.operators.nearest_groups import nearest_groups
 from vectorlane.operators.term_scores import term_scores
+from vectorlane.plans import answer_context
 from vectorlane.plans.answer_context import passages_in_reach
 from vectorlane.plans.hybrid import fused_search
 
@@ -79,6 +81,15 @@ def test_contexts_do_not_depend_on_the_first_look(spark):
             assert {(r._query, r.rank, r.pageid) for r in found} == want
 
 
+def test_passage_texts_stay_out_of_the_search(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(answer_context, "nearest_groups", lambda index, *args, **options: searched.append(index.columns) or nearest_groups(index, *args, **options))
+    passages = spark.createDataFrame([("1", "p", "text", [1.0, 0.0])], "place string, pageid string, passage string, vector array<float>")
+    prompts = spark.createDataFrame([("a", [0.0, 1.0])], "prompt string, _qvec array<float>")
+    assert [row.passage for row in passages_in_reach(passages, prompts).collect()] == ["text"]
+    assert searched == [["place", "vector", "size"]]
+
+
 def test_mutual_choices(spark):
     rng = random.Random(5)
     sides = [{f"{side}{i}": random_vector(rng, 4) for i in range(40)} for side in "ab"]

@@ -31,19 +31,21 @@ def passages_in_reach(passages: DataFrame, prompts: DataFrame, max_chars: int =
 
     How many fit depends on their length.  Prompts whose passages leave room are
     searched again with a larger number; every passage has a character, so this ends.
+    The search handles places and lengths only; texts are joined to the passages taken.
     """
-    chars = F.sum(F.length("passage")).over(Window.partitionBy("_query").orderBy("rank"))
+    sized = passages.select("place", "vector", F.length("passage").alias("size"))
+    chars = F.sum("size").over(Window.partitionBy("_query").orderBy("rank"))
     k, taken = first_look, None
     while True:
         hits = materialize(nearest_groups(
-            passages, prompts, k=k, group="place", member="place", vector="vector", query_key="prompt", query_vector="_qvec", columns=("pageid", "passage")
+            sized, prompts, k=k, group="place", member="place", vector="vector", query_key="prompt", query_vector="_qvec", columns=("size",)
         ))
-        totals = hits.groupBy("_query").agg(F.count("*").alias("n"), F.sum(F.length("passage")).alias("chars"))
+        totals = hits.groupBy("_query").agg(F.count("*").alias("n"), F.sum("size").alias("chars"))
         open_prompts = totals.where((F.col("n") == k) & (F.col("chars") <= max_chars)).select("_query")
         fits = hits.join(open_prompts, "_query", "left_anti").withColumn("chars", chars).where((F.col("rank") == 1) | (F.col("chars") <= max_chars))
         taken = fits if taken is None else taken.unionByName(fits)
         if open_prompts.isEmpty():
-            return taken.select("_query", "rank", "pageid", "passage")
+            return taken.join(passages.select("place", "pageid", "passage"), "place").select("_query", "rank", "pageid", "passage")
         prompts = materialize(prompts.join(open_prompts, F.col("prompt") == F.col("_query"), "left_semi"))
         k *= 4
 
