@@ -5,7 +5,9 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 
+from vectorlane.operators import mutual_choice
 from vectorlane.operators.mutual_choice import mutual_choices
 from vectorlane.operators.nearest_groups import nearest_groups
 from vectorlane.operators.term_scores import term_scores
@@ -108,3 +110,21 @@ def test_mutual_choices(spark):
     assert set(found) == {(a, b) for a, b in forth.items() if back[b] == a}
     assert all(abs(r.dst - distance[pair]) < 1e-9 and abs(r.gap - gap[pair]) < 1e-5 for pair, r in found.items())
     assert mutual_choices(tables[0], tables[1].limit(0)).count() == 0
+
+
+def test_few_rows_are_measured_to_find_a_choice(monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors, queries = (rng.standard_normal((n, 32)).astype(np.float32) for n in (500, 20))
+    reach, own = rng.uniform(5, 6, 500), rng.uniform(5, 6, 20)
+    measured = []
+    exact = mutual_choice.exact_distances
+    monkeypatch.setattr(mutual_choice, "exact_distances", lambda rows, query: measured.append(len(rows)) or exact(rows, query))
+    best = [None] * 20
+    for start in (0, 250):
+        rows = slice(start, start + 250)
+        lists = pa.array(vectors[rows].tolist(), pa.list_(pa.float32()))
+        batch = pa.RecordBatch.from_arrays([pa.array([str(i) for i in range(500)][rows]), lists, pa.array(reach[rows])], ["key", "vector", "reach"])
+        mutual_choice.choose_in_batch(batch, queries, own, best)
+    gaps = 2 * np.linalg.norm(queries[:, None].astype(float) - vectors[None], axis=2) - reach
+    assert [int(found[1]) for found in best] == gaps.argmin(axis=1).tolist()
+    assert sum(measured) < 100

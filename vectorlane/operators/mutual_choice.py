@@ -14,12 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from vectorlane.operators.knn import _vectors, is_finite, measurable, nearest_neighbours, score_in_blocks
+from vectorlane.operators.knn import (
+    _vectors, is_finite, measurable, nearest_neighbours, query_vectors, score_in_blocks, screen_error, squared_lengths,
+)
 from vectorlane.session import materialize
 
 #: Decimals that gaps are compared at.
 DIGITS = 6
 
+#: Queries compared with a batch at once.
+CHUNK = 256
+
 CHOICE = "_qkey string, key string, rounded double, gap double, dst double"
 
 
@@ -32,31 +37,57 @@ def with_reach(rows: DataFrame, others: DataFrame, neighbours: int) -> DataFrame
     return materialize(rows.join(reach, F.col("key") == F.col("_own")).drop("_own"))
 
 
+def choose_in_batch(batch: pa.RecordBatch, queries: np.ndarray, own: np.ndarray, best: list[tuple | None]) -> None:
+    """Let the rows (key, vector, reach) of one batch compete to be each query's ``best``: ``(rounded gap, key, gap, distance)``."""
+    positions, vectors = measurable(*_vectors(batch.column(1), queries.shape[1], np.float32))
+    if not len(positions):
+        return
+    keys, reach = batch.column(0), batch.column(2).to_numpy()[positions]
+    norms = np.einsum("ij,ij->i", vectors, vectors)
+    longest = np.sqrt(float(norms.max()))
+    for at in range(0, len(queries), CHUNK):
+        chunk = queries[at : at + CHUNK]
+        squares = squared_lengths(chunk)
+        error = screen_error(vectors.shape[1]) * (np.sqrt(squares) + longest) ** 2
+        # No row's gap is smaller than its value here; the few that may be the smallest are measured exactly.
+        least = chunk.astype(np.float32, copy=False) @ vectors.T
+        least *= -2
+        least += norms
+        least += (squares - error)[:, None].astype(np.float32)
+        np.sqrt(np.maximum(least, 0, out=least), out=least)
+        least *= 2
+        least -= reach.astype(np.float32)
+        nearest = least.argmin(axis=1)
+        for i, first in enumerate(nearest.tolist()):
+            slack = 10.0**-DIGITS + 1e-6 * (1 + float(np.sqrt(squares[i])) + longest + float(reach.max()))
+            known = np.inf if best[at + i] is None else best[at + i][2] + float(own[at + i])
+            if least[i, first] > known + slack:
+                continue
+            limit = min(known, 2 * float(exact_distances(vectors[[first]], chunk[i])[0]) - float(reach[first]))
+            rows = np.flatnonzero(least[i] <= limit + slack)
+            for row, distance in zip(rows.tolist(), exact_distances(vectors[rows], chunk[i]).tolist()):
+                gap = 2 * distance - float(own[at + i]) - float(reach[row])
+                found = (round(gap, DIGITS), keys[int(positions[row])].as_py(), gap, distance)
+                if best[at + i] is None or found < best[at + i]:
+                    best[at + i] = found
+
+
+def exact_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    difference = vectors.astype(np.float64) - query
+    return np.sqrt(np.cumsum(difference * difference, axis=1)[:, -1])
+
+
 def choices(chosen: DataFrame, choosers: DataFrame) -> DataFrame:
     """For each chooser, the row of ``chosen`` with the smallest gap; ties go to the smaller key."""
 
     def scorer(shared):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = shared.value
-            queries, own = _vectors(table.column("_qvec"), None)[1], table.column("reach").to_numpy()
-            squares = np.einsum("ij,ij->i", queries, queries)
+            queries, own = query_vectors(table.column("_qvec")), table.column("reach").to_numpy()
             best: list[tuple | None] = [None] * len(queries)
             for batch in batches:
-                positions, vectors = measurable(*_vectors(batch.column(1), queries.shape[1] if len(queries) else None))
-                if not len(positions) or not len(queries):
-                    continue
-                keys, reach = batch.column(0), batch.column(2).to_numpy()[positions]
-                norms = np.einsum("ij,ij->i", vectors, vectors)
-                for i, query in enumerate(queries):
-                    gaps = 2 * np.sqrt(np.maximum(squares[i] + norms - 2 * (vectors @ query), 0)) - own[i] - reach
-                    # The product is slightly off; rows that can be the smallest are measured exactly.
-                    for row in np.flatnonzero(gaps <= gaps.min() + 2 * 10.0**-DIGITS).tolist():
-                        difference = vectors[row] - query
-                        distance = float(np.sqrt(np.cumsum(difference * difference)[-1]))
-                        gap = 2 * distance - float(own[i]) - float(reach[row])
-                        found = (round(gap, DIGITS), keys[int(positions[row])].as_py(), gap, distance)
-                        if best[i] is None or found < best[i]:
-                            best[i] = found
+                if len(queries):
+                    choose_in_batch(batch, queries, own, best)
             asked = table.column("_qkey").to_pylist()
             rows = [(key, found[1], found[0], found[2], found[3]) for key, found in zip(asked, best) if found]
             if rows:
