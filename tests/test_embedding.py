@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from vectorlane.functions.embedding import HashingTrigramEmbedder, RemoteEmbedder, SentenceModelEmbedder, embed_column
+from vectorlane.plans.embedding_jobs import embed_texts
 
 
 def brute_force(text, dim):
@@ -145,3 +146,9 @@ def test_local_model_reads_texts_longer_than_its_window(tmp_path, monkeypatch):
     assert found[1] is None
     expected = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
     np.testing.assert_allclose([v for v in found if v is not None], expected, rtol=1e-6)
+
+
+def test_texts_are_joined_without_passing_through_the_driver(spark, tiny):
+    joined = embed_texts(spark, tiny, HashingTrigramEmbedder(8))
+    assert joined.collect()
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

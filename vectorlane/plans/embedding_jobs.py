@@ -24,4 +24,5 @@ def embed_texts(spark: SparkSession, data_dir: str, embedder) -> DataFrame:
     )
     rows = articles.unionByName(prompts)
     vectors = embed_column(rows.select("text").distinct(), "text", "embedding", embedder)
-    return rows.join(vectors, "text").select("source", "key", "embedding")
+    # Packed texts look small enough to broadcast, but would all pass through the driver.
+    return rows.join(vectors.hint("merge"), "text").select("source", "key", "embedding")
