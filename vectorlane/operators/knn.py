@@ -39,7 +39,8 @@ _QUERY_CHUNK = 256
 def _vectors(column: pa.Array, dim: int | None, dtype=np.float64) -> tuple[np.ndarray, np.ndarray]:
     """Row positions of non-NULL vectors and the vectors as an (m, dim) matrix of ``dtype``."""
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+        # Combining copies even a single chunk.
+        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
     valid = np.asarray(column.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
     positions = np.nonzero(valid)[0]
     if len(positions) == 0:
