@@ -168,3 +168,24 @@ def test_a_task_reads_query_vectors_in_place():
     queries = _QuerySet(table, "_qkey", "_qvec", None, 2, False)
     stored = table.column("_qvec").chunk(0).values.to_numpy()
     assert np.shares_memory(queries.matrix, stored) and np.shares_memory(queries.matrix32, stored)
+
+
+def test_later_batches_add_only_rows_that_may_be_nearest():
+    queries = _QuerySet(pa.table({"_qkey": ["a"], "_qvec": as_lists(unit_vectors(1))}), "_qkey", "_qvec", None, 1, False)
+    best = _PartialTopK(queries, "word")
+    rows = unit_vectors(200, seed=7)
+    rows = rows[np.argsort(np.linalg.norm(rows - queries.matrix[0], axis=1))]
+    for start in range(0, 200, 50):
+        words = pa.array([f"w{i:03d}" for i in range(start, start + 50)])
+        best.add(pa.RecordBatch.from_arrays([words, as_lists(rows[start : start + 50])], ["word", "embedding"]), "embedding")
+    assert best.held == 1
+
+
+def test_rows_of_the_same_key_do_not_limit_a_search():
+    vectors = unit_vectors(30)
+    words = [f"w{i:03d}" for i in range(30)]
+    queries = _QuerySet(pa.table({"_qkey": words, "_qvec": as_lists(vectors)}), "_qkey", "_qvec", None, 2, True)
+    best = _PartialTopK(queries, "word")
+    best.add(pa.RecordBatch.from_arrays([pa.array(words), as_lists(vectors)], ["word", "embedding"]), "embedding")
+    apart = np.linalg.norm(vectors[:, None].astype(float) - vectors[None], axis=2)
+    assert np.allclose(best.bound, np.sort(apart, axis=1)[:, 2])
