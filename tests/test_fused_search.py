@@ -7,10 +7,11 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 
-from vectorlane.operators import mutual_choice
+from vectorlane.operators import mutual_choice, term_scores as scoring
+from vectorlane.operators.candidate_ranks import count_values, ranks_by_value
 from vectorlane.operators.mutual_choice import mutual_choices
 from vectorlane.operators.nearest_groups import nearest_groups
-from vectorlane.operators.term_scores import term_scores
+from vectorlane.operators.term_scores import BestScores, asked_terms, best_by_terms, term_scores, term_weights
 from vectorlane.plans import answer_context
 from vectorlane.plans.answer_context import passages_in_reach
 from vectorlane.plans.hybrid import fused_search
@@ -63,6 +64,39 @@ def test_accents_and_case_agree(spark):
     assert sorted((r.query, r.key) for r in found) == [("Lyon!", "a"), ("été", "a")]
 
 
+def test_best_texts_and_ranks_equal_the_scores_of_all_texts(spark):
+    rng = random.Random(6)
+    # Short texts of few words, so that many scores are equal.
+    texts = spark.createDataFrame([(f"{i:03d}", " ".join(rng.choices("abcdefgh", k=3))) for i in range(300)], "key string, content string").repartition(3)
+    queries = spark.createDataFrame([("a b",), ("c",), ("h a x",), ("z",)], "query string")
+    every = {}
+    for row in term_scores(texts, queries, key="key", text="content", query="query").collect():
+        every.setdefault(row.query, []).append((-round(row.score, 6), row.key))
+    want = {(query, rank, key) for query, rows in every.items() for rank, (_, key) in enumerate(sorted(rows), 1)}
+
+    asked = asked_terms(queries, "query")
+    weights = term_weights(texts, asked, key="key", text="content")
+    best = best_by_terms(weights, asked, 7)
+    assert {(r.query, r.key) for r in best.collect()} == {(query, key) for query, rank, key in want if rank <= 7}
+    some = spark.createDataFrame([(query, f"{i:03d}") for query in ("a b", "c", "h a x", "z") for i in range(0, 300, 3)], "query string, key string")
+    assert {(r.query, r["rank"], r.key) for r in ranks_by_value(weights, asked, some).collect()} == {row for row in want if int(row[2]) % 3 == 0}
+
+
+def test_tied_rows_are_counted_between_tied_candidates():
+    limits, names = np.array([-5, -5, -3, -3]), np.array(["b", "d", "a", "c"], object)
+    keys, values = pa.array(["a", "c", "e", "b", "z"]), np.array([-5, -5, -5, -3, -1])
+    assert count_values(keys, values, limits, names).tolist() == [1, 1, 1, 1, 1]
+
+
+def test_a_task_keeps_few_of_the_texts_that_share_a_term(monkeypatch):
+    monkeypatch.setattr(scoring, "CELLS", 100)
+    found = BestScores(2, 3)
+    for start in range(0, 5000, 50):
+        found.add(pa.array([f"{i:04d}" for i in range(start, start + 50)]), np.tile(np.arange(start, start + 50) % 97 + 1.0, (2, 1)))
+        assert found.held <= found.limit
+    assert found.best()["key"].to_pylist() == ["0096", "0193", "0290"] * 2
+
+
 def test_contexts_do_not_depend_on_the_first_look(spark):
     rng = random.Random(4)
     rows = [(f"{i:03d}", str(i), "x" * rng.choice([1, 5, 30]), random_vector(rng)) for i in range(90)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from vectorlane.functions.vectors import l2_distance
 from vectorlane.operators.knn import _vectors, is_finite, measurable, score_in_blocks
+from vectorlane.operators.term_scores import QUERIES_AT_ONCE, in_steps, places_of_terms, score_value, scores_in_batch, shared_weight
 from vectorlane.session import materialize, ship_library
 
 #: Decimals that distances are compared at.
@@ -34,12 +35,60 @@ def ranks_from_counts(counts: DataFrame, ordered: DataFrame) -> DataFrame:
     return placed.join(reached, ["query", "place"]).select("query", "candidate.key", "rank")
 
 
-def ranks_by_value(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Ranks of ``candidates`` (query, key) among all ``rows`` (query, key, value) of their query, smallest value first."""
-    ordered = materialize(in_order(rows.join(candidates, ["query", "key"], "left_semi")))
-    place = F.size(F.filter("ordered", lambda candidate: candidate < F.struct("value", "key")))
-    counts = rows.join(ordered, "query").groupBy("query", place.alias("place")).agg(F.count("*").alias("n"))
-    return ranks_from_counts(counts, ordered)
+def count_values(keys: pa.Array, values: np.ndarray, limits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """How many rows (key, value) fall before each candidate (name, limit), and in the last place behind all."""
+    places, ends = np.searchsorted(limits, values), np.searchsorted(limits, values, "right")
+    tied = np.flatnonzero(places < ends)
+    if len(tied):
+        own = np.array(keys.take(pa.array(tied)).to_pylist(), object)
+        starts = places[tied]
+        for start in np.unique(starts):
+            same = starts == start
+            places[tied[same]] += np.searchsorted(names[start : ends[tied[same][0]]], own[same])
+    return np.bincount(places, minlength=len(limits) + 1)
+
+
+def ranks_by_value(weights: DataFrame, asked: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Ranks of ``candidates`` (query, key) among all texts that share a term with their query, highest score first.
+
+    ``weights`` (key, terms, weights) and ``asked`` (query, terms) are those of the term scores.
+    Candidates without a shared term get no rank.
+    """
+    ship_library(weights.sparkSession)
+    held = weights.withColumnRenamed("terms", "held")
+    scored = candidates.join(held, "key").join(asked, "query").select("query", "key", shared_weight("terms", "held", "weights").alias("score"))
+    ordered = materialize(in_order(scored.where(F.col("score") > 0).select("query", "key", score_value(F.col("score")).alias("value"))))
+    schema = T.StructType([asked.schema["query"], T.StructField("place", T.IntegerType()), T.StructField("n", T.LongType())])
+
+    def scorer(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = shared.value
+            places = places_of_terms(table["_qvec"])
+            limits = [np.array(own, np.int64) for own in table["limits"].to_pylist()]
+            names = [np.array(own, object) for own in table["keys"].to_pylist()]
+            found = [np.zeros(len(own) + 1, np.int64) for own in limits]
+            for batch in batches:
+                for keys, scores in scores_in_batch(batch, places, len(limits)):
+                    for i, own in enumerate(scores):
+                        rows = np.flatnonzero(own)
+                        if len(rows):
+                            found[i] += count_values(keys.take(pa.array(rows)), in_steps(own[rows]), limits[i], names[i])
+            yield from counted(table, found, schema)
+
+        return run
+
+    blocks = asked.join(ordered, "query").select(
+        F.col("query").alias("_qkey"), F.col("terms").alias("_qvec"), F.col("ordered.value").alias("limits"), F.col("ordered.key").alias("keys")
+    )
+    return ranks_from_counts(score_in_blocks(weights, blocks, scorer, schema, max_query_rows=QUERIES_AT_ONCE), ordered)
+
+
+def counted(table: pa.Table, found: list[np.ndarray], schema: T.StructType) -> Iterator[pa.RecordBatch]:
+    """The places of each query of a block that hold rows, with their number."""
+    names = table.column("_qkey").combine_chunks()
+    for i, counts in enumerate(found):
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([names.take(pa.array(np.full(len(places), i))), pa.array(places.astype(np.int32)), pa.array(counts[places])], schema.names)
 
 
 def count_places(batch: pa.RecordBatch, query: np.ndarray, limits: np.ndarray, keys: list[str], vectors: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -75,10 +124,7 @@ def ranks_by_distance(index: DataFrame, queries: DataFrame, candidates: DataFram
                 positions, rows = measurable(*_vectors(batch.column(1), vectors.shape[1] if len(vectors) else None))
                 for i in range(len(vectors) if len(rows) else 0):
                     found[i] += count_places(batch, vectors[i], limits[i], keys[i], rows, positions)
-            names = table.column("_qkey").combine_chunks()
-            for i, counts in enumerate(found):
-                places = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(np.full(len(places), i))), pa.array(places.astype(np.int32)), pa.array(counts[places])], schema.names)
+            yield from counted(table, found, schema)
 
         return run
 

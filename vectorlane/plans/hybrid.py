@@ -9,7 +9,7 @@ from vectorlane.functions.vectors import l2_distance_sql
 from vectorlane.operators.candidate_ranks import ranks_by_distance, ranks_by_value
 from vectorlane.operators.nearest_groups import nearest_groups
 from vectorlane.operators.prepare import first_per_key
-from vectorlane.operators.term_scores import term_scores
+from vectorlane.operators.term_scores import asked_terms, best_by_terms, term_weights
 from vectorlane.plans.search import DEFAULT_K, distinct_requests, embed_prompt_texts
 from vectorlane.session import materialize
 from vectorlane.sources.parquet import read_table
@@ -26,14 +26,14 @@ def fused_search(texts: DataFrame, articles: DataFrame, index: DataFrame, k: int
     both is worth less, so only the rows before that place compete, and the result is exact.
     """
     depth = OFFSET + 2 * k
-    scores = term_scores(articles, texts, key="key", text="content", query="query")
-    scores = materialize(scores.select("query", "key", (-F.round("score", 6)).alias("value")))
-    by_words = scores.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("value", "key"))).where(F.col("place") <= depth)
+    asked = materialize(asked_terms(texts, "query"))
+    weights = materialize(term_weights(articles, asked, key="key", text="content"))
+    by_words = best_by_terms(weights, asked, depth)
     by_vector = nearest_groups(index, texts, k=depth, group="key", member="key", vector="vector", query_key="query", query_vector="vector")
     candidates = materialize(by_words.select("query", "key").union(by_vector.select("_query", "key")).distinct())
 
     ranks = candidates.join(ranks_by_distance(index, texts, candidates).withColumnRenamed("rank", "vector_rank"), ["query", "key"], "left")
-    ranks = ranks.join(ranks_by_value(scores, candidates).withColumnRenamed("rank", "word_rank"), ["query", "key"], "left")
+    ranks = ranks.join(ranks_by_value(weights, asked, candidates).withColumnRenamed("rank", "word_rank"), ["query", "key"], "left")
     worth = lambda rank: F.coalesce(1 / (OFFSET + F.col(rank)), F.lit(0.0))
     fused = ranks.withColumn("fused", F.round(worth("vector_rank") + worth("word_rank"), 9))
     order = Window.partitionBy("query").orderBy(F.desc("fused"), "key")
