@@ -171,6 +171,37 @@ def test_stopped_card_load_embeds_each_prompt_once(spark, workdir):
     assert sum(n for _, n in model.calls()) == 2 * 25
 
 
+def test_a_chunk_takes_one_write(spark, workdir):
+    path = table_location(workdir, "definition_emb")
+    create_table(spark, path, DEFINITION_EMB, replace=False)
+    words = dictionary(spark, [(i, f"word{i}", "n.", "text") for i in range(30)])
+    group, jobs = uuid.uuid4().hex, []
+    count = lambda done, total: jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup(group, "load in chunks")
+    try:
+        indexing.load_definitions(spark, words, path, SMALL, chunk_rows=10, on_chunk_committed=count)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Dealing the rows out and writing them are two jobs if Spark plans adaptively.
+    assert len(jobs) == 3 and 1 <= jobs[2] - jobs[1] <= 2
+
+
+class ShortVectors(HashingTrigramEmbedder):
+    """Gives one text a vector of the wrong length."""
+
+    def embed(self, texts):
+        return [self.embed_one(t)[: 3 if t.startswith("bad") else None] for t in texts]
+
+
+def test_a_vector_of_the_wrong_length_fails_its_whole_commit(spark, workdir):
+    path = table_location(workdir, "definition_emb")
+    create_table(spark, path, DEFINITION_EMB, replace=False)
+    words = dictionary(spark, [(i, w, "n.", "text") for i, w in enumerate(["good", "bad", "fine"])])
+    with pytest.raises(ValueError, match="definition_emb: rows break the declared rules: .*wrong_length"):
+        indexing.load_definitions(spark, words, path, ShortVectors())
+    assert spark.read.parquet(path).count() == 0
+
+
 def test_short_texts_are_embedded_in_many_tasks(spark, workdir):
     path = table_location(workdir, "definition_emb")
     create_table(spark, path, DEFINITION_EMB, replace=False)
